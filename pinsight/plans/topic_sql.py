@@ -8,6 +8,23 @@ functions and cleans with its string functions.
 
 from __future__ import annotations
 
+# The eleven raw post fields decoded from a JSON object text column ``j``.
+DECODED_FIELDS = r"""
+    json_extract_string(j, '$.category') AS category,
+    CASE WHEN regexp_full_match(json_extract_string(j, '$.index'), '[+-]?[0-9]+')
+         THEN TRY_CAST(json_extract_string(j, '$.index') AS BIGINT) END AS "index",
+    json_extract_string(j, '$.unique_id') AS unique_id,
+    json_extract_string(j, '$.title') AS title,
+    json_extract_string(j, '$.description') AS description,
+    json_extract_string(j, '$.follower_count') AS follower_count,
+    json_extract_string(j, '$.tag_list') AS tag_list,
+    json_extract_string(j, '$.is_image_or_video') AS is_image_or_video,
+    json_extract_string(j, '$.image_src') AS image_src,
+    CASE WHEN json_type(j, '$.downloaded') IN ('UBIGINT', 'BIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.downloaded') AS INTEGER) END AS downloaded,
+    json_extract_string(j, '$.save_location') AS save_location,
+"""
+
 # One row per distinct message, payload decoded without cleaning.
 DECODED_MESSAGES = r"""
 msgs AS (
@@ -26,25 +43,13 @@ objects AS (
 ),
 decoded AS (
   SELECT
-    json_extract_string(j, '$.category') AS category,
-    CASE WHEN regexp_full_match(json_extract_string(j, '$.index'), '[+-]?[0-9]+')
-         THEN TRY_CAST(json_extract_string(j, '$.index') AS BIGINT) END AS "index",
-    json_extract_string(j, '$.unique_id') AS unique_id,
-    json_extract_string(j, '$.title') AS title,
-    json_extract_string(j, '$.description') AS description,
-    json_extract_string(j, '$.follower_count') AS follower_count,
-    json_extract_string(j, '$.tag_list') AS tag_list,
-    json_extract_string(j, '$.is_image_or_video') AS is_image_or_video,
-    json_extract_string(j, '$.image_src') AS image_src,
-    CASE WHEN json_type(j, '$.downloaded') IN ('UBIGINT', 'BIGINT')
-         THEN TRY_CAST(json_extract_string(j, '$.downloaded') AS INTEGER) END AS downloaded,
-    json_extract_string(j, '$.save_location') AS save_location,
-    "timestamp", "partition", "offset", topic, v, vbytes
+{FIELDS}    "timestamp", "partition", "offset", topic, v, vbytes
   FROM objects
-)"""
+)""".replace("{FIELDS}", DECODED_FIELDS.strip("\n") + "\n")
 
-# Cleaning rules applied to the decoded messages, before and after the filter.
-CLEANED_MESSAGES = DECODED_MESSAGES + r""",
+# Cleaning rules applied to a ``decoded`` CTE, before (``unfiltered``) and after
+# (``cleaned``) the empty-post filter; carries timestamp, partition, offset, topic.
+CLEANING_STEPS = r""",
 fc_parts AS (
   SELECT *,
     CASE WHEN follower_count = 'User Info Error' THEN NULL ELSE trim(follower_count) END AS fc_text
@@ -77,6 +82,8 @@ cleaned AS (
   WHERE NOT (title IS NULL AND description IS NULL AND follower_count IS NULL)
 )"""
 
+CLEANED_MESSAGES = DECODED_MESSAGES + CLEANING_STEPS
+
 POST_COLUMNS = (
     'category, "index", unique_id, title, description, follower_count, tag_list, '
     "is_image_or_video, image_src, downloaded, save_location"
