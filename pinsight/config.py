@@ -37,22 +37,25 @@ def build_session(master: str | None = None, app_name: str = "pinsight", **conf:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and job output, from ``spark.checkpoint.dir``.
+    """Shared folder for checkpoints and job output.
 
-    When the setting is absent and the session runs in local mode, a fresh
-    local folder is created and recorded in the session. A cluster session
-    without the setting is an error: a machine-local folder would not be
-    visible to executors.
+    Taken from ``spark.checkpoint.dir``, else from the checkpoint folder set
+    on the SparkContext. When neither is set and the session runs in local
+    mode, a fresh local folder becomes the context's checkpoint folder. A
+    cluster session without a setting is an error: a machine-local folder
+    would not be visible to executors.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if root:
         return root.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not context.master.startswith("local"):
         raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="pinsight-")
-    spark.conf.set(CHECKPOINT_CONF, root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="pinsight-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:

@@ -90,17 +90,16 @@ def request_body_repeats(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def ingest_validate_publish(
-    spark: SparkSession, folder: str, topic: FileTopic | None = None
+def run_ingest(
+    spark: SparkSession, folder: str, topic: FileTopic, quarantine: str
 ) -> DataFrame:
-    """Validate every request and publish each accepted post as one unkeyed JSON message.
+    """Validate every request once, publish accepted posts, quarantine the rest.
 
-    Messages go to ``topic`` (by default a new file-backed topic under the
-    work root) in order of arrival; the topic's receipt table records the
-    partition and offset given to each request. Returns the accepted
-    requests with their coerced fields, read back from the stored verdicts.
+    Verdicts are stored once under the work root so publishing and
+    quarantining read the same result. Accepted posts are published in order
+    of arrival (received_at, then request_id) with the arrival time as
+    message time. Returns the stored verdicts.
     """
-    topic = topic or FileTopic(run_folder(spark, "topic"))
     verdicts_path = run_folder(spark, "verdicts")
     write_table(validated_requests(spark, folder), verdicts_path)
     verdicts = spark.read.parquet(verdicts_path)
@@ -112,7 +111,24 @@ def ingest_validate_publish(
         receipt_keys=("request_id",),
         timestamp="received_at",
     )
-    return accepted
+    rejected = verdicts.where(~F.col("accepted")).select(*REQUEST_KEYS, "body", "reasons")
+    write_table(rejected, quarantine)
+    return verdicts
+
+
+def ingest_validate_publish(
+    spark: SparkSession, folder: str, topic: FileTopic | None = None
+) -> DataFrame:
+    """Validate every request and publish each accepted post as one unkeyed JSON message.
+
+    Messages go to ``topic`` (by default a new file-backed topic under the
+    work root); the topic's receipt table records the partition and offset
+    given to each request, and rejected requests land in a quarantine
+    table. Returns the accepted requests with their coerced fields.
+    """
+    topic = topic or FileTopic(run_folder(spark, "topic"))
+    verdicts = run_ingest(spark, folder, topic, quarantine=run_folder(spark, "quarantine"))
+    return verdicts.where(F.col("accepted")).select(*REQUEST_KEYS, *POST_FIELDS)
 
 
 def validated_topic_payloads(spark: SparkSession, folder: str) -> DataFrame:

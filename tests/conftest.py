@@ -26,8 +26,10 @@ def table_folder(name: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    builder = SparkSession.builder
+    builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="pinsight-test-"))
     session = (
-        SparkSession.builder.master("local[4]")
+        builder.master("local[4]")
         .appName("pinsight-tests")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", "8")
@@ -36,10 +38,6 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="pinsight-test-")
-        session.conf.set("spark.checkpoint.dir", root)
-        session.sparkContext.setCheckpointDir(root)
     yield session
     session.stop()
 
