@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from pinsight.schema import PLACEHOLDERS, SAVE_PREAMBLE
 
-# Follower count text after trimming spaces: sign, whole digits, optional
-# fraction digits and an optional case-sensitive thousand/million suffix.
-FOLLOWER_PATTERN = r"^([+-]?)([0-9]+)(?:\.([0-9]+))?([kM]?)$"
+# Follower count number after trimming spaces and removing a case-sensitive
+# thousand (k) or million (M) suffix: sign, whole digits, optional fraction.
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 # Decimal digits contributed by each suffix.
 SUFFIX_DIGITS = {"": 0, "k": 3, "M": 6}
@@ -38,25 +38,28 @@ def parse_follower_count(column: Column) -> Column:
     ``-3k`` -3000. Anything else (``User Info Error``, ``5K``, ``1,200``,
     ``k``, empty text, values beyond BIGINT) gives NULL.
 
-    The value is built with exact integer arithmetic: whole digits times the
-    suffix's power of ten plus as many fraction digits as the suffix shifts
-    left of the point. Fraction digits further right only hold the part that
-    truncation removes.
+    The value is built with exact integer arithmetic: whole digits followed
+    by as many fraction digits as the suffix shifts left of the point
+    (padded with zeros), read as a decimal integer. Fraction digits further
+    right only hold the part that truncation removes. One regular
+    expression validates the text; the rest is plain string slicing.
     """
     text = F.trim(column)
-    matched = text.rlike(FOLLOWER_PATTERN)
-    sign = F.regexp_extract(text, FOLLOWER_PATTERN, 1)
-    whole = F.regexp_replace(F.regexp_extract(text, FOLLOWER_PATTERN, 2), r"^0+(?=[0-9])", "")
-    fraction = F.regexp_extract(text, FOLLOWER_PATTERN, 3)
-    suffix = F.regexp_extract(text, FOLLOWER_PATTERN, 4)
-    shift = F.when(suffix == "k", F.lit(SUFFIX_DIGITS["k"])).when(
-        suffix == "M", F.lit(SUFFIX_DIGITS["M"])
-    ).otherwise(F.lit(SUFFIX_DIGITS[""]))
+    shift = (
+        F.when(text.endswith("k"), F.lit(SUFFIX_DIGITS["k"]))
+        .when(text.endswith("M"), F.lit(SUFFIX_DIGITS["M"]))
+        .otherwise(F.lit(SUFFIX_DIGITS[""]))
+    )
+    number = text.substr(F.lit(1), F.length(text) - F.when(shift > 0, 1).otherwise(0))
+    valid = number.rlike(NUMBER_PATTERN)
+    unsigned = F.ltrim(number, F.lit("+-"))
+    whole = F.substring_index(unsigned, ".", 1)
+    fraction = F.when(unsigned.contains("."), F.substring_index(unsigned, ".", -1)).otherwise(F.lit(""))
     # rpad both pads and cuts the fraction to exactly ``shift`` digits.
-    shifted_fraction = F.rpad(fraction, shift, F.lit("0"))
-    magnitude = F.concat(whole, shifted_fraction).try_cast("decimal(38,0)")
-    signed = F.when(sign == "-", -magnitude).otherwise(magnitude)
-    return F.when(matched, signed.try_cast("bigint"))
+    digits = F.ltrim(F.concat(whole, F.rpad(fraction, shift, F.lit("0"))), F.lit("0"))
+    magnitude = F.when(digits == "", F.lit("0")).otherwise(digits).try_cast("decimal(38,0)")
+    signed = F.when(number.startswith("-"), -magnitude).otherwise(magnitude)
+    return F.when(valid, signed.try_cast("bigint"))
 
 
 def clean_post_columns(prefix: str = "") -> dict[str, Column]:

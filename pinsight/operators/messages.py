@@ -20,11 +20,12 @@ def decode_payloads(df: DataFrame, text: Column, keep: Sequence[str]) -> DataFra
     """Decode JSON text into the eleven raw post fields, keeping ``keep`` columns.
 
     The payload is parsed exactly once. The parsed struct is flattened through
-    ``inline`` so later filters cannot be pushed below the parse, which would
-    otherwise re-run the parser once per referenced field.
+    a generator (``inline_outer`` of a one-element array), which Catalyst
+    cannot push filters or field extractions through; selecting the struct's
+    fields directly would let it split the parse into one per field.
     """
     parsed = df.select(*keep, F.array(parse_payload(text)).alias("_posts"))
-    flat = parsed.select(*keep, F.inline("_posts"))
+    flat = parsed.select(*keep, F.inline_outer("_posts"))
     return flat.select(*keep, *post_columns())
 
 
@@ -39,15 +40,27 @@ def decode_messages(envelopes: DataFrame) -> DataFrame:
 def distinct_messages(df: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset); re-delivered copies collapse into one.
 
-    Spark plans this as a hash aggregate on the message id with a map-side
-    combine, so copies in the same input split never cross the shuffle.
+    Every column must be derived from the message alone, so the rows of one
+    message are identical. In batch this is a whole-row ``distinct``: a hash
+    aggregate with a map-side combine, so copies in one input split never
+    cross the shuffle. On a stream, state is keyed by the message id only.
     """
-    return df.dropDuplicates(list(MESSAGE_ID))
+    if df.isStreaming:
+        return df.dropDuplicates(list(MESSAGE_ID))
+    return df.distinct()
 
 
 def clean_posts(raw: DataFrame) -> DataFrame:
-    """Apply the cleaning rules to raw posts, keeping every row."""
-    return raw.withColumns(clean_post_columns())
+    """Apply the cleaning rules to raw posts, keeping every row.
+
+    Cleaned values are computed behind a generator so that a later filter
+    on them (such as :func:`drop_empty_posts`) reads the computed values
+    instead of Catalyst re-evaluating the rules inside the filter.
+    """
+    cleaned = clean_post_columns()
+    columns = raw.columns
+    element = F.struct(*[cleaned.get(c, F.col(c)).alias(c) for c in columns])
+    return raw.select(F.inline_outer(F.array(element)))
 
 
 def drop_empty_posts(cleaned: DataFrame, subset: Sequence[str] = CONTENT_FIELDS) -> DataFrame:
