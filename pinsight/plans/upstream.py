@@ -55,6 +55,31 @@ def sample_source_with_replacement(
     return sample_with_replacement(source_rows(spark, folder), "index", n, seed)
 
 
+def source_duplicate_content(spark: SparkSession, folder: str) -> DataFrame:
+    """Upstream posts stored under several indexes: rows sharing a ``unique_id``.
+
+    Per shared id: how many rows, their indexes ascending, and whether the
+    rows agree in every column other than the index (NULL equal to NULL).
+    Contents are compared through a SHA-256 digest, so the shuffle carries
+    32 bytes per row instead of whole posts; ids held by a single row are
+    dropped by a map-side-combined count before any index list is built.
+    """
+    rows = source_rows(spark, folder).where(F.col("unique_id").isNotNull())
+    others = [c for c in rows.columns if c != "index"]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*others), {"ignoreNullFields": "false"}), 256))
+    narrow = rows.select("unique_id", "index", digest.alias("content"))
+    shared = narrow.groupBy("unique_id").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") >= 2)
+    return (
+        narrow.join(shared, on="unique_id", how="left_semi")
+        .groupBy("unique_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.sort_array(F.collect_list("index")).alias("indexes"),
+            (F.count_distinct("content") == 1).alias("same_content"),
+        )
+    )
+
+
 def publishable_source_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Upstream rows that satisfy the ingest contract: no NULL among the eleven fields."""
     rows = source_rows(spark, folder)

@@ -9,7 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pinsight.plans import upstream
-from pinsight.plans.upstream_sql import FETCH_SOURCE_ROW_AT_OFFSET, READ_SOURCE_TABLE
+from pinsight.plans.upstream_sql import (
+    FETCH_SOURCE_ROW_AT_OFFSET,
+    READ_SOURCE_TABLE,
+    SOURCE_DUPLICATE_CONTENT,
+)
 from pinsight.schema import POST_FIELDS
 from pinsight.sinks.topic import FileTopic
 from pinsight.sources.tables import source_rows
@@ -88,3 +92,9 @@ def test_published_values_parse_back_to_the_contract_fields(spark, tmp_path):
     )
     assert all(r.lo == 0 and r.hi == r.n - 1 for r in per_partition.collect())
     assert messages.where(F.col("key").isNotNull()).count() == 0
+
+
+@pytest.mark.parametrize("folder", ("odd", "sf0.01"))
+def test_duplicate_content_matches_sql(spark, folder):
+    path = table_folder(folder)
+    assert_same_rows(upstream.source_duplicate_content(spark, path), SOURCE_DUPLICATE_CONTENT, path)
