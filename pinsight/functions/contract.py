@@ -25,12 +25,19 @@ PADDED_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 OPENS_OBJECT = r"^[ \t\n\r]*\{"
 
 
-def _field(variant: Column, name: str) -> Column:
-    return F.try_variant_get(variant, f"$.{name}", "variant")
+def parse_body(body: Column) -> Column:
+    """The body parsed once as a VARIANT; NULL when it is not valid JSON."""
+    return F.try_parse_json(body)
 
 
-def _kind(value: Column) -> Column:
-    return F.schema_of_variant(value)
+def is_json_object(body: Column, parsed: Column) -> Column:
+    """TRUE when the body is valid JSON whose top level is an object."""
+    return parsed.isNotNull() & body.rlike(OPENS_OBJECT)
+
+
+def field_value(parsed: Column, name: str) -> Column:
+    """One top-level field of a parsed body as a VARIANT; SQL NULL when absent."""
+    return F.try_variant_get(parsed, f"$.{name}", "variant")
 
 
 def _is_number(kind: Column) -> Column:
@@ -55,26 +62,23 @@ def _text_value(value: Column, kind: Column) -> Column:
     return F.when((kind == "STRING") | _is_number(kind), F.try_variant_get(value, "$", "string"))
 
 
-def validate_body(body: Column) -> dict[str, Column]:
-    """Verdict, reason codes and coerced fields of one posted body.
+def verdict_columns(is_object: Column, fields: dict[str, Column]) -> dict[str, Column]:
+    """Verdict, reason codes and coerced fields from a body's object test and field values.
 
-    Returns columns ``accepted`` (BOOLEAN), ``reasons`` (ARRAY<STRING>) and
-    the eleven coerced contract fields. The body is parsed once.
+    ``fields`` maps each contract field to its VARIANT value (see
+    :func:`field_value`). Returns ``reasons`` (ARRAY<STRING>), ``accepted``
+    (BOOLEAN) and the eleven coerced contract fields.
     """
-    variant = F.try_parse_json(body)
-    is_object = variant.isNotNull() & body.rlike(OPENS_OBJECT)
-
     values: dict[str, Column] = {}
     missing: dict[str, Column] = {}
     for name in POST_FIELDS:
-        value = _field(variant, name)
-        kind = _kind(value)
+        value = fields[name]
+        kind = F.schema_of_variant(value)
         if name in INTEGER_FIELDS:
             sql_type = "bigint" if name == "index" else "int"
-            coerced = _integer_value(value, kind, sql_type)
+            values[name] = _integer_value(value, kind, sql_type)
         else:
-            coerced = _text_value(value, kind)
-        values[name] = coerced
+            values[name] = _text_value(value, kind)
         missing[name] = value.isNull() | F.is_variant_null(value)
 
     field_codes = [
@@ -90,3 +94,15 @@ def validate_body(body: Column) -> dict[str, Column]:
     for name in POST_FIELDS:
         out[name] = F.when(is_object, values[name])
     return out
+
+
+def validate_body(body: Column) -> dict[str, Column]:
+    """Verdict columns of one posted body, as plain expressions.
+
+    Convenient for small inputs; :func:`pinsight.operators.validation.with_verdict`
+    computes the same columns with the body parsed once per row.
+    """
+    parsed = parse_body(body)
+    return verdict_columns(
+        is_json_object(body, parsed), {name: field_value(parsed, name) for name in POST_FIELDS}
+    )

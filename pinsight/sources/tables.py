@@ -13,9 +13,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer input splits than the session has task slots.
+
+    A table stored as a few large row groups is read by a few tasks, which
+    would then also run all per-row parsing. A round-robin repartition to
+    the default parallelism lets every slot work. On large inputs, whose
+    splits already outnumber the slots, the scan is returned unchanged.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Batch read of one stored table."""
-    return spark.read.parquet(table_path(folder, name))
+    """Batch read of one stored table, spread over the task slots when under-split."""
+    return spread(spark.read.parquet(table_path(folder, name)))
 
 
 def topic_envelopes(spark: SparkSession, folder: str) -> DataFrame:
