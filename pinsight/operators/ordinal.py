@@ -16,8 +16,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pinsight.config import work_root
+
 _LOCAL_BITS = 33
 
+# Largest number of wanted keys shipped to every task as a broadcast.
+BROADCAST_KEYS_LIMIT = 1_000_000
+
 
 def sequence_numbers(
     df: DataFrame,
@@ -35,6 +40,7 @@ def sequence_numbers(
     to the session's checkpoint folder so their ids stay stable.
     """
     spark = df.sparkSession
+    work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group, *order]
     tagged = (
@@ -72,7 +78,9 @@ def rows_at_positions(
     seqs = sequence_numbers(keys, order=order)
     start = first if isinstance(first, Column) else F.lit(first)
     wanted = seqs.where((F.col("seq") >= start) & (F.col("seq") < start + count)).select(key)
-    return df.join(F.broadcast(wanted), on=key, how="left_semi")
+    if count <= BROADCAST_KEYS_LIMIT:
+        wanted = F.broadcast(wanted)
+    return df.join(wanted, on=key, how="left_semi")
 
 
 def sample_with_replacement(

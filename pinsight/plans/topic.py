@@ -384,7 +384,11 @@ def window_post_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def closed_window_follower_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """Windows a 5-minute watermark has closed once the whole topic is read in one pass."""
+    """Batch back-fill of the window statistics table: only windows a 5-minute watermark closed.
+
+    Gives the rows the streaming window job emits when it reads the whole
+    topic in one pass, for rebuilding its serving table without a stream.
+    """
     stats = window_follower_stats(spark, folder)
     newest = _clean_projection(spark, folder, "timestamp").agg(F.max("timestamp"))
     cutoff = newest.scalar() - F.expr(f"INTERVAL {WATERMARK}")
@@ -545,3 +549,53 @@ def late_message_report(
         .where(F.col("behind_seconds") > 0)
         .withColumn("beyond_watermark", F.col("behind_seconds") > 300)
     )
+
+
+def category_top_posts(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """Per category, the k current posts with the largest follower count, ties to the lower index.
+
+    Spark turns the ``row_number() <= k`` filter into a partial per-task
+    top-k ahead of the shuffle, so a category holding a large share of all
+    posts ships at most k rows per task.
+    """
+    current = current_posts_from_topic(spark, folder).where(
+        F.col("category").isNotNull() & F.col("follower_count").isNotNull()
+    )
+    order = Window.partitionBy("category").orderBy(F.desc("follower_count"), F.asc("index"))
+    return (
+        current.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("category", "rank", "index", "follower_count", "title")
+    )
+
+
+def category_daily_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned messages per category and UTC day, with the previous day's count and the change.
+
+    ``previous_messages`` is the count on the calendar day before (0 when
+    the category had none that day). Both sides of the day-to-day join are
+    already aggregated, one row per category and day.
+    """
+    daily = (
+        _clean_projection(spark, folder, "category", "timestamp")
+        .groupBy("category", utc_day(F.col("timestamp")).alias("day"))
+        .agg(F.count(F.lit(1)).alias("messages"))
+    )
+    before = daily.select(
+        F.col("category").alias("_category"),
+        F.date_add("day", 1).alias("_day"),
+        F.col("messages").alias("previous_messages"),
+    )
+    joined = daily.join(
+        before,
+        on=F.col("category").eqNullSafe(F.col("_category")) & (F.col("day") == F.col("_day")),
+        how="left",
+    )
+    previous = F.coalesce(F.col("previous_messages"), F.lit(0)).cast("bigint")
+    return joined.select(
+        "day",
+        "category",
+        "messages",
+        previous.alias("previous_messages"),
+        (F.col("messages") - previous).alias("change"),
+    )

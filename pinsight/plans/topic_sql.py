@@ -292,6 +292,36 @@ counts AS (
 SELECT normalized, category, messages FROM counts
 QUALIFY count(*) OVER (PARTITION BY normalized) >= 2"""
 
+CLOSED_WINDOW_FOLLOWER_STATS = f"""WITH {CLEANED_MESSAGES},
+stats AS (
+  SELECT category,
+    time_bucket(INTERVAL 30 MINUTE, "timestamp") AS window_start,
+    time_bucket(INTERVAL 30 MINUTE, "timestamp") + INTERVAL 30 MINUTE AS window_end,
+    CAST(round(avg(follower_count)) AS BIGINT) AS mean_follower_count,
+    max(follower_count) AS max_follower_count
+  FROM cleaned GROUP BY 1, 2, 3
+)
+SELECT * FROM stats
+WHERE window_end <= (SELECT max("timestamp") FROM cleaned) - INTERVAL 5 MINUTE"""
+
+CATEGORY_TOP_POSTS = f"""SELECT category,
+  CAST(row_number() OVER (PARTITION BY category ORDER BY follower_count DESC, "index") AS INTEGER)
+    AS rank,
+  "index", follower_count, title
+FROM ({CURRENT_POSTS_FROM_TOPIC})
+WHERE category IS NOT NULL AND follower_count IS NOT NULL
+QUALIFY rank <= 3"""
+
+CATEGORY_DAILY_TREND = f"""WITH {CLEANED_MESSAGES},
+daily AS (
+  SELECT category, CAST(timezone('UTC', "timestamp") AS DATE) AS day, count(*) AS messages
+  FROM cleaned GROUP BY 1, 2
+)
+SELECT d.day, d.category, d.messages, coalesce(p.messages, 0) AS previous_messages,
+  d.messages - coalesce(p.messages, 0) AS change
+FROM daily d LEFT JOIN daily p
+  ON d.category IS NOT DISTINCT FROM p.category AND p.day = d.day - INTERVAL 1 DAY"""
+
 # Job name -> reference SQL, for the reports whose output is exact.
 TOPIC_REPORTS_SQL = {
     "decode_topic_posts": DECODE_TOPIC_POSTS,
@@ -321,4 +351,7 @@ TOPIC_REPORTS_SQL = {
     "lake_object_keys": LAKE_OBJECT_KEYS,
     "late_message_report": LATE_MESSAGE_REPORT,
     "category_spelling_variants": CATEGORY_SPELLING_VARIANTS,
+    "closed_window_follower_stats": CLOSED_WINDOW_FOLLOWER_STATS,
+    "category_top_posts": CATEGORY_TOP_POSTS,
+    "category_daily_trend": CATEGORY_DAILY_TREND,
 }

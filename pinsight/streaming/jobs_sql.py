@@ -13,17 +13,11 @@ from pinsight.plans.ingest_sql import INGEST_VALIDATE_PUBLISH
 from pinsight.plans.topic_sql import (
     CATEGORY_POST_COUNTS,
     CLEAN_TOPIC_POSTS,
-    CLEANED_MESSAGES,
+    CLOSED_WINDOW_FOLLOWER_STATS,
     DECODED_MESSAGES,
     POST_COLUMNS,
-    WINDOW_FOLLOWER_STATS,
 )
 
-CLOSED_WINDOW_FOLLOWER_STATS = f"""WITH {CLEANED_MESSAGES},
-stats AS ({WINDOW_FOLLOWER_STATS.replace("WITH " + CLEANED_MESSAGES, "")})
-SELECT * FROM stats
-WHERE window_end <= (SELECT max("timestamp") FROM cleaned) - INTERVAL 5 MINUTE"""
-
 LEGACY_MEAN_FOLLOWERS_TABLE = f"""SELECT category, max_follower_count AS mean_follower_count
 FROM ({CLOSED_WINDOW_FOLLOWER_STATS})"""
 
