@@ -123,3 +123,12 @@ def test_watermark_closes_windows_in_order(spark, tmp_path):
         (3, "10:00", "c", 1, 1),
         (6, "10:30", "a", 8, 9),
     }
+
+
+def test_window_restart_emits_each_closed_window_once(spark):
+    path = table_folder("sf0.001")
+    restarted = jobs.stream_windows_restart(spark, path, stop_after=2)
+    uninterrupted = jobs.stream_window_followers_incremental(spark, path)
+    rows = [tuple(r) for r in restarted.collect()]
+    assert len(rows) == len(set(rows))
+    assert sorted(rows, key=str) == sorted((tuple(r) for r in uninterrupted.collect()), key=str)
