@@ -29,11 +29,11 @@ def clean_lake(objects: DataFrame) -> DataFrame:
     return drop_empty_posts(clean_posts(current_lake_records(objects))).select(*POST_FIELDS)
 
 
-def batch_clean_lake(spark: SparkSession, folder: str, preview: bool = False) -> DataFrame:
+def batch_clean_lake(spark: SparkSession, folder: str, preview: bool = True) -> DataFrame:
     """Daily batch job: current lake record per index, cleaned, empty records dropped.
 
-    With ``preview`` the job also shows up to 20 cleaned rows without tags
-    and prints the cleaned schema, as an operator check.
+    With ``preview`` (the default) the job also shows up to 20 cleaned rows
+    without tags and prints the cleaned schema, as the operator's check.
     """
     cleaned = clean_lake(lake_objects(spark, folder))
     if preview:
@@ -44,13 +44,13 @@ def batch_clean_lake(spark: SparkSession, folder: str, preview: bool = False) ->
 
 def lake_posts_missing_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned current lake posts without tags."""
-    return missing_tags(batch_clean_lake(spark, folder))
+    return missing_tags(clean_lake(lake_objects(spark, folder)))
 
 
 def lake_category_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per category of the cleaned lake: current posts, mean and largest follower count."""
     return (
-        batch_clean_lake(spark, folder)
+        clean_lake(lake_objects(spark, folder))
         .groupBy("category")
         .agg(
             F.count(F.lit(1)).alias("posts"),

@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,9 +43,10 @@ def post_message_value(*fields: str) -> F.Column:
 
 
 def _end_offsets(topic: FileTopic, spark) -> DataFrame | None:
+    """Next offset per partition of a topic that already holds messages; None for a new topic."""
     try:
         existing = spark.read.schema(ENVELOPE).parquet(topic.messages)
-    except Exception:
+    except AnalysisException:
         return None
     return existing.groupBy("partition").agg((F.max("offset") + 1).alias("_start"))
 

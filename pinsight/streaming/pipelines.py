@@ -38,6 +38,12 @@ from pinsight.schema import MESSAGE_ID, POSITION_FIELDS, POST_FIELDS, WATERMARK,
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+# Columns of a cleaned post row: the eleven fields and the delivery position.
+CLEAN_COLUMNS = (*POST_FIELDS, *POSITION_FIELDS)
+
+# Timestamps in lake records keep microseconds and an explicit offset.
+JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def cleaned_stream(envelopes: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Decoded, cleaned, non-empty posts with topic and position, one row per message."""
@@ -128,9 +134,3 @@ def start_json_sink(
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
-
-
-# Timestamps in lake records keep microseconds and an explicit offset.
-JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
-
-CLEAN_COLUMNS = (*POST_FIELDS, *POSITION_FIELDS)

@@ -36,3 +36,10 @@ def test_upsert_writes_only_changed_objects(spark, tmp_path):
     expected = reconcile.where(F.col("status").isin("topic_only", "topic_newer")).count()
     assert changes.count() == expected
     assert merged.where(F.col("origin") == "topic").count() >= expected
+
+
+def test_daily_job_previews_untagged_rows_and_schema(spark, capsys):
+    lake.batch_clean_lake(spark, table_folder("odd"))
+    out = capsys.readouterr().out
+    assert "root" in out and "|-- follower_count: long" in out
+    assert "tag_list" in out
