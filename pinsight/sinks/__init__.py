@@ -1 +1 @@
-"""Sinks of the post pipeline."""
+"""Writers: idempotent micro-batch tables, relational tables, console preview, topic publishing."""

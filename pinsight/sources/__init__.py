@@ -1 +1 @@
-"""Sources of the post pipeline."""
+"""Readers: stored tables, topic streams (Kafka or file-backed), the JSON lake, ranged upstream reads."""

@@ -18,9 +18,12 @@ def kafka_stream(
     topic: str,
     starting_offsets: str = "earliest",
     max_offsets_per_trigger: int | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Subscribe to a Kafka topic from ``starting_offsets``, optionally capping each micro-batch.
 
+    ``min_partitions`` splits large topic partitions into more Spark tasks,
+    so payload parsing is not limited to one task per topic partition.
     Needs the Spark Kafka connector on the classpath.
     """
     reader = (
@@ -31,6 +34,8 @@ def kafka_stream(
     )
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     return reader.load()
 
 

@@ -1 +1 @@
-"""Streaming of the post pipeline."""
+"""Structured Streaming pipelines and jobs over the post topic."""
