@@ -13,6 +13,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def task_slots(spark: SparkSession) -> int:
+    """Tasks the session runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def under_split(df: DataFrame) -> bool:
+    """TRUE when a scan yields fewer input splits than the session has task slots."""
+    return df.rdd.getNumPartitions() < task_slots(df.sparkSession)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Spread a scan that yields fewer input splits than the session has task slots.
 
@@ -21,9 +31,8 @@ def spread(df: DataFrame) -> DataFrame:
     the default parallelism lets every slot work. On large inputs, whose
     splits already outnumber the slots, the scan is returned unchanged.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+    if under_split(df):
+        return df.repartition(task_slots(df.sparkSession))
     return df
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pinsight.schema import ENVELOPE
+from pinsight.sources.tables import table_path, task_slots, under_split
 
 
 def kafka_stream(
@@ -60,5 +61,13 @@ def envelope_file_stream(
 
 
 def topic_table_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stored topic table ``pin_topic`` of a table folder, read as a stream."""
-    return envelope_file_stream(spark, folder, "pin_topic.parquet", max_files_per_trigger)
+    """The stored topic table ``pin_topic`` of a table folder, read as a stream.
+
+    When the stored files split into fewer tasks than the session has slots
+    (a few large row groups), each micro-batch is spread round-robin before
+    parsing, by the same rule as batch scans; otherwise it is read as is.
+    """
+    stream = envelope_file_stream(spark, folder, "pin_topic.parquet", max_files_per_trigger)
+    if under_split(spark.read.parquet(table_path(folder, "pin_topic"))):
+        stream = stream.repartition(task_slots(spark))
+    return stream
