@@ -32,6 +32,7 @@ from pinsight.sources.lake import read_json_lake
 from pinsight.sources.tables import topic_envelopes
 from pinsight.sources.topic import envelope_file_stream, topic_table_stream
 from pinsight.streaming.pipelines import (
+    ARCHIVE_PARTITION,
     CLEAN_COLUMNS,
     JSON_TIMESTAMP,
     BatchWriter,
@@ -315,7 +316,7 @@ def stream_archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "archive_raw")
     lake = f"{run}/lake"
     records = archive_records(topic_table_stream(spark, folder))
-    _await(start_json_sink(records, lake, f"{run}/checkpoint"))
+    _await(start_json_sink(records, lake, f"{run}/checkpoint", partition_by=(ARCHIVE_PARTITION,)))
     stored = spark.read.schema(RAW_MESSAGE_RECORD).option("timestampFormat", JSON_TIMESTAMP).json(lake)
     return stored.select("object_key", "value", *POSITION_FIELDS)
 
@@ -330,7 +331,7 @@ def archive_topic_to_lake(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "archive")
     lake = f"{run}/lake"
     records = post_records(topic_table_stream(spark, folder))
-    _await(start_json_sink(records, lake, f"{run}/checkpoint"))
+    _await(start_json_sink(records, lake, f"{run}/checkpoint", partition_by=(ARCHIVE_PARTITION,)))
     stored = read_json_lake(spark, lake, LAKE_RECORD)
     current = _current_lake_posts(stored.where(F.col("index").isNotNull()))
     return current.select("object_key", *POST_FIELDS, *POSITION_FIELDS)
@@ -349,7 +350,7 @@ def ingest_archive_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     run_ingest(spark, folder, topic=topic, quarantine=f"{run}/quarantine")
     lake = f"{run}/lake"
     records = post_records(envelope_file_stream(spark, topic.messages, "*.parquet"))
-    _await(start_json_sink(records, lake, f"{run}/checkpoint"))
+    _await(start_json_sink(records, lake, f"{run}/checkpoint", partition_by=(ARCHIVE_PARTITION,)))
     stored = read_json_lake(spark, lake, LAKE_RECORD).where(F.col("index").isNotNull())
     receipts = spark.read.parquet(topic.receipts).select("topic", "partition", "offset", "request_id")
     joined = stored.join(receipts, on=["topic", "partition", "offset"])

@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pinsight.functions.decode import utf8_text
 from pinsight.functions.serialize import object_key
-from pinsight.functions.stats import rounded_mean
+from pinsight.functions.stats import rounded_mean, utc_day
 from pinsight.operators.messages import (
     clean_posts,
     decode_messages,
@@ -41,6 +41,9 @@ BatchWriter = Callable[[DataFrame, int], None]
 # Columns of a cleaned post row: the eleven fields and the delivery position.
 CLEAN_COLUMNS = (*POST_FIELDS, *POSITION_FIELDS)
 
+# Lake archives are laid out by UTC day of message time, one folder per day.
+ARCHIVE_PARTITION = "day"
+
 # Timestamps in lake records keep microseconds and an explicit offset.
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
@@ -83,7 +86,11 @@ def archive_records(envelopes: DataFrame, deduplicate: bool = True) -> DataFrame
     text = envelopes.select(*MESSAGE_ID, "timestamp", utf8_text(F.col("value")).alias("value"))
     decoded = decode_payloads(text, F.col("value"), keep=(*MESSAGE_ID, "timestamp", "value"))
     records = decoded.select(
-        object_key(F.col("index")).alias("object_key"), "value", *POSITION_FIELDS, "topic"
+        object_key(F.col("index")).alias("object_key"),
+        "value",
+        *POSITION_FIELDS,
+        "topic",
+        utc_day(F.col("timestamp")).alias(ARCHIVE_PARTITION),
     )
     return distinct_messages(records) if deduplicate else records
 
@@ -92,7 +99,11 @@ def post_records(envelopes: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Decoded, uncleaned posts with an index, as lake records with object key and position."""
     decoded = decode_messages(envelopes).where(F.col("index").isNotNull())
     records = decoded.select(
-        object_key(F.col("index")).alias("object_key"), *POST_FIELDS, *POSITION_FIELDS, "topic"
+        object_key(F.col("index")).alias("object_key"),
+        *POST_FIELDS,
+        *POSITION_FIELDS,
+        "topic",
+        utc_day(F.col("timestamp")).alias(ARCHIVE_PARTITION),
     )
     return distinct_messages(records) if deduplicate else records
 
@@ -122,11 +133,22 @@ def start_batches(
 
 
 def start_json_sink(
-    frame: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    frame: DataFrame,
+    path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    partition_by: tuple[str, ...] = (),
 ) -> StreamingQuery:
-    """Append ``frame`` to a JSON Lines folder with Spark's exactly-once file sink."""
+    """Append ``frame`` to a JSON Lines folder with Spark's exactly-once file sink.
+
+    ``partition_by`` columns become folder levels, so readers filtering on
+    them skip whole folders.
+    """
+    writer = frame.writeStream.format("json")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     return (
-        frame.writeStream.format("json")
+        writer
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .option("timestampFormat", JSON_TIMESTAMP)

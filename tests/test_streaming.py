@@ -132,3 +132,9 @@ def test_window_restart_emits_each_closed_window_once(spark):
     rows = [tuple(r) for r in restarted.collect()]
     assert len(rows) == len(set(rows))
     assert sorted(rows, key=str) == sorted((tuple(r) for r in uninterrupted.collect()), key=str)
+
+
+def test_archive_is_laid_out_by_day(spark):
+    archived = jobs.stream_archive_raw_messages(spark, table_folder("sf0.001"))
+    files = archived.inputFiles()
+    assert files and all("/day=" in f for f in files)
