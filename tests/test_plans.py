@@ -48,3 +48,13 @@ def test_latest_record_is_an_aggregate_not_a_window(spark):
     plan = plan_text(lake.batch_clean_lake(spark, table_folder("sf0.001")))
     assert "Window" not in plan
     assert "partial_max" in plan
+
+
+def test_cleaning_chain_needs_no_shuffle(spark):
+    from pinsight.operators.messages import clean_posts, decode_messages, drop_empty_posts
+    from pinsight.sources.tables import table_path
+
+    envelopes = spark.read.parquet(table_path(table_folder("sf0.001"), "pin_topic"))
+    plan = plan_text(drop_empty_posts(clean_posts(decode_messages(envelopes))))
+    assert "Exchange" not in plan
+    assert len(re.findall(r"from_json", plan)) == 1
