@@ -108,6 +108,28 @@ def post_records(envelopes: DataFrame, deduplicate: bool = True) -> DataFrame:
     return distinct_messages(records) if deduplicate else records
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+def _start(stream, spark) -> StreamingQuery:
+    """Start a query whose state, on its first run, gets at most one partition per task slot.
+
+    A query fixes its number of state partitions from the shuffle setting
+    when its checkpoint is created; more partitions than task slots only add
+    per-batch scheduling. The query copies the session's settings when it
+    starts, so the setting is restored right after.
+    """
+    configured = int(spark.conf.get(SHUFFLE_PARTITIONS))
+    slots = spark.sparkContext.defaultParallelism
+    if configured <= slots:
+        return stream.start()
+    spark.conf.set(SHUFFLE_PARTITIONS, str(slots))
+    try:
+        return stream.start()
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, str(configured))
+
+
 def start_batches(
     frame: DataFrame,
     writer: BatchWriter,
@@ -129,7 +151,7 @@ def start_batches(
     )
     if name:
         stream = stream.queryName(name)
-    return stream.start()
+    return _start(stream, frame.sparkSession)
 
 
 def start_json_sink(
@@ -147,12 +169,11 @@ def start_json_sink(
     writer = frame.writeStream.format("json")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    return (
-        writer
-        .option("path", path)
+    stream = (
+        writer.option("path", path)
         .option("checkpointLocation", checkpoint)
         .option("timestampFormat", JSON_TIMESTAMP)
         .outputMode("append")
         .trigger(**(trigger or {"availableNow": True}))
-        .start()
     )
+    return _start(stream, frame.sparkSession)
