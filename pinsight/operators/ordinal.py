@@ -41,7 +41,9 @@ def sequence_numbers(
     """
     spark = df.sparkSession
     work_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or min(
+        int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism
+    )
     keys = [*group, *order]
     tagged = (
         df.repartitionByRange(n, *keys)

@@ -1,9 +1,11 @@
 """Streaming jobs over the post topic, each run to the end of its input.
 
 Every job reads the topic as a stream from the earliest message, writes
-through a checkpointed sink under the session's work root and returns the
-sink's content once the available input is consumed. Re-running a job with
-the same checkpoint continues where it stopped.
+through a checkpointed sink and returns the sink's content once the
+available input is consumed. By default sink and checkpoint are new folders
+under the session's work root; the main jobs also take an explicit output
+folder and checkpoint, and re-running them with the same pair continues
+where the last run stopped.
 """
 
 from __future__ import annotations
@@ -108,12 +110,14 @@ def _capped_replay(spark: SparkSession, folder: str, cap: int, run: str) -> Data
 # -------------------------------------------------------------------- posts
 
 
-def stream_clean_posts(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+def stream_clean_posts(
+    spark: SparkSession, folder: str, table: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Streaming job: decode, clean and append each micro-batch of posts to the posts table."""
     run = run_folder(spark, "posts_stream")
     table = table or f"{run}/posts"
     posts = cleaned_stream(topic_table_stream(spark, folder)).select(*CLEAN_COLUMNS)
-    _await(start_batches(posts, append_batches(table), f"{run}/checkpoint"))
+    _await(start_batches(posts, append_batches(table), checkpoint or f"{run}/checkpoint"))
     return _read_batches(spark, table, CLEAN_COLUMNS)
 
 
@@ -140,17 +144,26 @@ def stream_posts_restart(
 # ------------------------------------------------------------------- counts
 
 
-def _counts_job(spark: SparkSession, folder: str, writer_for: Callable[[str], BatchWriter]) -> DataFrame:
+def _counts_job(
+    spark: SparkSession,
+    folder: str,
+    writer_for: Callable[[str], BatchWriter],
+    table: str | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
     run = run_folder(spark, "category_counts")
-    table = f"{run}/category_popularity"
+    table = table or f"{run}/category_popularity"
     counts = category_counts(cleaned_stream(topic_table_stream(spark, folder)))
-    _await(start_batches(counts, writer_for(table), f"{run}/checkpoint", output_mode="complete"))
+    writer = writer_for(table)
+    _await(start_batches(counts, writer, checkpoint or f"{run}/checkpoint", output_mode="complete"))
     return spark.read.parquet(table)
 
 
-def stream_category_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_category_counts(
+    spark: SparkSession, folder: str, table: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Streaming job: running count per category, replacing the popularity table every trigger."""
-    return _counts_job(spark, folder, replace_snapshot)
+    return _counts_job(spark, folder, replace_snapshot, table, checkpoint)
 
 
 def stream_category_counts_console(spark: SparkSession, folder: str) -> DataFrame:
@@ -181,12 +194,14 @@ def stream_counts_restart(
 WINDOW_COLUMNS = ("category", "window_start", "window_end", "mean_follower_count", "max_follower_count")
 
 
-def stream_window_followers(spark: SparkSession, folder: str) -> DataFrame:
+def stream_window_followers(
+    spark: SparkSession, folder: str, table: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Streaming job: per category and closed 30-minute window, append mean and largest followers."""
     run = run_folder(spark, "window_followers")
-    table = f"{run}/window_stats"
+    table = table or f"{run}/window_stats"
     stats = window_followers(cleaned_stream(topic_table_stream(spark, folder)))
-    _await(start_batches(stats, append_batches(table), f"{run}/checkpoint"))
+    _await(start_batches(stats, append_batches(table), checkpoint or f"{run}/checkpoint"))
     return _read_batches(spark, table, WINDOW_COLUMNS)
 
 
@@ -311,12 +326,15 @@ def stream_rate_limited_replay(spark: SparkSession, folder: str, cap: int = 50)
 # ------------------------------------------------------------------ archive
 
 
-def stream_archive_raw_messages(spark: SparkSession, folder: str) -> DataFrame:
+def stream_archive_raw_messages(
+    spark: SparkSession, folder: str, lake: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Streaming archiver: every message, uncleaned, landed as a JSON record with its key."""
     run = run_folder(spark, "archive_raw")
-    lake = f"{run}/lake"
+    lake = lake or f"{run}/lake"
     records = archive_records(topic_table_stream(spark, folder))
-    _await(start_json_sink(records, lake, f"{run}/checkpoint", partition_by=(ARCHIVE_PARTITION,)))
+    checkpoint = checkpoint or f"{run}/checkpoint"
+    _await(start_json_sink(records, lake, checkpoint, partition_by=(ARCHIVE_PARTITION,)))
     stored = spark.read.schema(RAW_MESSAGE_RECORD).option("timestampFormat", JSON_TIMESTAMP).json(lake)
     return stored.select("object_key", "value", *POSITION_FIELDS)
 
@@ -326,12 +344,15 @@ def _current_lake_posts(stored: DataFrame, order=POSITION_FIELDS, extra=()) -> D
     return latest_by_key(stored, "index", order=order, keep=keep)
 
 
-def archive_topic_to_lake(spark: SparkSession, folder: str) -> DataFrame:
+def archive_topic_to_lake(
+    spark: SparkSession, folder: str, lake: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
     """Archive job: stream posts into the lake, then resolve the current object per index."""
     run = run_folder(spark, "archive")
-    lake = f"{run}/lake"
+    lake = lake or f"{run}/lake"
     records = post_records(topic_table_stream(spark, folder))
-    _await(start_json_sink(records, lake, f"{run}/checkpoint", partition_by=(ARCHIVE_PARTITION,)))
+    checkpoint = checkpoint or f"{run}/checkpoint"
+    _await(start_json_sink(records, lake, checkpoint, partition_by=(ARCHIVE_PARTITION,)))
     stored = read_json_lake(spark, lake, LAKE_RECORD)
     current = _current_lake_posts(stored.where(F.col("index").isNotNull()))
     return current.select("object_key", *POST_FIELDS, *POSITION_FIELDS)

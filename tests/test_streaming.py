@@ -138,3 +138,11 @@ def test_archive_is_laid_out_by_day(spark):
     archived = jobs.stream_archive_raw_messages(spark, table_folder("sf0.001"))
     files = archived.inputFiles()
     assert files and all("/day=" in f for f in files)
+
+
+def test_rerun_with_same_checkpoint_adds_nothing(spark, tmp_path):
+    path = table_folder("sf0.001")
+    table, checkpoint = str(tmp_path / "posts"), str(tmp_path / "checkpoint")
+    first = jobs.stream_clean_posts(spark, path, table=table, checkpoint=checkpoint).count()
+    again = jobs.stream_clean_posts(spark, path, table=table, checkpoint=checkpoint).count()
+    assert first > 0 and again == first
