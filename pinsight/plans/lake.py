@@ -161,7 +161,9 @@ def lake_topic_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("index", status.alias("status"), "lake_modified", "topic_timestamp")
 
 
-def read_lake_inferred(spark: SparkSession, folder: str, landing: str | None = None) -> DataFrame:
+def read_lake_inferred(
+    spark: SparkSession, folder: str, landing: str | None = None, sampling_ratio: float = 1.0
+) -> DataFrame:
     """Every raw lake object read as JSON with columns and types inferred from the bodies.
 
     The stored objects are landed as JSON Lines files (one object per line,
@@ -171,4 +173,4 @@ def read_lake_inferred(spark: SparkSession, folder: str, landing: str | None = N
     """
     target = landing or run_folder(spark, "lake_json")
     lake_objects(spark, folder).select("body").write.mode("overwrite").text(target)
-    return read_json_lake(spark, target)
+    return read_json_lake(spark, target, sampling_ratio=sampling_ratio)

@@ -18,15 +18,20 @@ from pinsight.operators.messages import decode_payloads
 from pinsight.schema import POST_FIELDS
 
 
-def read_json_lake(spark: SparkSession, uri: str, schema: StructType | None = None) -> DataFrame:
+def read_json_lake(
+    spark: SparkSession, uri: str, schema: StructType | None = None, sampling_ratio: float = 1.0
+) -> DataFrame:
     """JSON Lines objects under ``uri`` (any Hadoop path, ``s3a://`` included).
 
     With ``schema`` no inference pass is made; without it Spark scans the
-    objects once to infer columns and types.
+    objects (all of them, or the ``sampling_ratio`` share) once to infer
+    columns and types before reading.
     """
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
+    else:
+        reader = reader.option("samplingRatio", str(sampling_ratio))
     return reader.json(uri)
 
 
