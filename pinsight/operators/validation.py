@@ -43,7 +43,3 @@ def with_verdict(df: DataFrame, body: Column, keep: Sequence[str]) -> DataFrame:
 def split_verdicts(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(accepted, rejected) halves of a validated frame."""
     return validated.where(F.col("accepted")), validated.where(~F.col("accepted"))
-
-
-def accepted_posts(validated: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return validated.where(F.col("accepted")).select(*keep, *POST_FIELDS)

@@ -15,7 +15,7 @@ from pinsight.config import run_folder
 from pinsight.functions.decode import utf8_text
 from pinsight.functions.stats import utc_hour
 from pinsight.operators.messages import distinct_messages
-from pinsight.operators.validation import with_verdict
+from pinsight.operators.validation import split_verdicts, with_verdict
 from pinsight.schema import MESSAGE_ID, POST_FIELDS
 from pinsight.sinks.tables import write_table
 from pinsight.sinks.topic import FileTopic, publish_posts
@@ -103,16 +103,15 @@ def run_ingest(
     verdicts_path = run_folder(spark, "verdicts")
     write_table(validated_requests(spark, folder), verdicts_path)
     verdicts = spark.read.parquet(verdicts_path)
-    accepted = verdicts.where(F.col("accepted")).select(*REQUEST_KEYS, *POST_FIELDS)
+    accepted, rejected = split_verdicts(verdicts)
     publish_posts(
-        accepted,
+        accepted.select(*REQUEST_KEYS, *POST_FIELDS),
         topic,
         order=("received_at", "request_id"),
         receipt_keys=("request_id",),
         timestamp="received_at",
     )
-    rejected = verdicts.where(~F.col("accepted")).select(*REQUEST_KEYS, "body", "reasons")
-    write_table(rejected, quarantine)
+    write_table(rejected.select(*REQUEST_KEYS, "body", "reasons"), quarantine)
     return verdicts
 
 

@@ -44,11 +44,6 @@ def decoded_posts(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_messages(decode_messages(topic_envelopes(spark, folder)))
 
 
-def cleaned_unfiltered(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct messages after the cleaning rules, before empty posts are dropped."""
-    return clean_posts(decoded_posts(spark, folder))
-
-
 def cleaned_posts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct messages, cleaned, empty posts dropped; keeps the topic column.
 
