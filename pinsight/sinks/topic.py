@@ -81,7 +81,9 @@ def publish_posts(
         offset = F.coalesce(F.col("_start"), F.lit(0)) + F.col("_seq")
     else:
         offset = F.col("_seq")
-    numbered = numbered.withColumn("offset", offset.cast("bigint")).persist()
+    # Both writes below must see the same offsets even if a cached copy were
+    # lost, and end offsets change once the envelopes are written: checkpoint.
+    numbered = numbered.withColumn("offset", offset.cast("bigint")).checkpoint()
     envelopes = numbered.select(
         F.lit(None).cast("binary").alias("key"),
         "value",
@@ -94,7 +96,6 @@ def publish_posts(
     envelopes.write.mode("append").parquet(topic.messages)
     receipts = numbered.select(*receipt_keys, F.lit(topic.name).alias("topic"), "partition", "offset")
     receipts.write.mode("append").parquet(topic.receipts)
-    numbered.unpersist()
     return spark.read.parquet(topic.receipts)
 
 
