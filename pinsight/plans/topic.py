@@ -308,6 +308,18 @@ def approx_follower_quantiles_by_category(
     )
 
 
+# Letters whose full lower-case mapping differs from the simple one: capital I
+# with dot above (full: i plus combining dot) and capital sigma (full: final
+# sigma at the end of a word), with their simple lower-case forms.
+SPECIAL_CASED = "\u0130\u03a3"
+SIMPLE_LOWER = "i\u03c3"
+
+
+def simple_lower(text: Column) -> Column:
+    """Lower-case every letter by its Unicode simple case mapping."""
+    return F.lower(F.translate(text, SPECIAL_CASED, SIMPLE_LOWER))
+
+
 def category_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Categories stored under several spellings differing only by case or surrounding spaces."""
     counts = (
@@ -315,7 +327,7 @@ def category_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
         .where(F.col("category").isNotNull())
         .groupBy("category")
         .agg(F.count(F.lit(1)).alias("messages"))
-        .withColumn("normalized", F.lower(F.trim(F.col("category"))))
+        .withColumn("normalized", simple_lower(F.trim(F.col("category"))))
     )
     spellings = F.count(F.lit(1)).over(Window.partitionBy("normalized"))
     return (

@@ -157,3 +157,12 @@ def test_non_object_json_is_not_json(spark, text):
     df = spark.createDataFrame([(text,)], "body string")
     row = df.select(validate_body(F.col("body"))["reasons"].alias("r")).first()
     assert row.r == ["not_json"]
+
+
+def test_simple_lower_case_mapping(spark):
+    from pinsight.plans.topic import simple_lower
+
+    rows = [("İstanbul",), ("ΟΔΟΣ",), ("Travel",), (None,)]
+    df = spark.createDataFrame(rows, "s string")
+    got = [r.v for r in df.select(simple_lower(F.col("s")).alias("v")).collect()]
+    assert got == ["istanbul", "οδοσ", "travel", None]
