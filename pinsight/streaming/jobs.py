@@ -166,12 +166,27 @@ def stream_category_counts(
     return _counts_job(spark, folder, replace_snapshot, table, checkpoint)
 
 
-def stream_category_counts_console(spark: SparkSession, folder: str) -> DataFrame:
+def stream_category_counts_console(
+    spark: SparkSession, folder: str, checkpoint: str | None = None
+) -> DataFrame:
     """Console mode of the count job: print the complete count after every trigger.
 
-    The final table is also kept so the result can be returned.
+    Nothing is written to a table. The returned rows are the final running
+    count, read from the query's checkpointed state with Spark's state data
+    source.
     """
-    return _counts_job(spark, folder, lambda table: fan_out(console_preview(), replace_snapshot(table)))
+    checkpoint = checkpoint or f"{run_folder(spark, 'category_counts_console')}/checkpoint"
+    counts = category_counts(cleaned_stream(topic_table_stream(spark, folder)))
+    _await(start_batches(counts, console_preview(), checkpoint, output_mode="complete"))
+    return running_counts_from_state(spark, checkpoint)
+
+
+def running_counts_from_state(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The category count held in a count query's checkpointed aggregation state."""
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    aggregate = operators.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
+    state = spark.read.format("statestore").option("operatorId", aggregate[0]).load(checkpoint)
+    return state.select(F.col("key.category").alias("category"), F.col("value.count").alias("count"))
 
 
 def stream_counts_restart(

@@ -146,3 +146,10 @@ def test_rerun_with_same_checkpoint_adds_nothing(spark, tmp_path):
     first = jobs.stream_clean_posts(spark, path, table=table, checkpoint=checkpoint).count()
     again = jobs.stream_clean_posts(spark, path, table=table, checkpoint=checkpoint).count()
     assert first > 0 and again == first
+
+
+def test_console_mode_writes_no_table(spark, tmp_path):
+    checkpoint = str(tmp_path / "checkpoint")
+    counts = jobs.stream_category_counts_console(spark, table_folder("sf0.001"), checkpoint=checkpoint)
+    assert counts.count() > 0
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["checkpoint"]
