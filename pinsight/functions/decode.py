@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from collections.abc import Sequence
+
+from pyspark.sql.types import StructType
+
 from pinsight.schema import PAYLOAD_SCHEMA, POST_FIELDS
 
 # An integer written as text: optional sign, ASCII digits, nothing else.
@@ -26,20 +30,28 @@ def integer_text_to_long(text: Column) -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast("bigint"))
 
 
-def parse_payload(text: Column) -> Column:
+def payload_schema(fields: Sequence[str] = POST_FIELDS) -> StructType:
+    """The parser schema narrowed to ``fields``, in contract order."""
+    return StructType([f for f in PAYLOAD_SCHEMA.fields if f.name in fields])
+
+
+def parse_payload(text: Column, fields: Sequence[str] = POST_FIELDS) -> Column:
     """Parse JSON text against the fixed post schema; one parse per payload.
 
     Text fields take a JSON string's text, a number's literal text or the
     compact JSON of an object or array. ``index`` accepts a JSON integer or a
-    digit string; ``downloaded`` only a JSON integer within INT range.
+    digit string; ``downloaded`` only a JSON integer within INT range. Each
+    field is decoded on its own, so narrowing ``fields`` to those a job reads
+    changes no value and skips building the others (long descriptions
+    included).
     """
-    return F.from_json(text, PAYLOAD_SCHEMA)
+    return F.from_json(text, payload_schema(fields))
 
 
-def post_columns(prefix: str = "") -> list[Column]:
-    """The eleven typed post fields from parser output columns named ``prefix + field``."""
+def post_columns(prefix: str = "", fields: Sequence[str] = POST_FIELDS) -> list[Column]:
+    """Typed post fields from parser output columns named ``prefix + field``."""
     cols = []
-    for name in POST_FIELDS:
+    for name in [f for f in POST_FIELDS if f in fields]:
         field = F.col(f"{prefix}{name}")
         if name == "index":
             field = integer_text_to_long(field)

@@ -16,25 +16,30 @@ from pinsight.functions.decode import parse_payload, post_columns, utf8_text
 from pinsight.schema import CONTENT_FIELDS, MESSAGE_ID, POSITION_FIELDS, POST_FIELDS
 
 
-def decode_payloads(df: DataFrame, text: Column, keep: Sequence[str]) -> DataFrame:
-    """Decode JSON text into the eleven raw post fields, keeping ``keep`` columns.
+def decode_payloads(
+    df: DataFrame, text: Column, keep: Sequence[str], fields: Sequence[str] = POST_FIELDS
+) -> DataFrame:
+    """Decode JSON text into raw post fields (all eleven by default), keeping ``keep`` columns.
 
     The payload is parsed exactly once. The parsed struct is flattened through
     a generator (``inline_outer`` of a one-element array), which Catalyst
     cannot push filters or field extractions through; selecting the struct's
     fields directly would let it split the parse into one per field.
     """
-    parsed = df.select(*keep, F.array(parse_payload(text)).alias("_posts"))
+    parsed = df.select(*keep, F.array(parse_payload(text, fields)).alias("_posts"))
     flat = parsed.select(*keep, F.inline_outer("_posts"))
-    return flat.select(*keep, *post_columns())
+    return flat.select(*keep, *post_columns(fields=fields))
 
 
-def decode_messages(envelopes: DataFrame) -> DataFrame:
-    """Envelopes to raw posts: the eleven fields plus timestamp, partition, offset and topic."""
+def decode_messages(envelopes: DataFrame, fields: Sequence[str] = POST_FIELDS) -> DataFrame:
+    """Envelopes to raw posts: post fields (all eleven by default) plus position and topic."""
     decoded = decode_payloads(
-        envelopes, utf8_text(F.col("value")), keep=("topic", "partition", "offset", "timestamp")
+        envelopes,
+        utf8_text(F.col("value")),
+        keep=("topic", "partition", "offset", "timestamp"),
+        fields=fields,
     )
-    return decoded.select(*POST_FIELDS, *POSITION_FIELDS, "topic")
+    return decoded.select(*[f for f in POST_FIELDS if f in fields], *POSITION_FIELDS, "topic")
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:

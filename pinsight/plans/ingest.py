@@ -131,9 +131,17 @@ def ingest_validate_publish(
 
 
 def validated_topic_payloads(spark: SparkSession, folder: str) -> DataFrame:
-    env = topic_envelopes(spark, folder).select(*MESSAGE_ID, "value")
-    distinct = distinct_messages(env)
-    return with_verdict(distinct, utf8_text(F.col("value")), keep=("partition", "offset"))
+    """Verdict per distinct topic message.
+
+    Payloads are judged where they are read and only the verdict columns
+    cross the de-duplicating shuffle; re-delivered copies are identical, so
+    they get identical verdicts.
+    """
+    env = topic_envelopes(spark, folder)
+    judged = with_verdict(env, utf8_text(F.col("value")), keep=MESSAGE_ID).select(
+        *MESSAGE_ID, "accepted", "reasons"
+    )
+    return distinct_messages(judged)
 
 
 def validate_topic_payloads(spark: SparkSession, folder: str) -> DataFrame:

@@ -68,7 +68,7 @@ def lake_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     """
     objects = lake_objects(spark, folder)
     decoded = decode_payloads(
-        objects, F.col("body"), keep=("object_key", "size_bytes", "body")
+        objects, F.col("body"), keep=("object_key", "size_bytes", "body"), fields=("index",)
     ).select("object_key", "size_bytes", "body", "index")
     is_object = F.try_parse_json("body").isNotNull() & F.col("body").rlike(r"^[ \t\n\r]*\{")
     problem = (

@@ -24,6 +24,7 @@ from pinsight.operators.messages import (
     empty_post,
 )
 from pinsight.schema import (
+    CONTENT_FIELDS,
     MESSAGE_ID,
     PLACEHOLDERS,
     POSITION_FIELDS,
@@ -56,7 +57,8 @@ def cleaned_posts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _clean_projection(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Cleaned distinct messages narrowed to ``columns`` before the de-duplicating shuffle."""
-    raw = decode_messages(topic_envelopes(spark, folder))
+    fields = {c for c in columns if c in POST_FIELDS} | set(CONTENT_FIELDS)
+    raw = decode_messages(topic_envelopes(spark, folder), fields=fields)
     narrow = drop_empty_posts(clean_posts(raw)).select(*MESSAGE_ID, *columns)
     return distinct_messages(narrow)
 
@@ -128,7 +130,9 @@ def parse_follower_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     Texts are counted first and parsed once per distinct text.
     """
-    raw = decode_messages(topic_envelopes(spark, folder)).select(*MESSAGE_ID, "follower_count")
+    raw = decode_messages(topic_envelopes(spark, folder), fields=("follower_count",)).select(
+        *MESSAGE_ID, "follower_count"
+    )
     counts = distinct_messages(raw).groupBy(F.col("follower_count").alias("raw")).agg(
         F.count(F.lit(1)).alias("messages")
     )
@@ -138,7 +142,9 @@ def parse_follower_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def strip_save_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct raw save location with the path left after removing the preamble."""
-    raw = decode_messages(topic_envelopes(spark, folder)).select(*MESSAGE_ID, "save_location")
+    raw = decode_messages(topic_envelopes(spark, folder), fields=("save_location",)).select(
+        *MESSAGE_ID, "save_location"
+    )
     counts = distinct_messages(raw).groupBy(F.col("save_location").alias("raw")).agg(
         F.count(F.lit(1)).alias("messages")
     )
@@ -147,7 +153,9 @@ def strip_save_locations(spark: SparkSession, folder: str) -> DataFrame:
 
 def placeholder_null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per placeholder rule, messages carrying the placeholder and messages already NULL."""
-    raw = decode_messages(topic_envelopes(spark, folder)).select(*MESSAGE_ID, *PLACEHOLDERS)
+    raw = decode_messages(topic_envelopes(spark, folder), fields=tuple(PLACEHOLDERS)).select(
+        *MESSAGE_ID, *PLACEHOLDERS
+    )
     distinct = distinct_messages(raw)
     aggs = []
     for name, text in PLACEHOLDERS.items():
@@ -164,7 +172,9 @@ def placeholder_null_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def lake_object_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Lake object key of every post index seen in the topic, with its message count."""
-    raw = decode_messages(topic_envelopes(spark, folder)).select(*MESSAGE_ID, "index")
+    raw = decode_messages(topic_envelopes(spark, folder), fields=("index",)).select(
+        *MESSAGE_ID, "index"
+    )
     counts = (
         distinct_messages(raw)
         .where(F.col("index").isNotNull())
@@ -238,7 +248,8 @@ def follower_histogram_by_category(spark: SparkSession, folder: str) -> DataFram
 
 def quality_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Per category: messages, how many miss each cleaned field, and how many the filter drops."""
-    cleaned = clean_posts(decode_messages(topic_envelopes(spark, folder)))
+    fields = ("category", *PLACEHOLDERS)
+    cleaned = clean_posts(decode_messages(topic_envelopes(spark, folder), fields=fields))
     narrow = cleaned.select(
         *MESSAGE_ID,
         "category",
@@ -459,7 +470,9 @@ def post_follower_growth(spark: SparkSession, folder: str) -> DataFrame:
 
 def most_sent_posts(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k post indexes carried by the most messages, with their share of all messages."""
-    raw = decode_messages(topic_envelopes(spark, folder)).select(*MESSAGE_ID, "index")
+    raw = decode_messages(topic_envelopes(spark, folder), fields=("index",)).select(
+        *MESSAGE_ID, "index"
+    )
     messages = distinct_messages(raw)
     total = messages.agg(F.count(F.lit(1))).scalar()
     counts = (

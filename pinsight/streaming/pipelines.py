@@ -84,7 +84,9 @@ def archive_records(envelopes: DataFrame, deduplicate: bool = True) -> DataFrame
     The object key comes from the decoded index; NULL when the payload has none.
     """
     text = envelopes.select(*MESSAGE_ID, "timestamp", utf8_text(F.col("value")).alias("value"))
-    decoded = decode_payloads(text, F.col("value"), keep=(*MESSAGE_ID, "timestamp", "value"))
+    decoded = decode_payloads(
+        text, F.col("value"), keep=(*MESSAGE_ID, "timestamp", "value"), fields=("index",)
+    )
     records = decoded.select(
         object_key(F.col("index")).alias("object_key"),
         "value",

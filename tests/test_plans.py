@@ -58,3 +58,11 @@ def test_cleaning_chain_needs_no_shuffle(spark):
     plan = plan_text(drop_empty_posts(clean_posts(decode_messages(envelopes))))
     assert "Exchange" not in plan
     assert len(re.findall(r"from_json", plan)) == 1
+
+
+def test_narrow_reports_parse_only_their_fields(spark):
+    plan = plan_text(topic.lake_object_keys(spark, table_folder("sf0.001")))
+    parse = re.search(r"from_json\((.*?)\), Some", plan).group(1)
+    assert "StructField(index" in parse and "description" not in parse
+    counts = plan_text(topic.category_post_counts(spark, table_folder("sf0.001")))
+    assert "StructField(tag_list" not in counts and "StructField(description" in counts
