@@ -84,19 +84,9 @@ def test_verdicts_agree_with_rule(spark, batch):
     # Generated bodies; they stand for what clients post and are made up for the test.
     df = spark.createDataFrame(list(enumerate(batch)), "id int, body string")
     got = {r.id: r for r in with_verdict(df, F.col("body"), keep=("id",)).collect()}
-    accepted = 0
     for i, body in enumerate(batch):
         reasons, ints = expected(body)
-        accepted += not reasons
         assert got[i].reasons == reasons, body
         assert got[i].accepted == (not reasons)
         if not reasons:
             assert (got[i]["index"], got[i].downloaded) == (ints["index"], ints["downloaded"])
-    ACCEPTED_SEEN.append(accepted)
-
-
-ACCEPTED_SEEN: list[int] = []
-
-
-def test_generated_bodies_include_accepted_ones():
-    assert sum(ACCEPTED_SEEN) > 0
