@@ -502,6 +502,28 @@ def topic_hourly_volume(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def topic_partition_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition and UTC hour, the partition's share of the hour's messages.
+
+    ``even_share`` is one over the partitions active in that hour and
+    ``skew`` the share divided by it, so 1.0 means a balanced partition.
+    The per-hour totals are windows over the already aggregated
+    (partition, hour) rows.
+    """
+    volume = topic_hourly_volume(spark, folder)
+    per_hour = Window.partitionBy("hour")
+    share = F.col("messages") / F.sum("messages").over(per_hour)
+    even = F.lit(1.0) / F.count(F.lit(1)).over(per_hour)
+    return volume.select(
+        "partition",
+        "hour",
+        "messages",
+        share.alias("share"),
+        even.alias("even_share"),
+        (share / even).alias("skew"),
+    )
+
+
 def topic_offset_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per topic partition: offset range, distinct, missing and re-delivered offsets, time span.
 

@@ -322,6 +322,17 @@ SELECT d.day, d.category, d.messages, coalesce(p.messages, 0) AS previous_messag
 FROM daily d LEFT JOIN daily p
   ON d.category IS NOT DISTINCT FROM p.category AND p.day = d.day - INTERVAL 1 DAY"""
 
+TOPIC_PARTITION_SKEW = """WITH msgs AS (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM pin_topic),
+volume AS (
+  SELECT "partition", time_bucket(INTERVAL 1 HOUR, "timestamp") AS hour, count(*) AS messages
+  FROM msgs GROUP BY 1, 2
+)
+SELECT "partition", hour, messages,
+  messages / sum(messages) OVER (PARTITION BY hour) AS share,
+  1.0 / count(*) OVER (PARTITION BY hour) AS even_share,
+  (messages / sum(messages) OVER (PARTITION BY hour)) * count(*) OVER (PARTITION BY hour) AS skew
+FROM volume"""
+
 # Job name -> reference SQL, for the reports whose output is exact.
 TOPIC_REPORTS_SQL = {
     "decode_topic_posts": DECODE_TOPIC_POSTS,
@@ -354,4 +365,5 @@ TOPIC_REPORTS_SQL = {
     "closed_window_follower_stats": CLOSED_WINDOW_FOLLOWER_STATS,
     "category_top_posts": CATEGORY_TOP_POSTS,
     "category_daily_trend": CATEGORY_DAILY_TREND,
+    "topic_partition_skew": TOPIC_PARTITION_SKEW,
 }
