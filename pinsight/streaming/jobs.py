@@ -40,6 +40,7 @@ from pinsight.streaming.pipelines import (
     BatchWriter,
     archive_records,
     category_counts,
+    category_mean_followers,
     cleaned_stream,
     post_records,
     start_batches,
@@ -166,6 +167,18 @@ def stream_category_counts(
     return _counts_job(spark, folder, replace_snapshot, table, checkpoint)
 
 
+def stream_category_mean_followers(
+    spark: SparkSession, folder: str, table: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Streaming job: running mean follower count per category, replacing its table every trigger."""
+    run = run_folder(spark, "category_mean_followers")
+    table = table or f"{run}/category_mean_followers"
+    means = category_mean_followers(cleaned_stream(topic_table_stream(spark, folder)))
+    checkpoint = checkpoint or f"{run}/checkpoint"
+    _await(start_batches(means, replace_snapshot(table), checkpoint, output_mode="complete"))
+    return spark.read.parquet(table)
+
+
 def stream_category_counts_console(
     spark: SparkSession, folder: str, checkpoint: str | None = None
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pinsight.plans.ingest_sql import INGEST_VALIDATE_PUBLISH
 from pinsight.plans.topic_sql import (
+    CATEGORY_MEAN_FOLLOWERS,
     CATEGORY_POST_COUNTS,
     CLEAN_TOPIC_POSTS,
     CLOSED_WINDOW_FOLLOWER_STATS,
@@ -56,6 +57,7 @@ STREAMING_SQL = {
     "stream_category_counts": CATEGORY_POST_COUNTS,
     "stream_category_counts_console": CATEGORY_POST_COUNTS,
     "stream_counts_restart": CATEGORY_POST_COUNTS,
+    "stream_category_mean_followers": CATEGORY_MEAN_FOLLOWERS,
     "stream_window_followers": CLOSED_WINDOW_FOLLOWER_STATS,
     "legacy_mean_followers_table": LEGACY_MEAN_FOLLOWERS_TABLE,
     "stream_top_category_per_window": TOP_CATEGORY_PER_CLOSED_WINDOW,

@@ -59,6 +59,15 @@ def category_counts(cleaned: DataFrame) -> DataFrame:
     return cleaned.groupBy("category").agg(F.count(F.lit(1)).alias("count"))
 
 
+def category_mean_followers(cleaned: DataFrame) -> DataFrame:
+    """Running rounded mean follower count per category, with message counts; no cutoff."""
+    return cleaned.groupBy("category").agg(
+        rounded_mean("follower_count").alias("mean_follower_count"),
+        F.count(F.lit(1)).alias("posts"),
+        F.count("follower_count").alias("posts_with_followers"),
+    )
+
+
 def window_followers(cleaned: DataFrame, window: str = WINDOW, delay: str = WATERMARK) -> DataFrame:
     """Per category and tumbling window: rounded mean and largest follower count."""
     return (

@@ -24,6 +24,7 @@ ONE_PASS = [
     "stream_clean_posts",
     "stream_category_counts",
     "stream_category_counts_console",
+    "stream_category_mean_followers",
     "stream_window_followers",
     "legacy_mean_followers_table",
     "stream_top_category_per_window",
