@@ -468,6 +468,36 @@ def post_follower_growth(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def post_engagement_ranking(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per UTC day, the k posts whose follower count grew most between their first and last message.
+
+    Only posts with two or more cleaned messages carrying a follower count
+    that day are ranked; ties go to the lower index. Growth per (day, post)
+    is a map-side-combined aggregate, and the per-day top-k runs as a
+    partial limit before the shuffle.
+    """
+    posts = _clean_projection(spark, folder, "index", "follower_count", "timestamp").where(
+        F.col("index").isNotNull() & F.col("follower_count").isNotNull()
+    )
+    position = F.struct("timestamp", "partition", "offset")
+    growth = (
+        posts.groupBy(utc_day(F.col("timestamp")).alias("day"), "index")
+        .agg(
+            F.count(F.lit(1)).alias("messages"),
+            F.min_by("follower_count", position).alias("first_followers"),
+            F.max_by("follower_count", position).alias("last_followers"),
+        )
+        .where(F.col("messages") >= 2)
+        .withColumn("growth", F.col("last_followers") - F.col("first_followers"))
+    )
+    order = Window.partitionBy("day").orderBy(F.desc("growth"), F.asc("index"))
+    return (
+        growth.withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("day", "rank", "index", "messages", "first_followers", "last_followers", "growth")
+    )
+
+
 def most_sent_posts(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The k post indexes carried by the most messages, with their share of all messages."""
     raw = decode_messages(topic_envelopes(spark, folder), fields=("index",)).select(

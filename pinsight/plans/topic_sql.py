@@ -333,6 +333,19 @@ SELECT "partition", hour, messages,
   (messages / sum(messages) OVER (PARTITION BY hour)) * count(*) OVER (PARTITION BY hour) AS skew
 FROM volume"""
 
+POST_ENGAGEMENT_RANKING = f"""WITH {CLEANED_MESSAGES},
+growth AS (
+  SELECT CAST(timezone('UTC', "timestamp") AS DATE) AS day, "index", count(*) AS messages,
+    arg_min(follower_count, ("timestamp", "partition", "offset")) AS first_followers,
+    arg_max(follower_count, ("timestamp", "partition", "offset")) AS last_followers
+  FROM cleaned WHERE "index" IS NOT NULL AND follower_count IS NOT NULL
+  GROUP BY 1, 2 HAVING count(*) >= 2
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY last_followers - first_followers DESC,
+                                    "index") AS INTEGER) AS rank,
+  "index", messages, first_followers, last_followers, last_followers - first_followers AS growth
+FROM growth QUALIFY rank <= 10"""
+
 # Job name -> reference SQL, for the reports whose output is exact.
 TOPIC_REPORTS_SQL = {
     "decode_topic_posts": DECODE_TOPIC_POSTS,
@@ -366,4 +379,5 @@ TOPIC_REPORTS_SQL = {
     "category_top_posts": CATEGORY_TOP_POSTS,
     "category_daily_trend": CATEGORY_DAILY_TREND,
     "topic_partition_skew": TOPIC_PARTITION_SKEW,
+    "post_engagement_ranking": POST_ENGAGEMENT_RANKING,
 }
