@@ -17,3 +17,10 @@ def test_report_matches_sql(spark, name, folder):
     path = table_folder(folder)
     df = getattr(topic, name)(spark, path)
     assert_same_rows(df, TOPIC_REPORTS_SQL[name], path)
+
+
+@pytest.mark.parametrize("block", (1, 7, 100))
+def test_lateness_is_the_same_across_block_sizes(spark, block):
+    path = table_folder("odd")
+    df = topic.late_message_report(spark, path, block_offsets=block)
+    assert_same_rows(df, TOPIC_REPORTS_SQL["late_message_report"], path)
