@@ -108,6 +108,7 @@ def test_cleaning_filter_rules(spark):
     assert got[4].description == "No description available"
 
 
+# Made-up request bodies for the contract checks, with their expected reason codes.
 VALIDATION_CASES = [
     (
         '{"category": "a", "index": " 12 ", "unique_id": "u", "title": "t", "description": "d",'
