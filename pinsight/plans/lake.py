@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pinsight.config import run_folder
 from pinsight.functions.serialize import object_key, to_json_keep_nulls
-from pinsight.functions.stats import rounded_mean
+from pinsight.functions.stats import rounded_mean, utc_day
 from pinsight.operators.latest import latest_by_key
 from pinsight.operators.messages import (
     clean_posts,
@@ -139,6 +139,24 @@ def lake_upsert_from_topic(
     return result.drop("_content")
 
 
+def lake_compaction(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Rewrite the raw lake as Parquet: one current raw record per post index, by UTC day.
+
+    The current record per index (latest write, ties to the greater key) is
+    stored with its object key and write time under ``day=`` folders of the
+    write's UTC date, in ``target`` (by default a new folder under the work
+    root). Later jobs read typed columns and can skip days instead of
+    parsing every JSON object. Returns the stored table.
+    """
+    target = target or run_folder(spark, "lake_parquet")
+    current = current_lake_records(lake_objects(spark, folder))
+    compacted = current.select(
+        "object_key", *RAW_FIELDS, "last_modified", utc_day(F.col("last_modified")).alias("day")
+    )
+    compacted.write.mode("overwrite").partitionBy("day").parquet(target)
+    return spark.read.parquet(target).select("object_key", *RAW_FIELDS, "last_modified", "day")
+
+
 def lake_topic_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """Classify every post index by comparing the stored lake with the topic's newest message."""
     lake = current_lake_records(lake_objects(spark, folder)).select(

@@ -101,6 +101,10 @@ SELECT coalesce(l."index", t."index") AS "index",
   l.last_modified AS lake_modified, t."timestamp" AS topic_timestamp
 FROM lake_current l FULL OUTER JOIN topic_current t ON l."index" = t."index\""""
 
+LAKE_COMPACTION = f"""WITH {_OBJECTS}
+SELECT object_key, {POST_COLUMNS}, last_modified, CAST(timezone('UTC', last_modified) AS DATE) AS day
+FROM lake_current"""
+
 # Job name -> reference SQL.
 LAKE_SQL = {
     "batch_clean_lake": BATCH_CLEAN_LAKE,
@@ -109,4 +113,5 @@ LAKE_SQL = {
     "lake_integrity_check": LAKE_INTEGRITY_CHECK,
     "lake_upsert_from_topic": LAKE_UPSERT_FROM_TOPIC,
     "lake_topic_reconcile": LAKE_TOPIC_RECONCILE,
+    "lake_compaction": LAKE_COMPACTION,
 }
