@@ -34,18 +34,18 @@ from pinsight.sources.lake import read_json_lake
 from pinsight.sources.tables import topic_envelopes
 from pinsight.sources.topic import envelope_file_stream, topic_table_stream
 from pinsight.streaming.pipelines import (
-    ARCHIVE_PARTITION,
     CLEAN_COLUMNS,
     JSON_TIMESTAMP,
     BatchWriter,
-    archive_records,
+    archive_query,
     category_counts,
+    category_counts_query,
     category_mean_followers,
     cleaned_stream,
-    post_records,
+    posts_query,
     start_batches,
-    start_json_sink,
     window_followers,
+    window_followers_query,
 )
 from pinsight.streaming.replay import land_for_replay, replay_stream
 
@@ -117,8 +117,8 @@ def stream_clean_posts(
     """Streaming job: decode, clean and append each micro-batch of posts to the posts table."""
     run = run_folder(spark, "posts_stream")
     table = table or f"{run}/posts"
-    posts = cleaned_stream(topic_table_stream(spark, folder)).select(*CLEAN_COLUMNS)
-    _await(start_batches(posts, append_batches(table), checkpoint or f"{run}/checkpoint"))
+    envelopes = topic_table_stream(spark, folder)
+    _await(posts_query(envelopes, append_batches(table), checkpoint or f"{run}/checkpoint"))
     return _read_batches(spark, table, CLEAN_COLUMNS)
 
 
@@ -154,9 +154,8 @@ def _counts_job(
 ) -> DataFrame:
     run = run_folder(spark, "category_counts")
     table = table or f"{run}/category_popularity"
-    counts = category_counts(cleaned_stream(topic_table_stream(spark, folder)))
-    writer = writer_for(table)
-    _await(start_batches(counts, writer, checkpoint or f"{run}/checkpoint", output_mode="complete"))
+    envelopes = topic_table_stream(spark, folder)
+    _await(category_counts_query(envelopes, writer_for(table), checkpoint or f"{run}/checkpoint"))
     return spark.read.parquet(table)
 
 
@@ -228,8 +227,8 @@ def stream_window_followers(
     """Streaming job: per category and closed 30-minute window, append mean and largest followers."""
     run = run_folder(spark, "window_followers")
     table = table or f"{run}/window_stats"
-    stats = window_followers(cleaned_stream(topic_table_stream(spark, folder)))
-    _await(start_batches(stats, append_batches(table), checkpoint or f"{run}/checkpoint"))
+    envelopes = topic_table_stream(spark, folder)
+    _await(window_followers_query(envelopes, append_batches(table), checkpoint or f"{run}/checkpoint"))
     return _read_batches(spark, table, WINDOW_COLUMNS)
 
 
@@ -360,9 +359,8 @@ def stream_archive_raw_messages(
     """Streaming archiver: every message, uncleaned, landed as a JSON record with its key."""
     run = run_folder(spark, "archive_raw")
     lake = lake or f"{run}/lake"
-    records = archive_records(topic_table_stream(spark, folder))
-    checkpoint = checkpoint or f"{run}/checkpoint"
-    _await(start_json_sink(records, lake, checkpoint, partition_by=(ARCHIVE_PARTITION,)))
+    envelopes = topic_table_stream(spark, folder)
+    _await(archive_query(envelopes, lake, checkpoint or f"{run}/checkpoint", raw=True))
     stored = spark.read.schema(RAW_MESSAGE_RECORD).option("timestampFormat", JSON_TIMESTAMP).json(lake)
     return stored.select("object_key", "value", *POSITION_FIELDS)
 
@@ -378,9 +376,8 @@ def archive_topic_to_lake(
     """Archive job: stream posts into the lake, then resolve the current object per index."""
     run = run_folder(spark, "archive")
     lake = lake or f"{run}/lake"
-    records = post_records(topic_table_stream(spark, folder))
-    checkpoint = checkpoint or f"{run}/checkpoint"
-    _await(start_json_sink(records, lake, checkpoint, partition_by=(ARCHIVE_PARTITION,)))
+    envelopes = topic_table_stream(spark, folder)
+    _await(archive_query(envelopes, lake, checkpoint or f"{run}/checkpoint"))
     stored = read_json_lake(spark, lake, LAKE_RECORD)
     current = _current_lake_posts(stored.where(F.col("index").isNotNull()))
     return current.select("object_key", *POST_FIELDS, *POSITION_FIELDS)
@@ -398,8 +395,8 @@ def ingest_archive_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     topic = FileTopic(f"{run}/topic")
     run_ingest(spark, folder, topic=topic, quarantine=f"{run}/quarantine")
     lake = f"{run}/lake"
-    records = post_records(envelope_file_stream(spark, topic.messages, "*.parquet"))
-    _await(start_json_sink(records, lake, f"{run}/checkpoint", partition_by=(ARCHIVE_PARTITION,)))
+    envelopes = envelope_file_stream(spark, topic.messages, "*.parquet")
+    _await(archive_query(envelopes, lake, f"{run}/checkpoint"))
     stored = read_json_lake(spark, lake, LAKE_RECORD).where(F.col("index").isNotNull())
     receipts = spark.read.parquet(topic.receipts).select("topic", "partition", "offset", "request_id")
     joined = stored.join(receipts, on=["topic", "partition", "offset"])

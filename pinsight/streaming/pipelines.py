@@ -188,3 +188,43 @@ def start_json_sink(
         .trigger(**(trigger or {"availableNow": True}))
     )
     return _start(stream, frame.sparkSession)
+
+
+def posts_query(
+    envelopes: DataFrame, writer: BatchWriter, checkpoint: str, deduplicate: bool = True, **options
+) -> StreamingQuery:
+    """Start the posts pipeline: cleaned, timestamped posts appended through ``writer``.
+
+    ``envelopes`` is any topic stream (Kafka in production, where
+    ``deduplicate=False`` suits); ``options`` go to :func:`start_batches`.
+    """
+    posts = cleaned_stream(envelopes, deduplicate).select(*CLEAN_COLUMNS)
+    return start_batches(posts, writer, checkpoint, **options)
+
+
+def category_counts_query(
+    envelopes: DataFrame, writer: BatchWriter, checkpoint: str, deduplicate: bool = True, **options
+) -> StreamingQuery:
+    """Start the running count per category; ``writer`` receives the complete table each trigger."""
+    counts = category_counts(cleaned_stream(envelopes, deduplicate))
+    return start_batches(counts, writer, checkpoint, output_mode="complete", **options)
+
+
+def window_followers_query(
+    envelopes: DataFrame, writer: BatchWriter, checkpoint: str, deduplicate: bool = True, **options
+) -> StreamingQuery:
+    """Start the window statistics pipeline; ``writer`` receives each closed window once."""
+    stats = window_followers(cleaned_stream(envelopes, deduplicate))
+    return start_batches(stats, writer, checkpoint, **options)
+
+
+def archive_query(
+    envelopes: DataFrame, lake: str, checkpoint: str, deduplicate: bool = True, raw: bool = False
+) -> StreamingQuery:
+    """Start the archiver: messages landed as JSON records under day folders of ``lake``.
+
+    With ``raw`` each record holds the payload text; otherwise the decoded,
+    uncleaned post fields of messages that carry an index.
+    """
+    records = archive_records(envelopes, deduplicate) if raw else post_records(envelopes, deduplicate)
+    return start_json_sink(records, lake, checkpoint, partition_by=(ARCHIVE_PARTITION,))
