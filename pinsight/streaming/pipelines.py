@@ -14,6 +14,10 @@ Each pipeline is the batch cleaning applied to a stream, plus one sink:
 De-duplication of re-delivered messages keys on (topic, partition, offset).
 Kafka never re-delivers an offset into a query, so for a Kafka source it can
 be turned off; for replays of landed copies it keeps state per message id.
+
+The ``*_query`` functions start a pipeline on any envelope stream with a
+checkpoint and a writer, so the same code serves Kafka in production and
+file-backed topics in tests.
 """
 
 from __future__ import annotations
