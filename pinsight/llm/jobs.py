@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinsight.llm import fingerprints, language_id, license_scan, mixing, packing, quality_rules, url_filter, warc
+from pinsight.llm import fingerprints, jaccard_join, language_id, license_scan, mixing, packing, quality_rules, substring_dedup, url_filter, warc
+from pinsight.llm.words import word_count
 
 
 def stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -55,6 +56,23 @@ def scan_document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return found.drop("text")
 
 
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose five-word shingles are similar by 0.8 or more."""
+    return jaccard_join.near_duplicates(stored(spark, folder, "documents"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Cut 13-word passages that a document with a smaller id has, from every document."""
+    kept = substring_dedup.remove_repeats(stored(spark, folder, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select(
+        "doc_id",
+        (word_count(F.col("text")) + F.col("n_removed")).alias("n_words"),
+        "n_removed",
+        F.sha2(words, 256).alias("kept_sha256"),
+    )
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to compressed archives and return what they hold."""
     return warc.archive_pages(stored(spark, folder, "pages"))
