@@ -93,13 +93,15 @@ def candidate_sets(rows: DataFrame, percent: int) -> DataFrame:
     once = rows.repartition("shingle").distinct()
     sets = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
     shared = once.withColumn("sets", sets).where("sets > 1")
-    by_set = shared.groupBy("set_id", "size").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("found"))
+    # How many sets have it, then the hash: sorts from rare to frequent and still tells shingles apart.
+    code = F.shiftleft(F.least("sets", F.lit((1 << (63 - KEY_BITS)) - 1)), KEY_BITS) + F.col("shingle")
+    by_set = shared.groupBy("set_id", "size").agg(F.sort_array(F.collect_list(code)).alias("shared"))
     needed = F.floor((F.col("size") * percent + 99) / 100)
-    places = (F.size("found") - needed + 1).cast("int")  # less those that only this set has
+    places = (F.size("shared") - needed + 1).cast("int")  # less those that only this set has
     return (
         by_set.withColumn("places", places)
         .where("places > 0")
-        .select("set_id", "size", F.col("found.shingle").alias("shared"), F.slice("found.shingle", F.lit(1), F.col("places")).alias("rare"))
+        .select("set_id", "size", "shared", F.slice("shared", F.lit(1), F.col("places")).alias("rare"))
     )
 
 
