@@ -20,35 +20,41 @@ class WaveletMatrix:
             before = np.concatenate([[0], np.cumsum(np.bitwise_count(packed), dtype="i8")])
             self.levels.append((bit, packed, before, len(ones) - int(ones.sum())))
             symbols = np.concatenate([symbols[~ones], symbols[ones]])
+        every = np.arange(1 << bits)
+        self.first = self._descend(every, np.zeros_like(every))
+
+    def _descend(self, symbols: np.ndarray, at: np.ndarray) -> np.ndarray:
+        for bit, packed, before, zeros in self.levels:
+            word = at >> 6
+            low = packed[word] & ((np.uint64(1) << (at & 63).astype("u8")) - np.uint64(1))
+            ones = before[word] + np.bitwise_count(low)
+            at = np.where(symbols >> bit & 1, zeros + ones, at - ones)
+        return at
 
     def rank(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """How often each symbol stands before its end."""
-        starts, ends = np.zeros_like(ends), ends.copy()
-        for bit, packed, before, zeros in self.levels:
-            one = (symbols >> bit & 1).astype(bool)
-            for at in (starts, ends):
-                word = at >> 6
-                low = packed[word] & ((np.uint64(1) << (at & 63).astype("u8")) - np.uint64(1))
-                ones = before[word] + np.bitwise_count(low)
-                at[:] = np.where(one, zeros + ones, at - ones)
-        return ends - starts
+        return self._descend(symbols, ends) - self.first[symbols]
 
 
 def suffix_array(symbols: np.ndarray) -> np.ndarray:
     """Suffix array by prefix doubling; quick if no long part of the sequence repeats."""
-    rank = np.unique(symbols, return_inverse=True)[1]
-    step = 1
+    width = int(symbols.max() + 1).bit_length()
+    step = max(1, 63 // width)  # so many symbols fit one number to begin with
+    keys = np.zeros(len(symbols), "i8")
+    for i in range(step):
+        keys = keys << width
+        keys[: max(0, len(symbols) - i)] += symbols[i:] + 1
     while True:
-        after = np.zeros(len(rank), "i8")
-        after[: len(rank) - step] = rank[step:] + 1
-        pairs = rank * (len(rank) + 1) + after
-        order = np.argsort(pairs, kind="stable")
-        ranked = pairs[order]
+        order = np.argsort(keys)
+        ranked = keys[order]
         new = np.concatenate([[0], np.cumsum(ranked[1:] != ranked[:-1])])
-        rank = np.empty(len(order), "i8")
-        rank[order] = new
         if new[-1] == len(order) - 1:
             return order
+        rank = np.empty(len(order), "i8")
+        rank[order] = new
+        after = np.zeros(len(rank), "i8")
+        after[: max(0, len(rank) - step)] = rank[step:] + 1
+        keys = rank * (len(rank) + 1) + after
         step *= 2
 
 
@@ -81,8 +87,7 @@ class FMIndex:
         for back in range(1, most + 1):
             symbol = self.text[ends[going] - back]
             start = self.before[symbol]
-            lower = start + self.tree.rank(symbol, low[going])
-            upper = start + self.tree.rank(symbol, high[going])
+            lower, upper = start + self.tree.rank(np.tile(symbol, 2), np.concatenate([low[going], high[going]])).reshape(2, -1)
             found = (upper > lower) & (symbol > 0)
             going = going[found]
             low[going], high[going], length[going] = lower[found], upper[found], back

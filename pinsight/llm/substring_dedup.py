@@ -12,7 +12,8 @@ document with a smaller id. All windows are compared, on these lines:
    earliest document that has it.
 3. Each document cuts out the windows for which that is another one.
 
-An anchor that very many documents share, such as a common line, would fill a
+A document whose whole text an earlier one has is cut without a search. An
+anchor that very many documents share, such as a common line, would fill a
 shard. Its runs are dealt window by window instead.
 """
 
@@ -29,6 +30,7 @@ from pyspark.sql.functions import arrow_udf
 
 from pinsight.llm.fm_index import FMIndex
 from pinsight.llm.shingles import run_hashes, word_hashes
+from pinsight.llm.words import words_of
 
 ANCHOR_WORDS = 5
 KEY_BITS = 48
@@ -44,7 +46,11 @@ def window_anchors(words: list[bytes], window: int) -> np.ndarray:
     if len(words) < window:
         return np.empty(0, "i8")
     parts = run_hashes(word_hashes(words), ANCHOR_WORDS) >> np.uint64(64 - KEY_BITS)
-    return np.lib.stride_tricks.sliding_window_view(parts.view("i8"), window - ANCHOR_WORDS + 1).min(axis=1)
+    count = len(words) - window + 1
+    anchors = parts[:count]
+    for i in range(1, window - ANCHOR_WORDS + 1):
+        anchors = np.minimum(anchors, parts[i : i + count])
+    return anchors.view("i8")
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int) -> Iterator[pa.RecordBatch]:
@@ -59,13 +65,13 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int) -> Iterator[pa
 
 
 def shared_anchors(texts: DataFrame, window: int) -> DataFrame:
-    """``doc_id``, ``text_id`` and ``anchors`` (with ``common``) that another document has too."""
+    """``doc_id``, ``text_id`` and the ``anchors`` (with ``common``) that a different text has too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, held = [], 0
             for i, text in enumerate(batch.column(2)):
-                anchors = np.unique(window_anchors(text.as_py().split(), window))
+                anchors = np.unique(window_anchors(words_of(text.as_py()), window))
                 found.append(anchors)
                 held += len(anchors)
                 if held > _ROWS or i == batch.num_rows - 1:
@@ -79,7 +85,7 @@ def shared_anchors(texts: DataFrame, window: int) -> DataFrame:
     rows = texts.select("doc_id", "text_id", F.col("text").cast("binary")).mapInArrow(run, "doc_id bigint, text_id bigint, anchor bigint")
     same = Window.partitionBy("anchor")
     counted = rows.repartition("anchor").withColumns(
-        {"first": F.min("doc_id").over(same), "last": F.max("doc_id").over(same), "rows": F.count(F.lit(1)).over(same)}
+        {"first": F.min("text_id").over(same), "last": F.max("text_id").over(same), "rows": F.count(F.lit(1)).over(same)}
     )
     anchor = F.struct("anchor", (F.col("rows") > COMMON).alias("common"))
     return counted.where("first < last").groupBy("doc_id", "text_id").agg(F.collect_list(anchor).alias("anchors"))
@@ -92,7 +98,7 @@ def window_runs(texts: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in batches:
             for doc_id, text_id, text, shared in zip(*batch.columns):
-                words = text.as_py().split()
+                words = words_of(text.as_py())
                 of_window = window_anchors(words, window)
                 found = shared.values
                 keys, common = found.field("anchor").to_numpy(), found.field("common").to_numpy(zero_copy_only=False)
@@ -130,23 +136,38 @@ def earliest_documents(runs: DataFrame, window: int) -> DataFrame:
         return pa.table({"run_id": table["run_id"], "earliest": pa.ListArray.from_arrays(offsets, pa.array(owner))})
 
     shards = SHARDS_PER_PARTITION * int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    once = runs.groupBy("key", "words").agg(F.min("doc_id").alias("doc_id"))
-    dealt = once.select(F.pmod("key", F.lit(shards)).alias("shard"), F.xxhash64("key", "words").alias("run_id"), "words", "doc_id")
-    return dealt.groupBy("shard").applyInArrow(search, "run_id bigint, earliest array<bigint>")
+    dealt = runs.select(F.pmod("key", F.lit(shards)).alias("shard"), "key", "words", "doc_id").repartition("shard")
+    once = dealt.groupBy("shard", "key", "words").agg(F.min("doc_id").alias("doc_id"))
+    searched = once.select("shard", F.xxhash64("key", "words").alias("run_id"), "words", "doc_id")
+    return searched.groupBy("shard").applyInArrow(search, "run_id bigint, earliest array<bigint>")
+
+
+def later_copies(texts: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text_id`` of documents whose whole text a smaller document has."""
+    known = texts.select("doc_id", "text_id")
+    first = known.groupBy("text_id").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return known.join(first, "text_id").where("doc_id > first").select("doc_id", "text_id").distinct()
 
 
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """``doc_id``, ``text_id`` and ``windows``: the starts of all windows that a smaller document has."""
-    runs = window_runs(texts, shared_anchors(texts, window), window)
+    """``doc_id``, ``text_id`` and ``windows``: the starts of all windows that a smaller document has.
+
+    For a copy of a whole text, ``windows`` is NULL and ``copied`` true.
+    """
+    copies = later_copies(texts)
+    anchors = shared_anchors(texts, window).join(copies, ["doc_id", "text_id"], "left_anti")
+    runs = window_runs(texts, anchors, window)
     uses = runs.select("doc_id", "text_id", "start", F.xxhash64("key", "words").alias("run_id"))
     earlier = F.transform("earliest", lambda doc, i: F.when(doc < F.col("doc_id"), F.col("start") + i))
-    return (
+    found = (
         uses.join(earliest_documents(runs, window), "run_id")
         .withColumn("windows", F.array_compact(earlier))
         .where(F.size("windows") > 0)
         .groupBy("doc_id", "text_id")
         .agg(F.flatten(F.collect_list("windows")).alias("windows"))
+        .withColumn("copied", F.lit(False))
     )
+    return found.unionByName(copies.withColumns({"windows": F.lit(None).cast("array<int>"), "copied": F.lit(True)}))
 
 
 def without_windows(text: str, starts: np.ndarray, window: int) -> tuple[str, int]:
@@ -171,20 +192,24 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     given. NULL texts stay NULL. Rows with a NULL ``doc_id`` stay as they are
     and are no source for others; neither are rows of the same id.
     """
-    marked = docs.drop("n_removed").withColumn("text_id", F.xxhash64("text"))
-    texts = marked.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select("doc_id", "text_id", "text")
-    found = repeated_windows(texts, window)
-
-    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for texts, windows in batches:
-            rows = [
-                without_windows(text.as_py(), starts.values.to_numpy(), window) if starts.is_valid else (text.as_py(), 0)
-                for text, starts in zip(texts, windows)
-            ]
+    marked = docs.drop("n_removed").withColumn("text_id", F.xxhash64("text", F.length("text")))
+    texts = marked.where(F.col("doc_id").isNotNull())
+    found = repeated_windows(texts.select("doc_id", "text", "text_id"), window)
+
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, windows, copied in batches:
+            rows = []
+            for text, starts, copy in zip(texts.to_pylist(), windows, copied.to_pylist()):
+                if text is not None and copy:
+                    starts = np.arange(len(words_of(text.encode())) - window + 1)
+                else:
+                    starts = starts.values.to_numpy() if starts.is_valid else ()
+                rows.append(without_windows(text, starts, window) if len(starts) else (text, 0))
             columns = list(zip(*rows)) or [(), ()]
             yield pa.StructArray.from_arrays([pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64())], names=["text", "n_removed"])
 
     shorten = arrow_udf(cut, "text string, n_removed bigint").asNondeterministic()
-    joined = marked.join(found, ["doc_id", "text_id"], "left").withColumn("_cut", shorten("text", "windows"))
+    joined = texts.join(found, ["doc_id", "text_id"], "left").withColumn("_cut", shorten("text", "windows", "copied"))
     kept = [F.col("_cut.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_removed"]
-    return joined.select(*kept, F.col("_cut.n_removed").alias("n_removed"))
+    others = marked.where(F.col("doc_id").isNull()).drop("text_id").withColumn("n_removed", F.lit(0).cast("bigint"))
+    return joined.select(*kept, F.col("_cut.n_removed").alias("n_removed")).union(others)
