@@ -7,7 +7,7 @@ from functools import cache
 import numpy as np
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-_MIX = ((31, 0xBF58476D1CE4E5B9), (29, 0x94D049BB133111EB))
+_MIX = np.uint64(0xBF58476D1CE4E5B9)
 
 
 @cache
@@ -24,12 +24,12 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
     """A 64-bit hash for every run of ``length`` consecutive words."""
     out = np.full(max(0, len(hashes) - length + 1), length, "u8")
-    for i in range(length):
-        out = out * _STEP + hashes[i : i + len(out)]
-        for shift, factor in _MIX:
-            out ^= out >> np.uint64(shift)
-            out *= np.uint64(factor)
-        out ^= out >> np.uint64(32)
+    for i in range(length):  # the words' hashes are mixed already
+        out *= _STEP
+        out += hashes[i : i + len(out)]
+    out ^= out >> np.uint64(31)
+    out *= _MIX
+    out ^= out >> np.uint64(32)
     return out
 
 

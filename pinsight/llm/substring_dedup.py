@@ -41,16 +41,17 @@ _ROWS = 200_000
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
-def window_anchors(words: list[bytes], window: int) -> np.ndarray:
-    """Anchor of each window of a text."""
-    if len(words) < window:
-        return np.empty(0, "i8")
-    parts = run_hashes(word_hashes(words), ANCHOR_WORDS) >> np.uint64(64 - KEY_BITS)
+def anchored_runs(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with one anchor: the anchor, the first window and the one after the last."""
     count = len(words) - window + 1
+    if count < 1:
+        return np.empty(0, "i8"), np.empty(0, "i4"), np.empty(0, "i4")
+    parts = run_hashes(word_hashes(words), ANCHOR_WORDS) >> np.uint64(64 - KEY_BITS)
     anchors = parts[:count]
     for i in range(1, window - ANCHOR_WORDS + 1):
         anchors = np.minimum(anchors, parts[i : i + count])
-    return anchors.view("i8")
+    bounds = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, [count]]).astype("i4")
+    return anchors[bounds[:-1]].view("i8"), bounds[:-1], bounds[1:]
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int) -> Iterator[pa.RecordBatch]:
@@ -64,58 +65,51 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
 
 
-def shared_anchors(texts: DataFrame, window: int) -> DataFrame:
-    """``doc_id``, ``text_id`` and the ``anchors`` (with ``common``) that a different text has too."""
+def shared_runs(texts: DataFrame, window: int) -> DataFrame:
+    """``doc_id``, ``text_id`` and ``runs``: those whose anchor a different text has too."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, held = [], 0
             for i, text in enumerate(batch.column(2)):
-                anchors = np.unique(window_anchors(words_of(text.as_py()), window))
-                found.append(anchors)
-                held += len(anchors)
+                found.append(anchored_runs(words_of(text.as_py()), window))
+                held += len(found[-1][0])
                 if held > _ROWS or i == batch.num_rows - 1:
-                    first = i + 1 - len(found)
-                    at = pa.array(np.repeat(np.arange(first, i + 1), [len(a) for a in found]))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(at), batch.column(1).take(at), pa.array(np.concatenate(found))], names=["doc_id", "text_id", "anchor"]
-                    )
+                    at = pa.array(np.repeat(np.arange(i + 1 - len(found), i + 1), [len(f[0]) for f in found]))
+                    columns = [batch.column(0).take(at), batch.column(1).take(at), *[pa.array(np.concatenate(c)) for c in zip(*found)]]
+                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_id", "anchor", "start", "stop"])
                     found, held = [], 0
 
-    rows = texts.select("doc_id", "text_id", F.col("text").cast("binary")).mapInArrow(run, "doc_id bigint, text_id bigint, anchor bigint")
+    rows = texts.select("doc_id", "text_id", F.col("text").cast("binary")).mapInArrow(
+        run, "doc_id bigint, text_id bigint, anchor bigint, start int, stop int"
+    )
     same = Window.partitionBy("anchor")
     counted = rows.repartition("anchor").withColumns(
         {"first": F.min("text_id").over(same), "last": F.max("text_id").over(same), "rows": F.count(F.lit(1)).over(same)}
     )
-    anchor = F.struct("anchor", (F.col("rows") > COMMON).alias("common"))
-    return counted.where("first < last").groupBy("doc_id", "text_id").agg(F.collect_list(anchor).alias("anchors"))
+    shared = F.struct("anchor", "start", "stop", (F.col("rows") > COMMON).alias("common"))
+    return counted.where("first < last").groupBy("doc_id", "text_id").agg(F.collect_list(shared).alias("runs"))
 
 
-def window_runs(texts: DataFrame, anchors: DataFrame, window: int) -> DataFrame:
-    """``doc_id``, ``text_id``, ``start``, ``key`` and ``words`` of each run of windows whose anchor is shared."""
+def run_words(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
+    """``doc_id``, ``text_id``, ``start``, ``key`` and ``words`` of each shared run."""
     schema = pa.schema([("doc_id", pa.int64()), ("text_id", pa.int64()), ("start", pa.int32()), ("key", pa.int64()), ("words", pa.binary())])
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        from xxhash import xxh3_64_intdigest
+
         for batch in batches:
-            for doc_id, text_id, text, shared in zip(*batch.columns):
-                words = words_of(text.as_py())
-                of_window = window_anchors(words, window)
-                found = shared.values
-                keys, common = found.field("anchor").to_numpy(), found.field("common").to_numpy(zero_copy_only=False)
-                order = np.argsort(keys)
-                at = np.minimum(np.searchsorted(keys, of_window, sorter=order), len(keys) - 1)
-                here, alone = keys[order][at] == of_window, common[order][at]
-                # A run ends where the anchor changes; windows of a common anchor stand alone.
-                starts = np.flatnonzero(np.concatenate([[True], (of_window[1:] != of_window[:-1]) | alone[1:]]))
-                stops = np.append(starts[1:], len(of_window))
-                for start, stop in zip(starts.tolist(), stops.tolist()):
-                    if here[start]:
-                        key = int(of_window[start])
-                        if alone[start]:
-                            key = int(run_hashes(word_hashes(words[start : start + window]), window)[0] >> np.uint64(64 - KEY_BITS))
-                        yield doc_id.as_py(), text_id.as_py(), start, key, b" ".join(words[start : stop + window - 1])
-
-    joined = texts.join(anchors, ["doc_id", "text_id"]).select("doc_id", "text_id", F.col("text").cast("binary"), "anchors")
+            for doc_id, text_id, text, runs in zip(*batch.columns):
+                doc_id, text_id, words = doc_id.as_py(), text_id.as_py(), text.as_py().split()
+                for key, start, stop, common in zip(*[column.to_pylist() for column in runs.values.flatten()]):
+                    if common:
+                        for at in range(start, stop):
+                            alone = b" ".join(words[at : at + window])
+                            yield doc_id, text_id, at, xxh3_64_intdigest(alone) >> (64 - KEY_BITS), alone
+                    else:
+                        yield doc_id, text_id, start, key, b" ".join(words[start : stop + window - 1])
+
+    joined = texts.join(runs, ["doc_id", "text_id"]).select("doc_id", "text_id", F.col("text").cast("binary"), "runs")
     ddl = "doc_id bigint, text_id bigint, start int, key bigint, words binary"
     return joined.mapInArrow(lambda batches: _batches(rows(batches), schema, 20_000), ddl)
 
@@ -155,8 +149,8 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     For a copy of a whole text, ``windows`` is NULL and ``copied`` true.
     """
     copies = later_copies(texts)
-    anchors = shared_anchors(texts, window).join(copies, ["doc_id", "text_id"], "left_anti")
-    runs = window_runs(texts, anchors, window)
+    shared = shared_runs(texts, window).join(copies, ["doc_id", "text_id"], "left_anti")
+    runs = run_words(texts, shared, window)
     uses = runs.select("doc_id", "text_id", "start", F.xxhash64("key", "words").alias("run_id"))
     earlier = F.transform("earliest", lambda doc, i: F.when(doc < F.col("doc_id"), F.col("start") + i))
     found = (
