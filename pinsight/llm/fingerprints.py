@@ -103,10 +103,10 @@ def _range_of(key: Column, starts: list[int]) -> Column:
     return F.aggregate(steps, F.lit(0), step)
 
 
-def with_next_text(docs: DataFrame) -> DataFrame:
-    """Add ``next_text``: the text of the following document by ascending ``doc_id``, after the last that of the first.
+def with_next(docs: DataFrame) -> DataFrame:
+    """Add ``next_text`` and ``next_fingerprint`` of the following document by ascending ``doc_id``, after the last those of the first.
 
-    ``docs`` has ``doc_id`` (a bigint; NULL comes first) and ``text``. Rows of
+    ``docs`` has ``doc_id`` (a bigint; NULL comes first), ``text`` and ``fingerprint``. Rows of
     one id follow each other by text. Documents are dealt into ranges of ids,
     a few for each shuffle partition, and the first document of each range
     also goes, as a guest, to the range before it.
@@ -127,7 +127,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     )
     order = Window.partitionBy("_range").orderBy("_guest", "_key", "text")
     return (
-        dealt.withColumn("next_text", F.lead("text").over(order))
+        dealt.withColumns({f"next_{c}": F.lead(c).over(order) for c in ("text", "fingerprint")})
         .where(F.col("_guest") == 0)
         .drop("_key", "_own", "_guest", "_range")
     )
@@ -144,15 +144,13 @@ def compare_with_edited(docs: DataFrame) -> DataFrame:
     the next document. Repeated rows follow each other; a single document
     follows itself.
     """
-    texts = with_next_text(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    texts = with_next(fingerprint_documents(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))))
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), n - quarter), F.substring("next_text", F.lit(1), quarter))
-    prints = texts.select("doc_id", n.cast("bigint").alias("n_chars"), edited.alias("_edited"), "text", "next_text").select(
-        "doc_id",
-        "n_chars",
-        F.sha2("_edited", 256).alias("edited_sha256"),
-        *[fingerprint(F.col(c)).alias(name) for c, name in (("text", "_own"), ("_edited", "_changed"), ("next_text", "_next"))],
+    known = F.col("fingerprint").alias("_own"), F.col("next_fingerprint").alias("_next")
+    prints = texts.select("doc_id", n.cast("bigint").alias("n_chars"), edited.alias("_edited"), *known).select(
+        "doc_id", "n_chars", F.sha2("_edited", 256).alias("edited_sha256"), "_own", "_next", fingerprint(F.col("_edited")).alias("_changed")
     )
     wide = prints.select("*", *[lanes(F.col(c)).alias(f"{c}_lanes") for c in ("_own", "_changed", "_next")])
     return wide.select(
