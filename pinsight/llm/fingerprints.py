@@ -21,8 +21,8 @@ PIECE_WORDS = 4
 LANE_BITS = 15
 LANES = 4
 HASHES = 2
-#: Up to this many words of one paragraph.
-PIECE = r"[^\x20\x09-\x0D]+(?:[\x20\x09]+[^\x20\x09-\x0D]+){0,%d}" % (PIECE_WORDS - 1)
+#: Up to PIECE_WORDS words of one line.
+PIECE = r"[^\x20\x09-\x0D]+(?:[\x20\x09\x0B-\x0D]+[^\x20\x09-\x0D]+){0,%d}" % (PIECE_WORDS - 1)
 
 _LOW_BITS = sum(1 << (LANE_BITS * lane) for lane in range(LANES))
 _MODULUS_MASK = (1 << (LANE_BITS * LANES)) - 1
@@ -48,7 +48,8 @@ def fingerprint(text: Column) -> Column:
     NULL, empty and white texts have the sum of nothing, all zeros.
     """
     parts = pieces(text)
-    sums = [vector_sum(F.transform(parts, lambda p, seed=seed: F.xxhash64(F.lit(seed), p))) for seed in range(HASHES)]
+    hashed = lambda seed: F.transform(parts, lambda piece: F.xxhash64(F.lit(seed), piece))
+    sums = [vector_sum(hashed(seed)) for seed in range(HASHES)]
     return F.concat(F.array(F.size(parts).cast("bigint")), *sums)
 
 
