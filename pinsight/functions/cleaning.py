@@ -15,7 +15,7 @@ from pinsight.schema import PLACEHOLDERS, SAVE_PREAMBLE
 
 # Follower count number after trimming spaces and removing a case-sensitive
 # thousand (k) or million (M) suffix: sign, whole digits, optional fraction.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Decimal digits contributed by each suffix.
 SUFFIX_DIGITS = {"": 0, "k": 3, "M": 6}

@@ -17,7 +17,10 @@ from pyspark.sql.types import StructType
 from pinsight.schema import PAYLOAD_SCHEMA, POST_FIELDS
 
 # An integer written as text: optional sign, ASCII digits, nothing else.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+
+# Quotes and numbers as the JSON standard has them.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def utf8_text(payload: Column) -> Column:
@@ -45,7 +48,7 @@ def parse_payload(text: Column, fields: Sequence[str] = POST_FIELDS) -> Column:
     changes no value and skips building the others (long descriptions
     included).
     """
-    return F.from_json(text, payload_schema(fields))
+    return F.from_json(text, payload_schema(fields), STRICT_JSON)
 
 
 def post_columns(prefix: str = "", fields: Sequence[str] = POST_FIELDS) -> list[Column]:
