@@ -42,7 +42,7 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
 def anchored_runs(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: the anchor, the first window and the one after the last."""
+    """Runs of windows with one anchor: the anchor, the first window and how many there are."""
     count = len(words) - window + 1
     if count < 1:
         return np.empty(0, "i8"), np.empty(0, "i4"), np.empty(0, "i4")
@@ -51,7 +51,7 @@ def anchored_runs(words: list[bytes], window: int) -> tuple[np.ndarray, np.ndarr
     for i in range(1, window - ANCHOR_WORDS + 1):
         anchors = np.minimum(anchors, parts[i : i + count])
     bounds = np.concatenate([[0], np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, [count]]).astype("i4")
-    return anchors[bounds[:-1]].view("i8"), bounds[:-1], bounds[1:]
+    return anchors[bounds[:-1]].view("i8"), bounds[:-1], np.diff(bounds)
 
 
 def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int) -> Iterator[pa.RecordBatch]:
@@ -77,17 +77,17 @@ def shared_runs(texts: DataFrame, window: int) -> DataFrame:
                 if held > _ROWS or i == batch.num_rows - 1:
                     at = pa.array(np.repeat(np.arange(i + 1 - len(found), i + 1), [len(f[0]) for f in found]))
                     columns = [batch.column(0).take(at), batch.column(1).take(at), *[pa.array(np.concatenate(c)) for c in zip(*found)]]
-                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_id", "anchor", "start", "stop"])
+                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_id", "anchor", "start", "count"])
                     found, held = [], 0
 
     rows = texts.select("doc_id", "text_id", F.col("text").cast("binary")).mapInArrow(
-        run, "doc_id bigint, text_id bigint, anchor bigint, start int, stop int"
+        run, "doc_id bigint, text_id bigint, anchor bigint, start int, count int"
     )
     same = Window.partitionBy("anchor")
     counted = rows.repartition("anchor").withColumns(
         {"first": F.min("text_id").over(same), "last": F.max("text_id").over(same), "rows": F.count(F.lit(1)).over(same)}
     )
-    shared = F.struct("anchor", "start", "stop", (F.col("rows") > COMMON).alias("common"))
+    shared = F.struct("anchor", "start", "count", (F.col("rows") > COMMON).alias("common"))
     return counted.where("first < last").groupBy("doc_id", "text_id").agg(F.collect_list(shared).alias("runs"))
 
 
@@ -101,13 +101,13 @@ def run_words(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
         for batch in batches:
             for doc_id, text_id, text, runs in zip(*batch.columns):
                 doc_id, text_id, words = doc_id.as_py(), text_id.as_py(), text.as_py().split()
-                for key, start, stop, common in zip(*[column.to_pylist() for column in runs.values.flatten()]):
+                for key, start, count, common in zip(*[column.to_pylist() for column in runs.values.flatten()]):
                     if common:
-                        for at in range(start, stop):
+                        for at in range(start, start + count):
                             alone = b" ".join(words[at : at + window])
                             yield doc_id, text_id, at, xxh3_64_intdigest(alone) >> (64 - KEY_BITS), alone
                     else:
-                        yield doc_id, text_id, start, key, b" ".join(words[start : stop + window - 1])
+                        yield doc_id, text_id, start, key, b" ".join(words[start : start + count + window - 1])
 
     joined = texts.join(runs, ["doc_id", "text_id"]).select("doc_id", "text_id", F.col("text").cast("binary"), "runs")
     ddl = "doc_id bigint, text_id bigint, start int, key bigint, words binary"
