@@ -79,7 +79,13 @@ def console_preview(rows: int = 20, truncate: bool = True) -> Callable[[DataFram
         print("-------------------------------------------")
         print(f"Batch: {batch_id}")
         print("-------------------------------------------")
-        batch.show(rows, truncate=truncate)
+        # A preview may read a few partitions only, but every one must save its state.
+        batch.persist()
+        try:
+            batch.count()
+            batch.show(rows, truncate=truncate)
+        finally:
+            batch.unpersist()
 
     return write
 
