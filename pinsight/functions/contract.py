@@ -23,21 +23,26 @@ WRONG_TYPE = "type:"
 PADDED_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 # JSON text whose first significant character opens an object.
 OPENS_OBJECT = r"^[ \t\n\r]*\{"
+# Follows the body in the array it is parsed in, so that text behind the JSON value is noticed.
+END_MARK = "end of body"
 
 
 def parse_body(body: Column) -> Column:
-    """The body parsed once as a VARIANT; NULL when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body parsed once, as a VARIANT array of the body and an end mark; NULL when it is not valid JSON."""
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{END_MARK}"]')))
 
 
 def is_json_object(body: Column, parsed: Column) -> Column:
-    """TRUE when the body is valid JSON whose top level is an object."""
-    return parsed.isNotNull() & body.rlike(OPENS_OBJECT)
+    """TRUE when the body is one JSON object and nothing else."""
+    def whole(p: Column) -> Column:
+        return (F.try_variant_get(p, "$[1]", "string") == END_MARK) & F.try_variant_get(p, "$[2]", "variant").isNull()
+
+    return F.coalesce(F.exists(F.array(parsed), whole) & body.rlike(OPENS_OBJECT), F.lit(False))
 
 
 def field_value(parsed: Column, name: str) -> Column:
     """One top-level field of a parsed body as a VARIANT; SQL NULL when absent."""
-    return F.try_variant_get(parsed, f"$.{name}", "variant")
+    return F.try_variant_get(parsed, f"$[0].{name}", "variant")
 
 
 def _is_number(kind: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from collections.abc import Sequence
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
 from pinsight.schema import PAYLOAD_SCHEMA, POST_FIELDS
 
@@ -22,6 +22,10 @@ INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Quotes and numbers as the JSON standard has them.
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# The parser stops after the first JSON value and ignores what follows. So texts are parsed as the
+# first element of an array; its second, which has this field, is reached only if nothing else follows.
+END_MARK = "_end"
+
 
 def utf8_text(payload: Column) -> Column:
     """Binary payload as text; invalid UTF-8 byte sequences become U+FFFD."""
@@ -41,6 +45,9 @@ def payload_schema(fields: Sequence[str] = POST_FIELDS) -> StructType:
 def parse_payload(text: Column, fields: Sequence[str] = POST_FIELDS) -> Column:
     """Parse JSON text against the fixed post schema; one parse per payload.
 
+    NULL unless the text is one JSON object with nothing but white space
+    around it.
+
     Text fields take a JSON string's text, a number's literal text or the
     compact JSON of an object or array. ``index`` accepts a JSON integer or a
     digit string; ``downloaded`` only a JSON integer within INT range. Each
@@ -48,7 +55,11 @@ def parse_payload(text: Column, fields: Sequence[str] = POST_FIELDS) -> Column:
     changes no value and skips building the others (long descriptions
     included).
     """
-    return F.from_json(text, payload_schema(fields), STRICT_JSON)
+    marked = StructType([*payload_schema(fields).fields, StructField(END_MARK, IntegerType())])
+    array = F.concat(F.lit("["), text, F.lit(f',{{"{END_MARK}":1}}]'))
+    found = F.array(F.from_json(array, ArrayType(marked), STRICT_JSON))
+    whole = F.transform(found, lambda f: F.when((F.size(f) == 2) & f[1][END_MARK].isNotNull(), f[0]))
+    return F.get(whole, F.lit(0))
 
 
 def post_columns(prefix: str = "", fields: Sequence[str] = POST_FIELDS) -> list[Column]:

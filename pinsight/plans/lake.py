@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinsight.config import run_folder
+from pinsight.functions.contract import is_json_object, parse_body
 from pinsight.functions.serialize import object_key, to_json_keep_nulls
 from pinsight.functions.stats import rounded_mean, utc_day
 from pinsight.operators.latest import latest_by_key
@@ -70,7 +71,7 @@ def lake_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     decoded = decode_payloads(
         objects, F.col("body"), keep=("object_key", "size_bytes", "body"), fields=("index",)
     ).select("object_key", "size_bytes", "body", "index")
-    is_object = F.try_parse_json("body").isNotNull() & F.col("body").rlike(r"^[ \t\n\r]*\{")
+    is_object = is_json_object(F.col("body"), parse_body(F.col("body")))
     problem = (
         F.when(F.col("object_key").contains("/"), F.lit("stray_key"))
         .when(F.col("body") == "", F.lit("empty_body"))

@@ -9,10 +9,19 @@ write and commit never duplicates rows.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempted_at"
+
+
+def tag_attempt(batch: DataFrame, batch_id: int) -> DataFrame:
+    """Add the micro-batch's id and the time of this attempt to write it."""
+    now = datetime.now(timezone.utc)
+    return batch.withColumns({BATCH_COLUMN: F.lit(batch_id).cast("bigint"), ATTEMPT_COLUMN: F.lit(now)})
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -43,16 +52,15 @@ def replace_snapshot(path: str) -> Callable[[DataFrame, int], None]:
 
 
 def jdbc_append(url: str, table: str, properties: dict[str, str]) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` writer appending rows to a relational table, tagged with the batch id.
+    """``foreachBatch`` writer appending rows to a relational table, tagged by :func:`tag_attempt`.
 
-    Relational appends are at-least-once across restarts; the ``batch_id``
-    column lets readers or a cleanup step drop a replayed batch's first copy.
+    Relational appends are at-least-once across restarts. Of a batch that was
+    written more than once, the rows with the latest ``attempted_at`` are whole;
+    readers or a cleanup step drop the others.
     """
-    from pyspark.sql import functions as F
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("bigint"))
-        tagged.write.mode("append").jdbc(url=url, table=table, properties=properties)
+        tag_attempt(batch, batch_id).write.mode("append").jdbc(url=url, table=table, properties=properties)
 
     return write
 

@@ -79,6 +79,9 @@ def _await(query) -> None:
     query.awaitTermination()
 
 
+PLANNED_STOP = "planned stop after writing micro-batch"
+
+
 def _crash_after(writer: BatchWriter, batch: int) -> BatchWriter:
     """Wrap ``writer`` so the query fails right after writing ``batch``, before its commit."""
     armed = {"on": True}
@@ -87,7 +90,7 @@ def _crash_after(writer: BatchWriter, batch: int) -> BatchWriter:
         writer(df, batch_id)
         if armed["on"] and batch_id == batch:
             armed["on"] = False
-            raise RuntimeError(f"stopped after writing micro-batch {batch}")
+            raise RuntimeError(f"{PLANNED_STOP} {batch}")
 
     return write
 
@@ -97,14 +100,15 @@ def _run_with_restart(start: Callable[[BatchWriter], object], writer: BatchWrite
     first = start(_crash_after(writer, stop_after))
     try:
         first.awaitTermination()
-    except StreamingQueryException:
-        pass
+    except StreamingQueryException as failure:
+        if PLANNED_STOP not in str(failure):
+            raise
     _await(start(writer))
 
 
-def _capped_replay(spark: SparkSession, folder: str, cap: int, run: str) -> DataFrame:
-    """Stream of the topic's distinct messages, at most ``cap`` per micro-batch, in offset order."""
-    landed = land_for_replay(topic_envelopes(spark, folder), f"{run}/landed", cap=cap)
+def _capped_replay(spark: SparkSession, folder: str, cap: int, run: str, ordered: bool = True) -> DataFrame:
+    """Stream of the topic's distinct messages, at most ``cap`` per micro-batch, in offset order if ``ordered``."""
+    landed = land_for_replay(topic_envelopes(spark, folder), f"{run}/landed", cap=cap, ordered=ordered)
     return replay_stream(spark, landed)
 
 
@@ -132,7 +136,7 @@ def stream_posts_restart(
     """
     run = run_folder(spark, "posts_restart")
     table = f"{run}/posts"
-    source = _capped_replay(spark, folder, cap, run)
+    source = _capped_replay(spark, folder, cap, run, ordered=False)
     posts = cleaned_stream(source, deduplicate=False).select(*CLEAN_COLUMNS)
 
     def start(writer: BatchWriter):
@@ -207,7 +211,7 @@ def stream_counts_restart(
     """Running count stopped after a micro-batch and restarted from its checkpoint."""
     run = run_folder(spark, "counts_restart")
     table = f"{run}/category_popularity"
-    counts = category_counts(cleaned_stream(_capped_replay(spark, folder, cap, run), deduplicate=False))
+    counts = category_counts(cleaned_stream(_capped_replay(spark, folder, cap, run, ordered=False), deduplicate=False))
 
     def start(writer: BatchWriter):
         return start_batches(counts, writer, f"{run}/checkpoint", output_mode="complete")
@@ -341,7 +345,7 @@ def stream_rate_limited_replay(spark: SparkSession, folder: str, cap: int = 50)
     """
     run = run_folder(spark, "replay")
     table = f"{run}/envelopes"
-    envelopes = _capped_replay(spark, folder, cap, run)
+    envelopes = _capped_replay(spark, folder, cap, run, ordered=False)
     query = start_batches(envelopes, append_batches(table), f"{run}/checkpoint")
     _await(query)
     largest = max((p.numInputRows for p in query.recentProgress), default=0)

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from pinsight.functions.cleaning import parse_follower_count
+from pinsight.functions.contract import is_json_object, parse_body
 from pinsight.functions.decode import integer_text_to_long, parse_payload
 
 
@@ -17,6 +18,15 @@ def test_single_quotes_are_no_json(spark):
     assert [r[0] for r in texts.select(parse_payload(F.col("text"))["index"]).collect()] == [None, "7"]
 
 
+def test_only_one_whole_object_is_a_post(spark):
+    post = '{"index": 7, "downloaded": "1"}'
+    others = [f"{post} xyz", post * 2, f"{post}]", f"{post}] x", f"{post},{post}", f"{post},", f"[{post}]", "null", "[]", "5", '"x"', "", post[:-1], None]
+    texts = spark.createDataFrame([(post,), (f" {post}\n",), *[(t,) for t in others]], "text string")
+    text = F.col("text")
+    rows = texts.select(parse_payload(text)["index"], is_json_object(text, parse_body(text))).collect()
+    assert [tuple(r) for r in rows] == [("7", True)] * 2 + [(None, False)] * len(others)
+
+
 def test_positions_use_the_configured_partitions(spark):
     from pinsight.operators.ordinal import sequence_numbers
 
