@@ -11,6 +11,10 @@ Documents with equal shingle sets become one set at once. For the others:
    bounds their overlap, and the largest counts in a node bound it for all sets
    below, so most pairs are never looked at. The rest are verified exactly,
    unless they are connected already.
+3. A large family, such as near copies of one text in a third of all documents,
+   is dealt into blocks of bounded size. Some of its sets are in every block and
+   connect them. What is then outside the family's largest group is compared
+   with all of its blocks once more, so no link is lost.
 
 Shingles that only one set has are dropped on the way; they can't overlap.
 """
@@ -32,6 +36,10 @@ from pinsight.llm.shingles import shingle_set
 KEY_BITS = 48
 GROUPS = 32
 FAN_OUT = 16
+#: Shingles of one block of a family: a megabyte of codes.
+BLOCK_SHINGLES = 1 << 17
+#: About so many sets of a family are in all of its blocks.
+BRIDGES = 16
 _ROWS = 200_000
 
 
@@ -138,15 +146,19 @@ class CountTree:
         return at[at < i]
 
 
-def link_sets(sizes: np.ndarray, shared: list[np.ndarray], percent: int) -> np.ndarray:
-    """Connect similar sets; returns for each the index of its group's first one."""
+def link_sets(sizes: np.ndarray, shared: list[np.ndarray], percent: int, group: np.ndarray, begin: int) -> np.ndarray:
+    """Connect similar sets; returns for each the index of its group's first one.
+
+    ``group`` has these indexes for what is connected already. Sets from
+    ``begin`` on are compared with all before them.
+    """
     lengths = np.array([len(s) for s in shared])
     ends = np.cumsum(lengths)
     order, keys = np.unique(np.concatenate(shared), return_inverse=True)
     points = np.zeros((len(sizes), GROUPS), "i8")
     np.add.at(points, (np.repeat(np.arange(len(sizes)), lengths), (order % GROUPS)[keys]), 1)
-    tree, group, mark = CountTree(points, sizes), np.arange(len(sizes)), np.zeros(len(order), bool)
-    for i in range(1, len(sizes)):
+    tree, group, mark = CountTree(points, sizes), group.copy(), np.zeros(len(order), bool)
+    for i in range(begin, len(sizes)):
         own = keys[ends[i] - lengths[i] : ends[i]]
         mark[own] = True
         near = tree.near(i, percent)
@@ -161,22 +173,85 @@ def link_sets(sizes: np.ndarray, shared: list[np.ndarray], percent: int) -> np.n
     return group
 
 
-def similar_sets(candidates: DataFrame, percent: int) -> DataFrame:
-    """``set_id`` and ``group`` of all sets of each family; sets of a group are connected by links."""
+def family_blocks(candidates: DataFrame, block_shingles: int) -> DataFrame:
+    """Deal each family into blocks: ``set_id``, ``family``, ``codes``, ``blocks``, its own ``block`` and ``bridge``.
 
-    def run(table: pa.Table) -> pa.Table:
-        order = np.lexsort((table["set_id"].to_numpy(), table["size"].to_numpy()))
-        ids, sizes = table["set_id"].to_numpy()[order], table["size"].to_numpy()[order].astype("i8")
-        shared = table["shared"].combine_chunks()
-        values, offsets = shared.values.to_numpy(), shared.offsets.to_numpy()
-        group = link_sets(sizes, [values[offsets[i] : offsets[i + 1]] for i in order], percent)
-        return pa.table({"set_id": ids, "group": ids[group]})
+    ``codes`` is the number of shared shingles, ``blocks`` how many its family
+    has; a ``bridge`` belongs to all of them.
+    """
+    held = candidates.select("set_id", F.size("shared").alias("codes")).join(families(candidates), "set_id")
+    totals = held.groupBy("family").agg(F.sum("codes").alias("all"), F.count(F.lit(1)).alias("sets"))
+    blocks = F.greatest(F.lit(1), F.least(F.ceil(F.col("all") / block_shingles), F.floor(F.col("sets") / (4 * BRIDGES))))
+    return (
+        held.join(totals, "family")
+        .withColumn("blocks", blocks.cast("int"))
+        .withColumn("block", F.pmod(F.xxhash64(F.lit("block"), "set_id"), F.col("blocks")).cast("int"))
+        .withColumn("bridge", F.pmod(F.xxhash64(F.lit("bridge"), "set_id"), F.col("sets")) < BRIDGES)
+        .drop("all", "sets")
+    )
 
-    members = candidates.select("set_id", "size", "shared").join(families(candidates), "set_id")
-    return members.groupBy("family").applyInArrow(run, "set_id bigint, group bigint")
 
+def group_links(members: DataFrame, percent: int) -> DataFrame:
+    """``a`` and ``b``: groups that a link connects.
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    ``members`` has ``set_id``, ``size``, ``shared`` and ``group``; ``late``
+    ones are compared with all others of their ``family``, ``block`` and ``turn``.
+    """
+
+    def run(table: pa.Table) -> pa.Table:
+        ids, size, late, known = (table[name].to_numpy() for name in ("set_id", "size", "late", "group"))
+        order = np.lexsort((ids, size, late))
+        shared = table["shared"].combine_chunks()
+        values, offsets = shared.values.to_numpy(), shared.offsets.to_numpy()
+        known = known[order]
+        _, first, where = np.unique(known, return_index=True, return_inverse=True)
+        sets = [values[offsets[i] : offsets[i + 1]] for i in order]
+        group = link_sets(size[order].astype("i8"), sets, percent, first[where], int((~late).sum()))
+        links = np.unique(np.stack([known, known[group]], axis=1)[known != known[group]], axis=0)
+        return pa.table({"a": links[:, 0], "b": links[:, 1]})
+
+    return members.groupBy("family", "block", "turn").applyInArrow(run, "a bigint, b bigint")
+
+
+def similar_sets(candidates: DataFrame, percent: int, block_shingles: int) -> DataFrame:
+    """``set_id`` and ``group`` of all sets that have a similar one; sets of a group are connected by links."""
+    placed = family_blocks(candidates, block_shingles).checkpoint()
+    sets = candidates.select("set_id", "size", "shared")
+    every = lambda count: F.sequence(F.lit(0), F.col(count) - 1)
+    dealt = placed.select(
+        "set_id",
+        "family",
+        F.explode(F.when(F.col("bridge"), every("blocks")).otherwise(F.array("block"))).alias("block"),
+        F.lit(0).alias("turn"),
+        F.col("set_id").alias("group"),
+        F.lit(True).alias("late"),
+    )
+    grouped = connected_components(group_links(sets.join(dealt, "set_id"), percent))
+    grouped = grouped.select(F.col("node").alias("set_id"), F.col("component").alias("group"))
+
+    # Families of several blocks: all but the largest group meets every block, some of it each turn.
+    spread = placed.where("blocks > 1").join(grouped, "set_id", "left").withColumn("group", F.coalesce("group", "set_id"))
+    groups = spread.groupBy("family", "group").agg(F.count(F.lit(1)).alias("sets"), F.sum("codes").alias("codes"))
+    rest = (
+        groups.groupBy("family")
+        .agg(F.max(F.struct("sets", "group", "codes")).alias("main"), F.sum("codes").alias("all"))
+        .withColumn("turns", F.ceil((F.col("all") - F.col("main.codes")) / block_shingles).cast("int"))
+        .where("turns > 0")
+        .select("family", F.col("main.group").alias("main"), "turns")
+    )
+    spread = spread.join(rest, "family")
+    key = ["set_id", "family", "group"]
+    met = spread.select(*key, "block", F.explode(every("turns")).alias("turn"), F.lit(False).alias("late"))
+    turn = F.pmod(F.xxhash64(F.lit("turn"), "set_id"), F.col("turns")).cast("int")
+    late = spread.where("group <> main").select(*key, F.explode(every("blocks")).alias("block"), turn.alias("turn"), F.lit(True).alias("late"))
+    joined = connected_components(group_links(sets.join(met.unionByName(late), "set_id"), percent))
+    joined = joined.select(F.col("node").alias("group"), "component")
+    # A set alone in its group so far is known by its own id.
+    alone = joined.join(grouped, "group", "left_anti").select(F.col("group").alias("set_id"), F.col("component").alias("group"))
+    return grouped.join(joined, "group", "left").select("set_id", F.coalesce("component", "group").alias("group")).union(alone)
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of at least ``percent``.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. Words are
@@ -184,12 +259,13 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     shingle. Returns ``doc_id``, ``n_shingles`` and ``component_id``, the
     smallest ``doc_id`` that links lead to, itself included. NULL texts and
     texts without words have no shingles and are linked with nothing.
-    Repeated rows are linked like any copies.
+    Repeated rows are linked like any copies. ``block_shingles`` bounds what
+    one task compares at a time; it changes no result.
     """
     work_root(docs.sparkSession)
     sizes = shingle_sizes(docs, words).checkpoint()
     candidates = candidate_sets(shingle_rows(docs, words), percent).checkpoint()
-    grouped = similar_sets(candidates, percent)
+    grouped = similar_sets(candidates, percent, block_shingles)
     sets = sizes.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     placed = sets.join(grouped, "set_id", "left").withColumn("group", F.coalesce("group", "set_id")).checkpoint()
     components = placed.groupBy("group").agg(F.min("first").alias("component"))

@@ -26,7 +26,7 @@ def documents(seed):
     return [(i, " ".join(words)) for i, words in enumerate(rows)] + [(len(rows), None), (len(rows) + 1, " \n")]
 
 
-def test_components_equal_brute_force(spark):
+def test_components_equal_brute_force(spark, monkeypatch):
     rows = documents(1)
     sets = {}
     for i, text in rows:
@@ -38,8 +38,11 @@ def test_components_equal_brute_force(spark):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                 old, new = sorted((component[a], component[b]), reverse=True)
                 component = {i: new if c == old else c for i, c in component.items()}
-    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), component[i]) for i in sets}
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    monkeypatch.setattr(jaccard_join, "BRIDGES", 1)
+    for block in (jaccard_join.BLOCK_SHINGLES, 300):  # the second deals families into blocks of a few sets
+        found = jaccard_join.near_duplicates(docs, block_shingles=block).collect()
+        assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), component[i]) for i in sets}
 
 
 def test_removed_words_equal_brute_force(spark, monkeypatch):
