@@ -144,9 +144,11 @@ def normalised(text: str | None) -> list[bytes]:
 
 def phrase_starts(joined: bytes, phrase: str) -> list[int]:
     """Word positions at which a phrase stands in words joined, and framed, by spaces."""
-    wanted, found, at = f" {phrase} ".encode(), [], -1
-    while (at := joined.find(wanted, at + 1)) >= 0:
-        found.append(joined.count(b" ", 0, at))
+    wanted, found, at, word = f" {phrase} ".encode(), [], 0, 0
+    while (stands := joined.find(wanted, at)) >= 0:
+        word += joined.count(b" ", at, stands)
+        found.append(word)
+        at, word = stands + 1, word + 1
     return found
 
 
@@ -161,17 +163,20 @@ def detect(joined: bytes, rules: Sequence[Signature]) -> list[Detection]:
             present[word] = word in joined
         return present[word]
 
-    kept: list[Detection] = []
-    for rule in rules:
-        if all(map(has, rule.needed)):
-            for m in rule.compiled.finditer(joined):
-                kept.append(Detection(rule.label, m.start(), m.end(), rule.priority, rule.confidence))
-    # Longest first within a priority: whatever contains a detection comes before it.
-    kept.sort(key=lambda d: (-d.priority, d.start - d.end, d.start, d.label))
+    found = [
+        Detection(rule.label, m.start(), m.end(), rule.priority, rule.confidence)
+        for rule in rules
+        if all(map(has, rule.needed))
+        for m in rule.compiled.finditer(joined)
+    ]
+    # Whatever contains a detection comes before it; of equal places, the highest priority first.
+    found.sort(key=lambda d: (d.start, -d.end, -d.priority, d.label))
     out: list[Detection] = []
-    for d in kept:
-        if not any(o.start <= d.start and d.end <= o.end for o in out):
+    reach: dict[int, int] = {}  # how far the detections of each priority go
+    for d in found:
+        if all(end < d.end for priority, end in reach.items() if priority >= d.priority):
             out.append(d)
+        reach[d.priority] = max(reach.get(d.priority, 0), d.end)
     return out
 
 
