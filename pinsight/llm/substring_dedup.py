@@ -114,6 +114,20 @@ def run_words(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:
     return joined.mapInArrow(lambda batches: _batches(rows(batches), schema, 20_000), ddl)
 
 
+def merged_runs(runs: DataFrame) -> DataFrame:
+    """``shard``, ``key``, ``words`` and the smallest ``doc_id``, merged within each batch before the shuffle.
+
+    So a passage that very many documents share reaches its shard a few times only.
+    """
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            merged = pa.Table.from_batches([batch]).group_by(["shard", "key", "words"]).aggregate([("doc_id", "min")])
+            yield from merged.rename_columns(["shard", "key", "words", "doc_id"]).to_batches()
+
+    return runs.select("shard", "key", "words", "doc_id").mapInArrow(merge, "shard bigint, key bigint, words binary, doc_id bigint")
+
+
 def earliest_documents(runs: DataFrame, window: int) -> DataFrame:
     """``run_id`` and ``earliest``, for each of its windows the smallest document that has it."""
 
@@ -130,7 +144,7 @@ def earliest_documents(runs: DataFrame, window: int) -> DataFrame:
         return pa.table({"run_id": table["run_id"], "earliest": pa.ListArray.from_arrays(offsets, pa.array(owner))})
 
     shards = SHARDS_PER_PARTITION * int(runs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = runs.select(F.pmod("key", F.lit(shards)).alias("shard"), "key", "words", "doc_id").repartition("shard")
+    dealt = merged_runs(runs.withColumn("shard", F.pmod("key", F.lit(shards)).cast("bigint"))).repartition("shard")
     once = dealt.groupBy("shard", "key", "words").agg(F.min("doc_id").alias("doc_id"))
     searched = once.select("shard", F.xxhash64("key", "words").alias("run_id"), "words", "doc_id")
     return searched.groupBy("shard").applyInArrow(search, "run_id bigint, earliest array<bigint>")
