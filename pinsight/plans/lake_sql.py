@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pinsight.plans.topic_sql import CLEANING_STEPS, DECODED_FIELDS, DECODED_MESSAGES, POST_COLUMNS
 
-_OBJECTS = r"""
+LAKE_OBJECTS = r"""
 lake_src AS (
   SELECT object_key, last_modified, size_bytes, body,
     coalesce(json_valid(body), false)
@@ -28,7 +28,7 @@ lake_current AS (
 
 LAKE_CLEANED = (
     "WITH "
-    + _OBJECTS
+    + LAKE_OBJECTS
     + """,
 decoded AS (
   SELECT """
@@ -49,7 +49,7 @@ SELECT category, count(*) AS posts, CAST(round(avg(follower_count)) AS BIGINT) A
   max(follower_count) AS max_follower_count
 FROM cleaned GROUP BY category"""
 
-LAKE_INTEGRITY_CHECK = f"""WITH {_OBJECTS}
+LAKE_INTEGRITY_CHECK = f"""WITH {LAKE_OBJECTS}
 SELECT object_key, problem FROM (
   SELECT object_key, CASE
     WHEN contains(object_key, '/') THEN 'stray_key'
@@ -72,7 +72,7 @@ topic_current AS (
 )"""
 )
 
-LAKE_UPSERT_FROM_TOPIC = f"""WITH {_OBJECTS}, {_TOPIC_CURRENT},
+LAKE_UPSERT_FROM_TOPIC = f"""WITH {LAKE_OBJECTS}, {_TOPIC_CURRENT},
 candidates AS (
   SELECT {POST_COLUMNS}, last_modified AS updated_at, 'lake' AS origin, 0 AS prefer FROM lake_current
   UNION ALL
@@ -82,7 +82,7 @@ SELECT 'pin_' || CAST("index" AS VARCHAR) || '.json' AS object_key, {POST_COLUMN
 FROM candidates
 QUALIFY row_number() OVER (PARTITION BY "index" ORDER BY updated_at DESC, prefer DESC) = 1"""
 
-LAKE_TOPIC_RECONCILE = f"""WITH {_OBJECTS}, {_TOPIC_CURRENT}
+LAKE_TOPIC_RECONCILE = f"""WITH {LAKE_OBJECTS}, {_TOPIC_CURRENT}
 SELECT coalesce(l."index", t."index") AS "index",
   CASE WHEN t."index" IS NULL THEN 'lake_only'
        WHEN l."index" IS NULL THEN 'topic_only'
@@ -101,7 +101,7 @@ SELECT coalesce(l."index", t."index") AS "index",
   l.last_modified AS lake_modified, t."timestamp" AS topic_timestamp
 FROM lake_current l FULL OUTER JOIN topic_current t ON l."index" = t."index\""""
 
-LAKE_COMPACTION = f"""WITH {_OBJECTS}
+LAKE_COMPACTION = f"""WITH {LAKE_OBJECTS}
 SELECT object_key, {POST_COLUMNS}, last_modified, CAST(timezone('UTC', last_modified) AS DATE) AS day
 FROM lake_current"""
 
