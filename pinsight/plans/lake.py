@@ -34,10 +34,15 @@ def batch_clean_lake(spark: SparkSession, folder: str, preview: bool = True) ->
     """Daily batch job: current lake record per index, cleaned, empty records dropped.
 
     With ``preview`` (the default) the job also shows up to 20 cleaned rows
-    without tags and prints the cleaned schema, as the operator's check.
+    without tags and prints the cleaned schema, as the operator's check. The
+    table is stored under the work root first, so that the check reads it
+    instead of cleaning the lake twice.
     """
     cleaned = clean_lake(lake_objects(spark, folder))
     if preview:
+        target = run_folder(spark, "clean_lake")
+        write_table(cleaned, target)
+        cleaned = spark.read.parquet(target)
         missing_tags(cleaned).show(20)
         cleaned.printSchema()
     return cleaned
