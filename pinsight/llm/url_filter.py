@@ -4,12 +4,13 @@ URLs that a rule decides teach two variable-order Markov models, one of
 accepted and one of rejected URLs. A URL that no rule fits is judged by the
 difference of its log-likelihoods under the two, per character.
 
-A model knows every n-gram that makes up at least one in ``KNOWN_SHARE`` of
-all characters, so each length has at most that many, however many URLs there
-are: the model can be broadcast. Smoothing interpolates each length with the
-next shorter one. The table holds what an n-gram adds to the score of its own
-suffix. Known n-grams have known suffixes, so adding up every n-gram that ends
-at a character gives the score of the longest one known there.
+A model knows every n-gram of the URLs it learns from, so it grows with them
+and is joined by n-gram. Only n-grams that make up at least one in
+``COMMON_SHARE`` of the characters to score are broadcast, at most that many of
+each length: they would all meet in a few tasks. Smoothing interpolates each
+length with the next shorter one. The table holds what an n-gram adds to the
+score of its own suffix. Known n-grams have known suffixes, so adding up every
+n-gram that ends at a character gives the score of the longest one known there.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pinsight.config import work_root
 
 ORDER = 5
-KNOWN_SHARE = 20_000
+COMMON_SHARE = 20_000
 SMOOTHING = 5.0
 HOLD_OUT = 5
 CLASSES = ("allow", "block")
@@ -86,43 +87,61 @@ def train(urls: DataFrame) -> DataFrame:
         urls.select(F.explode(n_grams(F.col("_text"))).alias("gram"), "verdict", "_n")
         .groupBy("gram")
         .agg(*[F.coalesce(F.sum(F.when(F.col("verdict") == c, F.col("_n"))), F.lit(0)).alias(c) for c in CLASSES])
+        .withColumn("size", F.length("gram"))
+        .checkpoint()
     )
     letters = urls.agg(
         *[F.coalesce(F.sum(F.when(F.col("verdict") == c, F.col("_n") * (F.length("_text") + 2))), F.lit(0)).alias(f"all_{c}") for c in CLASSES]
     )
-    seen = F.col("allow") + F.col("block")
-    known = (
-        counted.crossJoin(F.broadcast(letters))  # a single row
-        .where(seen * KNOWN_SHARE >= F.col("all_allow") + F.col("all_block"))
-        .withColumn("size", F.length("gram"))
-        .checkpoint()
-    )
 
     def smoothed(c: str, context: Column, shorter: Column) -> Column:
         return (F.col(c) + SMOOTHING * shorter) / (context + SMOOTHING)
 
     ratio = F.ln(F.col("p_allow") / F.col("p_block"))
     level = (
-        known.where("size = 1")
+        counted.where("size = 1")
+        .crossJoin(F.broadcast(letters))  # a single row
         .withColumns({f"p_{c}": smoothed(c, F.col(f"all_{c}"), F.lit(1 / 128)) for c in CLASSES})
         .select("gram", "p_allow", "p_block", ratio.alias("score"), ratio.alias("gain"))
+        .checkpoint()
     )
     levels = [level]
     for size in range(2, ORDER + 1):
-        contexts = known.where(F.col("size") == size - 1).select(F.col("gram").alias("_context"), *[F.col(c).alias(f"in_{c}") for c in CLASSES])
+        contexts = counted.where(F.col("size") == size - 1).select(F.col("gram").alias("_context"), *[F.col(c).alias(f"in_{c}") for c in CLASSES])
         suffixes = level.select(F.col("gram").alias("_suffix"), *[F.col(f"p_{c}").alias(f"short_{c}") for c in CLASSES], F.col("score").alias("_short"))
         level = (
-            known.where(F.col("size") == size)
+            counted.where(F.col("size") == size)
             .withColumns({"_context": F.substring("gram", 1, size - 1), "_suffix": F.substring("gram", 2, size - 1)})
             .join(contexts, "_context")
             .join(suffixes, "_suffix")
             .withColumns({f"p_{c}": smoothed(c, F.col(f"in_{c}"), F.col(f"short_{c}")) for c in CLASSES})
             .select("gram", "p_allow", "p_block", ratio.alias("score"), (ratio - F.col("_short")).alias("gain"))
+            .checkpoint()  # the next length and the result both read it
         )
         levels.append(level)
     return reduce(DataFrame.union, levels).select("gram", "gain")
 
 
+def score(urls: DataFrame, model: DataFrame) -> DataFrame:
+    """Add ``_score``, the log-likelihood difference per character, to distinct ``_id`` and ``_text``.
+
+    URLs without any known n-gram are left out.
+    """
+    grams = urls.select("_id", F.explode(n_grams(F.col("_text"))).alias("gram"))
+    letters = urls.agg(F.sum(F.length("_text") + 2).alias("_letters"))
+    used = (
+        model.join(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("_uses")), "gram")
+        .crossJoin(F.broadcast(letters))  # a single row
+        .select("gram", "gain", (F.col("_uses") * COMMON_SHARE >= F.col("_letters")).alias("_common"))
+        .checkpoint()
+    )
+    common, rare = (used.where(which).select("gram", "gain") for which in (F.col("_common"), ~F.col("_common")))
+    others = grams.join(F.broadcast(common.select("gram")), "gram", "left_anti")
+    gains = grams.join(F.broadcast(common), "gram").unionByName(others.join(rare, "gram"))
+    sums = gains.groupBy("_id").agg(F.sum("gain").alias("_sum"))
+    return urls.join(sums, "_id").withColumn("_score", F.col("_sum") / F.length("_text")).drop("_sum")
+
+
 def filter_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES) -> DataFrame:
     """Judge the ``url`` of every page.
 
@@ -142,17 +161,11 @@ def filter_urls(pages: DataFrame, rules: Sequence[UrlRule] = RULES) -> DataFrame
         .withColumn("_text", F.concat("host", "path"))
     )
     # The longest texts count in full; equal ones are scored once.
-    urls = judged.groupBy("_text", F.col("_rule.verdict").alias("verdict")).agg(F.count(F.lit(1)).alias("_n")).checkpoint()
+    urls = judged.groupBy("_text", F.col("_rule.verdict").alias("verdict")).agg(F.count(F.lit(1)).alias("_n"))
+    urls = urls.withColumn("_id", F.monotonically_increasing_id()).checkpoint()
     held_out = F.pmod(F.xxhash64("_text"), F.lit(HOLD_OUT)) == 0
     model = train(urls.where(F.col("verdict").isNotNull() & ~held_out))
-    scored = (
-        urls.where((F.col("_text") != "") & (F.col("verdict").isNull() | held_out))
-        .select("_text", "verdict", "_n", F.explode(n_grams(F.col("_text"))).alias("gram"))
-        .join(F.broadcast(model), "gram")
-        .groupBy("_text", "verdict", "_n")
-        .agg((F.sum("gain") / F.length("_text")).alias("_score"))
-        .checkpoint()
-    )
+    scored = score(urls.where((F.col("_text") != "") & (F.col("verdict").isNull() | held_out)), model).checkpoint()
     mean, spread = {}, {}
     for c in CLASSES:
         of = F.when(F.col("verdict") == c, F.col("_score"))

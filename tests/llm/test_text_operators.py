@@ -72,6 +72,17 @@ def test_url_rules_and_model(spark):
     assert url_filter.filter_urls(pages.limit(0)).count() == 0
 
 
+def test_few_rejected_urls_teach_the_model(spark):
+    few = [f"http://bad{i}.net/es/{i}" for i in range(40)] + ["http://bad9.org/es/3", "http://good9.org/de/3"]
+    many = spark.range(60_000).select(F.format_string("http://good%d.com/de/%d", F.col("id") % 40, F.col("id") % 40).alias("url"))
+    rows = url_filter.filter_urls(many.union(frame(spark, [(url,) for url in few], "url string"))).where("rule IS NULL").collect()
+    assert {r.host: r.verdict for r in rows} == {"bad9.org": "block", "good9.org": "allow"}
+    urls = [("ab.com/", "allow", 1_000_000), ("xy.net/", "block", 1)]
+    known = {r.gram for r in url_filter.train(frame(spark, urls, "_text string, verdict string, _n long")).collect()}
+    marked = [f"\x02{text}\x03" for text, _, _ in urls]
+    assert known == {text[i : i + n] for text in marked for n in range(1, url_filter.ORDER + 1) for i in range(len(text) - n + 1)}
+
+
 def test_license_phrases_and_suppression(spark):
     texts = [None, "CC BY cc-by", "Licensed under the Apache License, Version 2.0.", "All rights\nreserved", "success by all"]
     rows = license_scan.scan_licenses(frame(spark, list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
