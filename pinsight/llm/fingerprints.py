@@ -7,24 +7,32 @@ order of the paragraphs, and a piece is inserted or deleted by adding or
 subtracting its vector. As every bit is as often 0 as 1, the distance of two
 sums also estimates how many pieces differ, which gives a likeness.
 
-Lanes are 15 bits wide and four share a 60-bit number, so one addition serves
-four lanes. A carry between lanes is part of the sum like any other bit: equal
-multisets keep equal sums, and to the likeness it is a rounding error.
+Lanes are 30 bits wide, more than any text has pieces, and two share a 60-bit
+number. Sums over a block of pieces fit half the width, so there one addition
+serves four lanes. When fingerprints are subtracted, a borrow between lanes is
+part of the sum like any other bit: equal multisets keep equal sums, and to the
+likeness it is a rounding error.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PIECE_WORDS = 4
-LANE_BITS = 15
-LANES = 4
+LANE_BITS = 30
+LANES = 2
 HASHES = 2
+#: Lanes within a block of pieces: half as wide, twice as many.
+BLOCK_BITS = LANE_BITS // 2
+BLOCK = (1 << BLOCK_BITS) - 1
 #: Up to PIECE_WORDS words of one line.
 PIECE = r"[^\x20\x09-\x0D]+(?:[\x20\x09\x0B-\x0D]+[^\x20\x09-\x0D]+){0,%d}" % (PIECE_WORDS - 1)
 
-_LOW_BITS = sum(1 << (LANE_BITS * lane) for lane in range(LANES))
+_LOW_BITS = sum(1 << (BLOCK_BITS * lane) for lane in range(2 * LANES))
+_EVEN_LANES = sum(BLOCK << (LANE_BITS * lane) for lane in range(LANES))
 _MODULUS_MASK = (1 << (LANE_BITS * LANES)) - 1
 
 
@@ -33,13 +41,28 @@ def pieces(text: Column) -> Column:
     return F.coalesce(F.regexp_extract_all(text, F.lit(PIECE), F.lit(0)), F.array().cast("array<string>"))
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def vector_sum(hashes: Column) -> Column:
-    """Packed sums over an array of 64-bit hashes: the number of pieces, then LANE_BITS sums."""
-    def one(shift: int) -> Column:
-        bits = lambda h: F.shiftrightunsigned(h, shift).bitwiseAND(_LOW_BITS)
-        return F.aggregate(hashes, F.lit(0).cast("bigint"), lambda total, h: (total + bits(h)).bitwiseAND(_MODULUS_MASK))
+    """Packed sums over an array of 64-bit hashes: LANE_BITS numbers of LANES lanes."""
+
+    def of_block(block: Column) -> Column:
+        def one(shift: int) -> Column:
+            return F.aggregate(block, F.lit(0).cast("bigint"), lambda total, h: total + F.shiftrightunsigned(h, shift).bitwiseAND(_LOW_BITS))
 
-    return F.array(*[one(shift) for shift in range(LANE_BITS)])
+        narrow = F.array(*[one(shift) for shift in range(BLOCK_BITS)])
+        return F.flatten(F.transform(narrow, lambda x: F.array(x.bitwiseAND(_EVEN_LANES), F.shiftright(x, BLOCK_BITS).bitwiseAND(_EVEN_LANES))))
+
+    def of_all(known: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(known), F.lit(1)), F.lit(BLOCK))
+        sums = F.transform(starts, lambda start: _with(F.slice(known, start, BLOCK), of_block))
+        nothing = F.array_repeat(F.lit(0).cast("bigint"), LANE_BITS)
+        return F.aggregate(sums, nothing, lambda total, block: combine(total, block))
+
+    return _with(hashes, of_all)
 
 
 def fingerprint(text: Column) -> Column:
@@ -47,10 +70,12 @@ def fingerprint(text: Column) -> Column:
 
     NULL, empty and white texts have the sum of nothing, all zeros.
     """
-    parts = pieces(text)
-    hashed = lambda seed: F.transform(parts, lambda piece: F.xxhash64(F.lit(seed), piece))
-    sums = [vector_sum(hashed(seed)) for seed in range(HASHES)]
-    return F.concat(F.array(F.size(parts).cast("bigint")), *sums)
+
+    def of(parts: Column) -> Column:
+        hashed = lambda seed: F.transform(parts, lambda piece: F.xxhash64(F.lit(seed), piece))
+        return F.concat(F.array(F.size(parts).cast("bigint")), *[vector_sum(hashed(seed)) for seed in range(HASHES)])
+
+    return _with(pieces(text), of)
 
 
 def combine(a: Column, b: Column, sign: int = 1) -> Column:

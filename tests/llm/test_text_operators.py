@@ -44,6 +44,17 @@ def test_fingerprints_ignore_order_and_add_up(spark):
     assert prints[1].less == prints[1].rest
 
 
+def test_likeness_of_long_repetitive_texts(spark):
+    """One of 20,001 equal lines is edited, and a fifth of 40,000."""
+    line = "one two three four\n"
+    texts = [(1, line * 20_001, line * 20_000 + "five"), (2, line * 40_000, line * 32_000 + "".join(f"{i} a b c\n" for i in range(8_000)))]
+    prints = frame(spark, texts, "id long, a string, b string").select("id", *[fingerprints.fingerprint(F.col(c)).alias(c) for c in "ab"])
+    lanes = prints.select("id", *[fingerprints.lanes(F.col(c)).alias(c) for c in "ab"])
+    found = dict(lanes.select("id", fingerprints.likeness(F.lit(False), F.col("a"), F.col("b"))).collect())
+    assert found[1] > 0.99
+    assert abs(found[2] - 2 * 0.8 / (1 + 0.8**2)) < 0.02
+
+
 def test_edited_copy_takes_the_next_document(spark):
     texts = {3: "abcdefgh", 1: None, 7: "éüß" * 9, 5: "x", 4: "abcdefgh"}
     rows = fingerprints.compare_with_edited(frame(spark, list(texts.items()), "doc_id long, text string")).collect()
