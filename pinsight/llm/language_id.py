@@ -1,10 +1,10 @@
 """Language identification with Kneser-Ney character models.
 
 Texts are read as lower-case letters with one space for anything else. For
-each language, Spark counts four-grams over all labelled documents; those that
-make up a given share of a language form its interpolated Kneser-Ney model.
-That share bounds the models, so they can be broadcast however large the
-corpus is. All n-grams are 64-bit codes in sorted arrays. A text gets the
+each language, Spark counts four-grams over all labelled documents; all of them
+form its interpolated Kneser-Ney model. The models are broadcast and grow with
+the distinct four-grams of the languages, not with the length of the texts. All
+n-grams are 64-bit codes in sorted arrays. A text gets the
 language with the lowest cross-entropy per character, and is rejected where
 even that is higher than for nearly all labelled texts of the language.
 """
@@ -25,8 +25,8 @@ from pinsight.config import work_root
 ORDER = 4
 BITS = 16
 DISCOUNT = 0.75
-#: Four-grams that all models know together, at most.
-KNOWN = 200_000
+#: Log-probabilities worked out in advance, for the most frequent four-grams.
+PREPARED = 4_000_000
 UNKNOWN = "und"
 #: Share of a language's own texts whose cross-entropy is accepted.
 ACCEPTED = 0.999
@@ -108,12 +108,14 @@ def find(table: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 class LanguageModels:
-    """Models of all languages, with a joint table of what each gives the known four-grams."""
+    """Models of all languages, with a joint table of what each gives the most frequent four-grams."""
 
     def __init__(self, counts: dict[str, tuple[np.ndarray, np.ndarray]]):
         self.languages = sorted(counts)
         self.models = [KneserNey(*counts[language]) for language in self.languages]
-        self.codes = np.unique(np.concatenate([c for c, _ in counts.values()]))
+        codes, total = _merged(list(counts.values()))
+        frequent = np.argsort(-total, kind="stable")[: max(1, PREPARED // len(counts))]
+        self.codes = np.sort(codes[frequent])
         self.table = np.stack([model.log_prob(self.codes) for model in self.models], axis=1)
 
     def identify(self, text: str | None) -> tuple[str, float, float | None]:
@@ -132,11 +134,10 @@ class LanguageModels:
         return self.languages[best], float(score), float(entropy[best])
 
 
-def train(docs: DataFrame, known: int = KNOWN) -> LanguageModels | None:
+def train(docs: DataFrame) -> LanguageModels | None:
     """Learn a model for each ``lang`` from the whole ``text`` of all documents that have both.
 
-    A language keeps the four-grams that make up at least one in
-    ``known`` / number of languages of its own. NULL without labelled text.
+    None without labelled text.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,19 +160,13 @@ def train(docs: DataFrame, known: int = KNOWN) -> LanguageModels | None:
 
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
     counted = labelled.mapInArrow(count, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
-    work_root(docs.sparkSession)
-    counted = counted.checkpoint()
-    totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
-    languages = totals.count()
-    if not languages:
+    table = counted.toArrow()
+    if not table.num_rows:
         return None
-    common = counted.join(F.broadcast(totals), "lang").where(F.col("n") * max(1, known // languages) >= F.col("total"))
-    table = common.select("lang", "gram", "n").toPandas()
-    counts = {}
-    for lang, rows in table.groupby("lang"):
-        codes = rows["gram"].to_numpy("i8").view("u8")
-        order = np.argsort(codes)
-        counts[lang] = codes[order], rows["n"].to_numpy("i8")[order]
+    langs = table["lang"].combine_chunks().dictionary_encode()
+    which, codes, n = langs.indices.to_numpy(), table["gram"].to_numpy().view("u8"), table["n"].to_numpy()
+    rows = np.split(np.lexsort((codes, which)), np.cumsum(np.bincount(which))[:-1])
+    counts = {lang: (codes[own], n[own]) for lang, own in zip(langs.dictionary.to_pylist(), rows)}
     return LanguageModels(counts)
 
 
@@ -206,6 +201,7 @@ def identify_languages(docs: DataFrame, held_out: Column) -> DataFrame:
     texts of that language keep. Documents without language are not learnt
     from. Repeated rows are judged alike.
     """
+    work_root(docs.sparkSession)
     held_out = F.coalesce(held_out, F.lit(False))
     marked = docs.select("doc_id", "text", "lang", held_out.alias("held_out"))
     models = train(marked.where(~F.col("held_out")))

@@ -138,6 +138,21 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.identify_languages(unlabelled, F.lit(False)).first().lang_pred == "und"
 
 
+def test_language_without_frequent_four_grams(spark):
+    rng = random.Random(3)
+    varied = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(150_000))
+    rows = [(1, "the water and the house " * 50, "en"), (2, varied, "zh"), (3, varied[70_000:70_200], "zh"), (4, "the house and the water", "en")]
+    found = language_id.identify_languages(frame(spark, rows, "doc_id long, text string, lang string"), F.col("doc_id") > 2).collect()
+    assert {r.doc_id: r.lang_pred for r in found} == {1: "en", 2: "zh", 3: "zh", 4: "en"}
+
+
+def test_prepared_table_changes_no_result(monkeypatch):
+    counts = {"a": language_id.grams("the water and the house"), "b": language_id.grams("das wasser und das haus")}
+    whole = language_id.LanguageModels(counts).identify("the haus and water")
+    monkeypatch.setattr(language_id, "PREPARED", 10)
+    assert language_id.LanguageModels(counts).identify("the haus and water") == pytest.approx(whole)
+
+
 def test_archives_round_trip(spark):
     page = "<p>päge</p>" * 20
     pages = [(1, "http://a/ b", page), (2, None, page), (3, "http://c/", None), (4, "http://d/", "short"), (5, "http://e/", "short"), (0, "http://f/", page + "x")]
