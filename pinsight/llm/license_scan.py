@@ -68,12 +68,14 @@ LICENSES = {
     "zlib": r"zlib(?: libpng)?",
     "zpl-2.1": rf"zope public license(?:{_VERSION} 2 1)?|zpl 2 1",
 }
-#: How a text applies a licence: pattern around its name, priority, confidence, keywords.
+#: Openings that point to a licence by its name alone.
+POINTERS = ("subject to", "governed by", "see", "read")
+#: How a text applies a licence: pattern around its name, priority, confidence, keywords that every match holds.
 PHRASINGS = (
     (r"spdx license identifier (?:{name})", 5, 1.0, ("spdx",)),
     (r"(?:licensed|distributed|released|published|available|covered|provided) under (?:the )?(?:terms of )?(?:the )?(?:{name})(?: license)?", 4, 0.95, ("under",)),
     (r"(?:terms|conditions) (?:and conditions )?of (?:the )?(?:{name})(?: license)?", 3, 0.85, ("of",)),
-    (r"(?:subject to|governed by|see|read) (?:the )?(?:{name})(?: license)?", 3, 0.7, ("license",)),
+    *((rf"{pointer} (?:the )?(?:{{name}})(?: license)?", 3, 0.7, (pointer,)) for pointer in POINTERS),
     (r"(?:a|an|the|our|this) (?:{name}) licensed? (?:work|project|software|code|library|file|document|page|text)", 3, 0.8, ("license",)),
     (r"(?:{name}) license", 2, 0.6, ("license",)),
     (r"license (?:is )?(?:{name})", 2, 0.7, ("license",)),
@@ -125,7 +127,10 @@ def signatures() -> tuple[Signature, ...]:
 
 
 #: Any text that a rule can match holds one of these.
-GATE = re.compile(rb"licen[cs]e|spdx|copyright|permission|redistribution|public domain|proprietary|warranty| under | terms of | conditions of ")
+GATE = re.compile(
+    "licen[cs]e|spdx|copyright|permission|redistribution|public domain|proprietary|warranty| under | terms of | conditions of "
+    f"| (?:{'|'.join(POINTERS)}) (?:the )?(?:{'|'.join(LICENSES.values())}) ".encode()
+)
 
 
 @dataclass(frozen=True)

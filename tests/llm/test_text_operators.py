@@ -101,6 +101,13 @@ def test_license_phrases_and_suppression(spark):
         (0, 0, None, None, ""), (4, 2, 0, 2, "cc-by"), (8, 0, None, None, "apache-2.0"), (3, 1, 0, 0, "reserved"), (3, 0, None, None, "")]
 
 
+@pytest.mark.parametrize("text, label", [
+    ("This file is subject to the MPL 2.0.", "mpl-2.0"), ("Governed by GPL v3", "gpl-3.0"), ("see the zlib/libpng", "zlib"), ("Read Apache 2.0!", "apache-2.0"),
+])
+def test_licences_named_without_the_word(text, label):
+    assert license_scan.scan(text, license_scan.signatures())[5] == label
+
+
 def test_packing_keeps_every_token_once(spark):
     from tokenizers import Tokenizer
 
