@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pinsight.llm import fingerprints, jaccard_join, language_id, license_scan, mixing, packing, quality_rules, substring_dedup, url_filter, warc
+from pinsight.llm import fingerprints, jaccard_join, language_id, license_scan, mixing, packing, quality_rules, substring_dedup, topk_search, url_filter, warc
+from pinsight.llm.vector_blocks import scaled
 from pinsight.llm.words import word_count
 
 
@@ -83,3 +84,9 @@ def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(stored(spark, folder, "documents")).select(
         "doc_id", "size", "source_size", "target", "taken", "copies"
     )
+
+
+def search_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 rows most similar to each query vector, exactly; every row whose id 20 divides is a query."""
+    rows = stored(spark, folder, "embeddings").select("vec_id", scaled(F.col("embedding"), 64).alias("vector"))
+    return topk_search.top_k(rows.where(F.col("vec_id") % 20 == 0), rows)
