@@ -6,6 +6,7 @@ import re
 
 from pinsight.plans import lake, topic
 from pinsight.streaming.pipelines import cleaned_stream
+from pinsight.sources.tables import lake_objects
 from pinsight.sources.topic import topic_table_stream
 from tests.conftest import table_folder
 
@@ -45,7 +46,7 @@ def test_empty_post_filter_reads_computed_values(spark):
 
 
 def test_latest_record_is_an_aggregate_not_a_window(spark):
-    plan = plan_text(lake.batch_clean_lake(spark, table_folder("sf0.001")))
+    plan = plan_text(lake.clean_lake(lake_objects(spark, table_folder("sf0.001"))))
     assert "Window" not in plan
     assert "partial_max" in plan
 
