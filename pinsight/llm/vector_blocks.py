@@ -11,6 +11,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +44,7 @@ def matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
 
 def width_of(*vectors: pa.ChunkedArray) -> int:
     """Length of the longest vector."""
-    return max((pa.compute.max(pa.compute.list_value_length(v)).as_py() or 0 for v in vectors), default=0)
+    return max((pc.max(pc.list_value_length(v)).as_py() or 0 for v in vectors), default=0)
 
 
 def compare_blocks(
