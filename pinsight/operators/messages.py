@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from pinsight.functions.cleaning import clean_post_columns
 from pinsight.functions.decode import parse_payload, post_columns, utf8_text
-from pinsight.schema import CONTENT_FIELDS, MESSAGE_ID, POSITION_FIELDS, POST_FIELDS
+from pinsight.schema import CONTENT_FIELDS, POSITION_FIELDS, POST_FIELDS
 
 
 def decode_payloads(
@@ -43,15 +43,13 @@ def decode_messages(envelopes: DataFrame, fields: Sequence[str] = POST_FIELDS) -
 
 
 def distinct_messages(df: DataFrame) -> DataFrame:
-    """One row per (topic, partition, offset); re-delivered copies collapse into one.
+    """One row per (topic, partition, offset) of a stored topic; re-delivered copies collapse into one.
 
     Every column must be derived from the message alone, so the rows of one
-    message are identical. In batch this is a whole-row ``distinct``: a hash
-    aggregate with a map-side combine, so copies in one input split never
-    cross the shuffle. On a stream, state is keyed by the message id only.
+    message are identical. This is a whole-row ``distinct``: a hash aggregate
+    with a map-side combine, so copies in one input split never cross the
+    shuffle. For streams see :func:`pinsight.streaming.redelivery.pass_once`.
     """
-    if df.isStreaming:
-        return df.dropDuplicates(list(MESSAGE_ID))
     return df.distinct()
 
 

@@ -589,19 +589,15 @@ def topic_offset_coverage(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def late_message_report(
-    spark: SparkSession, folder: str, block_offsets: int = 1_000_000
-) -> DataFrame:
-    """How far each message's time lags behind earlier messages of its partition.
+def newest_before(envelopes: DataFrame, block_offsets: int = 1_000_000) -> DataFrame:
+    """Distinct messages with ``newest_before``, the latest time among smaller offsets of their partition.
 
-    The running maximum of earlier timestamps is computed per block of
-    ``block_offsets`` offsets and carried across blocks from a small per-block
-    summary, so no task ever holds a whole topic partition.
+    ``envelopes`` has the message id and ``timestamp``. The running maximum is
+    computed per block of ``block_offsets`` offsets and carried across blocks
+    from a small per-block summary, so no task ever holds a whole topic
+    partition.
     """
-    env = topic_envelopes(spark, folder).select(*MESSAGE_ID, "timestamp")
-    messages = distinct_messages(env).withColumn(
-        "block", F.floor(F.col("offset") / F.lit(block_offsets))
-    )
+    messages = distinct_messages(envelopes).withColumn("block", F.floor(F.col("offset") / F.lit(block_offsets)))
     part = ["topic", "partition"]
     blocks = messages.groupBy(*part, "block").agg(F.max("timestamp").alias("block_max"))
     before_block = Window.partitionBy(*part).orderBy("block").rowsBetween(
@@ -614,8 +610,16 @@ def late_message_report(
     lagged = messages.withColumn("earlier", F.max("timestamp").over(within)).join(
         carried, on=[*part, "block"], how="left"
     )
-    prev_max = F.greatest("earlier", "carry")
-    behind = (F.unix_micros(prev_max) - F.unix_micros(F.col("timestamp"))) / F.lit(1_000_000.0)
+    return lagged.withColumn("newest_before", F.greatest("earlier", "carry")).drop("block", "earlier", "carry")
+
+
+def late_message_report(
+    spark: SparkSession, folder: str, block_offsets: int = 1_000_000
+) -> DataFrame:
+    """How far each message's time lags behind earlier messages of its partition."""
+    env = topic_envelopes(spark, folder).select(*MESSAGE_ID, "timestamp")
+    lagged = newest_before(env, block_offsets)
+    behind = (F.unix_micros("newest_before") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
     return (
         lagged.select("partition", "offset", "timestamp", behind.alias("behind_seconds"))
         .where(F.col("behind_seconds") > 0)

@@ -20,8 +20,8 @@ from pyspark.errors import StreamingQueryException
 from pinsight.config import run_folder
 from pinsight.operators.latest import latest_by_key
 from pinsight.plans.ingest import run_ingest
-from pinsight.plans.topic import rank_categories_per_window
-from pinsight.schema import ENVELOPE, POSITION_FIELDS, POST_FIELDS, RAW_POST
+from pinsight.plans.topic import newest_before, rank_categories_per_window
+from pinsight.schema import ENVELOPE, MESSAGE_ID, POSITION_FIELDS, POST_FIELDS, RAW_POST, WATERMARK
 from pinsight.sinks.tables import (
     BATCH_COLUMN,
     append_batches,
@@ -35,6 +35,7 @@ from pinsight.sources.tables import topic_envelopes
 from pinsight.sources.topic import envelope_file_stream, topic_table_stream
 from pinsight.streaming.pipelines import (
     CLEAN_COLUMNS,
+    FOLLOWER_FIELDS,
     JSON_TIMESTAMP,
     BatchWriter,
     archive_query,
@@ -47,6 +48,7 @@ from pinsight.streaming.pipelines import (
     window_followers,
     window_followers_query,
 )
+from pinsight.streaming.redelivery import pass_once
 from pinsight.streaming.replay import land_for_replay, replay_stream
 
 # Lake record written by the archiver: object key, raw post, delivery position.
@@ -176,7 +178,7 @@ def stream_category_mean_followers(
     """Streaming job: running mean follower count per category, replacing its table every trigger."""
     run = run_folder(spark, "category_mean_followers")
     table = table or f"{run}/category_mean_followers"
-    means = category_mean_followers(cleaned_stream(topic_table_stream(spark, folder)))
+    means = category_mean_followers(cleaned_stream(topic_table_stream(spark, folder), fields=FOLLOWER_FIELDS))
     checkpoint = checkpoint or f"{run}/checkpoint"
     _await(start_batches(means, replace_snapshot(table), checkpoint, output_mode="complete"))
     return spark.read.parquet(table)
@@ -192,7 +194,7 @@ def stream_category_counts_console(
     source.
     """
     checkpoint = checkpoint or f"{run_folder(spark, 'category_counts_console')}/checkpoint"
-    counts = category_counts(cleaned_stream(topic_table_stream(spark, folder)))
+    counts = category_counts(cleaned_stream(topic_table_stream(spark, folder), fields=("category",)))
     _await(start_batches(counts, console_preview(), checkpoint, output_mode="complete"))
     return running_counts_from_state(spark, checkpoint)
 
@@ -211,7 +213,8 @@ def stream_counts_restart(
     """Running count stopped after a micro-batch and restarted from its checkpoint."""
     run = run_folder(spark, "counts_restart")
     table = f"{run}/category_popularity"
-    counts = category_counts(cleaned_stream(_capped_replay(spark, folder, cap, run, ordered=False), deduplicate=False))
+    replay = _capped_replay(spark, folder, cap, run, ordered=False)
+    counts = category_counts(cleaned_stream(replay, deduplicate=False, fields=("category",)))
 
     def start(writer: BatchWriter):
         return start_batches(counts, writer, f"{run}/checkpoint", output_mode="complete")
@@ -245,7 +248,7 @@ def legacy_mean_followers_table(spark: SparkSession, folder: str) -> DataFrame:
     """
     run = run_folder(spark, "legacy_window_table")
     table = f"{run}/mean_followers_per_category"
-    stats = window_followers(cleaned_stream(topic_table_stream(spark, folder)))
+    stats = window_followers(cleaned_stream(topic_table_stream(spark, folder), fields=FOLLOWER_FIELDS))
     legacy = stats.select("category", F.col("max_follower_count").alias("mean_follower_count"))
     _await(start_batches(legacy, append_batches(table), f"{run}/checkpoint"))
     return _read_batches(spark, table, ("category", "mean_follower_count"))
@@ -259,7 +262,7 @@ def stream_top_category_per_window(spark: SparkSession, folder: str, k: int = 1)
     """
     run = run_folder(spark, "top_category_stream")
     stats_table, winners_table = f"{run}/window_stats", f"{run}/top_category"
-    stats = window_followers(cleaned_stream(topic_table_stream(spark, folder)))
+    stats = window_followers(cleaned_stream(topic_table_stream(spark, folder), fields=FOLLOWER_FIELDS))
     winners = append_batches(winners_table)
 
     def write_winners(batch: DataFrame, batch_id: int) -> None:
@@ -276,7 +279,8 @@ def stream_window_followers_incremental(spark: SparkSession, folder: str, cap: i
     """The window job fed at most ``cap`` messages per micro-batch from a landed replay."""
     run = run_folder(spark, "window_incremental")
     table = f"{run}/window_stats"
-    stats = window_followers(cleaned_stream(_capped_replay(spark, folder, cap, run), deduplicate=False))
+    replay = _capped_replay(spark, folder, cap, run)
+    stats = window_followers(cleaned_stream(replay, deduplicate=False, fields=FOLLOWER_FIELDS))
     _await(start_batches(stats, append_batches(table), f"{run}/checkpoint"))
     return _read_batches(spark, table, WINDOW_COLUMNS)
 
@@ -291,7 +295,8 @@ def stream_windows_restart(
     """
     run = run_folder(spark, "windows_restart")
     table = f"{run}/window_stats"
-    stats = window_followers(cleaned_stream(_capped_replay(spark, folder, cap, run), deduplicate=False))
+    replay = _capped_replay(spark, folder, cap, run)
+    stats = window_followers(cleaned_stream(replay, deduplicate=False, fields=FOLLOWER_FIELDS))
 
     def start(writer: BatchWriter):
         return start_batches(stats, writer, f"{run}/checkpoint")
@@ -309,7 +314,8 @@ def stream_late_rows_dropped(spark: SparkSession, folder: str, cap: int = 50) ->
     """
     run = run_folder(spark, "late_rows")
     table = f"{run}/window_stats"
-    stats = window_followers(cleaned_stream(_capped_replay(spark, folder, cap, run), deduplicate=False))
+    replay = _capped_replay(spark, folder, cap, run)
+    stats = window_followers(cleaned_stream(replay, deduplicate=False, fields=FOLLOWER_FIELDS))
     key = "spark.sql.streaming.numRecentProgressUpdates"
     previous = spark.conf.get(key, None)
     spark.conf.set(key, str(1 << 30))
@@ -335,6 +341,34 @@ def stream_late_rows_dropped(spark: SparkSession, folder: str, cap: int = 50) ->
     return spark.createDataFrame(rows, schema).withColumn("watermark", F.to_timestamp("watermark"))
 
 
+# ------------------------------------------------------------ re-deliveries
+
+
+def stream_dedup_within_watermark(
+    spark: SparkSession,
+    folder: str,
+    delay: str = WATERMARK,
+    table: str | None = None,
+    checkpoint: str | None = None,
+) -> DataFrame:
+    """Streaming job: append every message once to a table, whatever is delivered again.
+
+    Returns one row per message of the topic: its position and time, ``late``
+    if a message before it in its partition is newer by ``delay`` or more, and
+    ``kept`` if it was passed on. Only late ones may be missing.
+    """
+    run = run_folder(spark, "deduplicated")
+    table = table or f"{run}/messages"
+    messages = pass_once(topic_table_stream(spark, folder), delay)
+    _await(start_batches(messages, append_batches(table), checkpoint or f"{run}/checkpoint"))
+    kept = spark.read.parquet(table).select(*MESSAGE_ID, F.lit(True).alias("kept"))
+    late = F.coalesce(F.col("newest_before") >= F.col("timestamp") + F.expr(f"INTERVAL '{delay}'"), F.lit(False))
+    seen = newest_before(topic_envelopes(spark, folder).select(*MESSAGE_ID, "timestamp"))
+    return seen.join(kept, list(MESSAGE_ID), "left").select(
+        *MESSAGE_ID, "timestamp", late.alias("late"), F.coalesce("kept", F.lit(False)).alias("kept")
+    )
+
+
 # ------------------------------------------------------------------ replay
 
 
@@ -400,7 +434,7 @@ def ingest_archive_end_to_end(spark: SparkSession, folder: str) -> DataFrame:
     run_ingest(spark, folder, topic=topic, quarantine=f"{run}/quarantine")
     lake = f"{run}/lake"
     envelopes = envelope_file_stream(spark, topic.messages, "*.parquet")
-    _await(archive_query(envelopes, lake, f"{run}/checkpoint"))
+    _await(archive_query(envelopes, lake, f"{run}/checkpoint", deduplicate=False))
     stored = read_json_lake(spark, lake, LAKE_RECORD).where(F.col("index").isNotNull())
     receipts = spark.read.parquet(topic.receipts).select("topic", "partition", "offset", "request_id")
     joined = stored.join(receipts, on=["topic", "partition", "offset"])

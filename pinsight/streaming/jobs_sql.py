@@ -30,6 +30,12 @@ FROM ({CLOSED_WINDOW_FOLLOWER_STATS})
 WHERE category IS NOT NULL AND mean_follower_count IS NOT NULL
 QUALIFY rank <= 1"""
 
+DELIVERED_MESSAGES = """SELECT topic, "partition", "offset", "timestamp",
+  coalesce(max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+    ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= "timestamp" + INTERVAL 5 MINUTE, false) AS late,
+  true AS kept
+FROM (SELECT DISTINCT topic, "partition", "offset", "timestamp" FROM pin_topic)"""
+
 DISTINCT_ENVELOPES = "SELECT DISTINCT * FROM pin_topic"
 
 ARCHIVED_RAW_MESSAGES = f"""WITH {DECODED_MESSAGES}
@@ -61,6 +67,7 @@ STREAMING_SQL = {
     "stream_window_followers": CLOSED_WINDOW_FOLLOWER_STATS,
     "legacy_mean_followers_table": LEGACY_MEAN_FOLLOWERS_TABLE,
     "stream_top_category_per_window": TOP_CATEGORY_PER_CLOSED_WINDOW,
+    "stream_dedup_within_watermark": DELIVERED_MESSAGES,
     "stream_rate_limited_replay": DISTINCT_ENVELOPES,
     "stream_archive_raw_messages": ARCHIVED_RAW_MESSAGES,
     "archive_topic_to_lake": CURRENT_ARCHIVED_POSTS,

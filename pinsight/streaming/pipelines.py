@@ -2,8 +2,7 @@
 
 Each pipeline is the batch cleaning applied to a stream, plus one sink:
 
-- posts: cleaned posts appended per micro-batch (stateless apart from
-  de-duplication of re-delivered messages);
+- posts: cleaned posts appended per micro-batch;
 - category counts: a running count per category, re-published in full after
   every trigger (complete mode);
 - window followers: per category and closed 30-minute window of message
@@ -11,9 +10,9 @@ Each pipeline is the batch cleaning applied to a stream, plus one sink:
   5-minute watermark passes the window end (append mode);
 - archive: raw messages landed in the lake as JSON records.
 
-De-duplication of re-delivered messages keys on (topic, partition, offset).
-Kafka never re-delivers an offset into a query, so for a Kafka source it can
-be turned off; for replays of landed copies it keeps state per message id.
+Landed copies of a topic can deliver a message again; each is passed on once
+(see :mod:`pinsight.streaming.redelivery`). Kafka never re-delivers an offset
+into a query, so for a Kafka source this can be turned off.
 
 The ``*_query`` functions start a pipeline on any envelope stream with a
 checkpoint and a writer, so the same code serves Kafka in production and
@@ -22,7 +21,7 @@ file-backed topics in tests.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,16 +34,19 @@ from pinsight.operators.messages import (
     clean_posts,
     decode_messages,
     decode_payloads,
-    distinct_messages,
-    drop_empty_posts,
+    empty_post,
 )
-from pinsight.schema import MESSAGE_ID, POSITION_FIELDS, POST_FIELDS, WATERMARK, WINDOW
+from pinsight.schema import CONTENT_FIELDS, MESSAGE_ID, POSITION_FIELDS, POST_FIELDS, WATERMARK, WINDOW
+from pinsight.streaming.redelivery import pass_once
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 # Columns of a cleaned post row: the eleven fields and the delivery position.
 CLEAN_COLUMNS = (*POST_FIELDS, *POSITION_FIELDS)
 
+# Post fields that the follower statistics read.
+FOLLOWER_FIELDS = ("category", "follower_count")
+
 # Lake archives are laid out by UTC day of message time, one folder per day.
 ARCHIVE_PARTITION = "day"
 
@@ -52,10 +54,19 @@ ARCHIVE_PARTITION = "day"
 JSON_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
-def cleaned_stream(envelopes: DataFrame, deduplicate: bool = True) -> DataFrame:
-    """Decoded, cleaned, non-empty posts with topic and position, one row per message."""
-    cleaned = drop_empty_posts(clean_posts(decode_messages(envelopes)))
-    return distinct_messages(cleaned) if deduplicate else cleaned
+def cleaned_stream(
+    envelopes: DataFrame, deduplicate: bool = True, fields: Sequence[str] = POST_FIELDS
+) -> DataFrame:
+    """Decoded, cleaned, non-empty posts with topic and position, one row per message.
+
+    ``fields`` are the post fields that the pipeline reads; no others are
+    parsed but those that tell whether a post is empty, nor kept.
+    """
+    needed = [f for f in POST_FIELDS if f in fields or f in CONTENT_FIELDS]
+    cleaned = clean_posts(decode_messages(envelopes, needed))
+    kept = [c for c in cleaned.columns if c in fields or c not in POST_FIELDS]
+    marked = cleaned.select(*kept, empty_post().alias("_empty"))
+    return (pass_once(marked) if deduplicate else marked).where(~F.col("_empty")).select(*kept)
 
 
 def category_counts(cleaned: DataFrame) -> DataFrame:
@@ -107,20 +118,19 @@ def archive_records(envelopes: DataFrame, deduplicate: bool = True) -> DataFrame
         "topic",
         utc_day(F.col("timestamp")).alias(ARCHIVE_PARTITION),
     )
-    return distinct_messages(records) if deduplicate else records
+    return pass_once(records) if deduplicate else records
 
 
 def post_records(envelopes: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Decoded, uncleaned posts with an index, as lake records with object key and position."""
-    decoded = decode_messages(envelopes).where(F.col("index").isNotNull())
-    records = decoded.select(
+    records = decode_messages(envelopes).select(
         object_key(F.col("index")).alias("object_key"),
         *POST_FIELDS,
         *POSITION_FIELDS,
         "topic",
         utc_day(F.col("timestamp")).alias(ARCHIVE_PARTITION),
     )
-    return distinct_messages(records) if deduplicate else records
+    return (pass_once(records) if deduplicate else records).where(F.col("index").isNotNull())
 
 
 def start_batches(
@@ -188,7 +198,7 @@ def category_counts_query(
     envelopes: DataFrame, writer: BatchWriter, checkpoint: str, deduplicate: bool = True, **options
 ) -> StreamingQuery:
     """Start the running count per category; ``writer`` receives the complete table each trigger."""
-    counts = category_counts(cleaned_stream(envelopes, deduplicate))
+    counts = category_counts(cleaned_stream(envelopes, deduplicate, ("category",)))
     return start_batches(counts, writer, checkpoint, output_mode="complete", **options)
 
 
@@ -196,7 +206,7 @@ def window_followers_query(
     envelopes: DataFrame, writer: BatchWriter, checkpoint: str, deduplicate: bool = True, **options
 ) -> StreamingQuery:
     """Start the window statistics pipeline; ``writer`` receives each closed window once."""
-    stats = window_followers(cleaned_stream(envelopes, deduplicate))
+    stats = window_followers(cleaned_stream(envelopes, deduplicate, FOLLOWER_FIELDS))
     return start_batches(stats, writer, checkpoint, **options)
 
 

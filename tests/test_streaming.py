@@ -28,6 +28,7 @@ ONE_PASS = [
     "stream_window_followers",
     "legacy_mean_followers_table",
     "stream_top_category_per_window",
+    "stream_dedup_within_watermark",
     "stream_archive_raw_messages",
     "archive_topic_to_lake",
     "ingest_archive_end_to_end",
