@@ -1,4 +1,4 @@
-"""Follow posts from the upstream table to the lake, and repair damaged lake objects."""
+"""Follow posts from the upstream table to the lake, repair damaged lake objects and erase unwanted ones."""
 
 from __future__ import annotations
 
@@ -8,16 +8,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinsight.config import run_folder
-from pinsight.functions.serialize import object_key, to_json_keep_nulls
+from pinsight.functions.contract import is_json_object, parse_body
+from pinsight.functions.serialize import object_key
 from pinsight.operators.latest import latest_by_key
 from pinsight.operators.messages import decode_messages, decode_payloads, distinct_messages
 from pinsight.plans.ingest import validated_requests
-from pinsight.plans.lake import lake_integrity_check
+from pinsight.plans.lake import as_objects, find_damage, keyed_lake
 from pinsight.plans.upstream import publishable_source_rows
 from pinsight.schema import MESSAGE_ID, POSITION_FIELDS, POST_FIELDS
 from pinsight.sinks.tables import write_table
 from pinsight.sources.lake import decoded_objects
-from pinsight.sources.tables import lake_objects, source_rows, topic_envelopes
+from pinsight.sources.tables import erasure_requests, lake_objects, source_rows, topic_envelopes
 
 #: Problems that a new body mends; a wrong size alone leaves the post readable.
 DAMAGED = ("empty_body", "bad_json", "no_index", "key_mismatch")
@@ -61,14 +62,15 @@ def keyed_index(key: Column) -> Column:
     return F.when(object_key(index) == key, index)
 
 
-def lake_repair(spark: SparkSession, folder: str, repairs: str | None = None) -> DataFrame:
+def lake_repair(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Replace damaged lake objects by the post's newest message or, failing that, its upstream row.
 
-    Replacements are written to ``repairs`` (by default a new folder under the
-    work root) as lake objects under the damaged ones' keys; no other object is
-    written. Returns every damaged object with its replacement, if any.
+    Each replacement takes the damaged object's place in ``lake`` (see
+    :func:`pinsight.plans.lake.keyed_lake`); no other object is written.
+    Returns every damaged object with its replacement, if any.
     """
-    damaged = lake_integrity_check(spark, folder).where(F.col("problem").isin(*DAMAGED))
+    objects = keyed_lake(spark, folder, lake)
+    damaged = find_damage(objects.read(spark)).where(F.col("problem").isin(*DAMAGED))
     damaged = damaged.withColumn("_index", keyed_index(F.col("object_key")))
     wanted = damaged.select(F.col("_index").alias("index"))
     fields = [c for c in POST_FIELDS if c != "index"]
@@ -83,11 +85,44 @@ def lake_repair(spark: SparkSession, folder: str, repairs: str | None = None) ->
         "object_key", "problem", origin.alias("repaired_from"), *[best[c].alias(c) for c in POST_FIELDS]
     )
     out = run_folder(spark, "lake_repair")
-    write_table(repaired, f"{out}/report")
-    report = spark.read.parquet(f"{out}/report")
-    body = to_json_keep_nulls(*POST_FIELDS)
-    objects = report.where(F.col("repaired_from").isNotNull()).select(
-        "object_key", F.current_timestamp().alias("last_modified"), F.octet_length(body).cast("bigint").alias("size_bytes"), body.alias("body")
-    )
-    write_table(objects, repairs or f"{out}/pin_lake.parquet")
+    write_table(repaired, out)
+    report = spark.read.parquet(out)
+    objects.replace(as_objects(report.where(F.col("repaired_from").isNotNull()), F.current_timestamp()))
     return report
+
+
+def lake_erasure(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
+    """Remove every lake object with a post of someone who asked for erasure.
+
+    An object is removed for a name if its body names that poster, or if its
+    body or key has the index of a post that is the poster's upstream. Names
+    compare exactly; NULL and empty ones match nothing. Removed objects lose
+    their content in ``lake`` (see :func:`pinsight.plans.lake.keyed_lake`) but
+    leave their key and date, which keeps them out when messages are merged
+    in later. So does the key of every post of such a name, stored or not.
+
+    Returns one row per request and object; a request without any has a NULL
+    ``object_key``. Objects that an earlier run removed are reported again.
+    """
+    objects = keyed_lake(spark, folder, lake)
+    requests = erasure_requests(spark, folder)
+    names = requests.where(F.col("poster_name") != "").select("poster_name").distinct()
+    posts = source_rows(spark, folder).join(names, "poster_name", "left_semi").select("index", "poster_name")
+
+    body = F.col("body")
+    is_object = is_json_object(body, parse_body(body))
+    named = F.when(is_object, F.from_json(body, "poster_name string")["poster_name"])
+    seen = decode_payloads(objects.rows(spark), body, keep=("object_key", "body"), fields=("index",))
+    seen = seen.select("object_key", "index", named.alias("poster_name"), keyed_index(F.substring_index("object_key", "/", -1)).alias("keyed"))
+    by_name = seen.join(names, "poster_name").select("poster_name", "object_key")
+    places = seen.select("object_key", F.explode(F.array_distinct(F.array_compact(F.array("index", "keyed")))).alias("index"))
+    by_post = places.join(posts, "index").select("poster_name", "object_key")
+    log = run_folder(spark, "lake_erasure")
+    write_table(by_name.union(by_post).distinct(), log)
+    found = spark.read.parquet(log)
+
+    barred = found.select("object_key").union(posts.select(object_key(F.col("index")))).distinct()
+    dated = barred.join(objects.rows(spark).select("object_key", "last_modified"), "object_key", "left")
+    emptied = dated.select("object_key", "last_modified", F.lit(0).cast("bigint").alias("size_bytes"), F.lit("").alias("body"))
+    objects.replace(emptied, removed=F.lit(True))
+    return requests.join(found, "poster_name", "left").select("erasure_id", "requested_at", "object_key")

@@ -55,3 +55,19 @@ posts AS (
 ),
 best AS (SELECT * FROM posts QUALIFY row_number() OVER (PARTITION BY "index" ORDER BY origin DESC) = 1)
 SELECT object_key, problem, origin AS repaired_from, {POST_COLUMNS} FROM keyed LEFT JOIN best ON "index" = n"""
+
+LAKE_ERASURE = f"""WITH {LAKE_OBJECTS},
+seen AS (
+  SELECT object_key, "index", json_extract_string(CASE WHEN is_object THEN body ELSE '{{}}' END, '$.poster_name') AS named,
+    regexp_extract(object_key, '[^/]*$') AS file,
+    TRY_CAST(regexp_extract(object_key, 'pin_(-?[0-9]+)\\.json$', 1) AS BIGINT) AS n
+  FROM lake_decoded
+),
+found AS (
+  SELECT named AS poster_name, object_key FROM seen WHERE named <> ''
+  UNION
+  SELECT s.poster_name, object_key FROM seen JOIN pin_source s
+    ON s."index" = seen."index" OR (s."index" = n AND file = 'pin_' || CAST(n AS VARCHAR) || '.json')
+  WHERE s.poster_name <> ''
+)
+SELECT erasure_id, requested_at, object_key FROM pin_erasures LEFT JOIN found USING (poster_name)"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pinsight.config import run_folder
@@ -17,7 +17,8 @@ from pinsight.operators.messages import (
     drop_empty_posts,
     missing_tags,
 )
-from pinsight.schema import POSITION_FIELDS, POST_FIELDS
+from pinsight.schema import LAKE_OBJECT, POSITION_FIELDS, POST_FIELDS
+from pinsight.sinks.keyed import KeyedTable
 from pinsight.sinks.tables import write_table
 from pinsight.sources.lake import current_lake_records, read_json_lake
 from pinsight.sources.tables import lake_objects, topic_envelopes
@@ -66,13 +67,26 @@ def lake_category_summary(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def lake_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+def keyed_lake(spark: SparkSession, folder: str, lake: str | None = None) -> KeyedTable:
+    """The lake with its objects in reach by key: ``lake``, or else a new copy of the stored objects under the work root."""
+    if lake:
+        return KeyedTable(lake, "object_key", LAKE_OBJECT)
+    copy = KeyedTable(run_folder(spark, "lake"), "object_key", LAKE_OBJECT)
+    return copy.create(lake_objects(spark, folder))
+
+
+def as_objects(posts: DataFrame, modified: Column) -> DataFrame:
+    """Raw posts with an ``object_key`` as lake objects, written at the time ``modified``."""
+    body = to_json_keep_nulls(*RAW_FIELDS)
+    return posts.select("object_key", modified.alias("last_modified"), F.octet_length(body).cast("bigint").alias("size_bytes"), body.alias("body"))
+
+
+def find_damage(objects: DataFrame) -> DataFrame:
     """Lake objects failing a check, with the first problem found.
 
     Checks in order: stray key, empty body, body not one JSON object, no
     decodable index, key not matching the index, size not matching the body.
     """
-    objects = lake_objects(spark, folder)
     decoded = decode_payloads(
         objects, F.col("body"), keep=("object_key", "size_bytes", "body"), fields=("index",)
     ).select("object_key", "size_bytes", "body", "index")
@@ -88,6 +102,11 @@ def lake_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     return decoded.select("object_key", problem.alias("problem")).where(F.col("problem").isNotNull())
 
 
+def lake_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lake object that fails a check, with the first problem found."""
+    return find_damage(lake_objects(spark, folder))
+
+
 def topic_current_records(spark: SparkSession, folder: str) -> DataFrame:
     """Newest raw record per post index among topic messages, with its position."""
     decoded = decode_messages(topic_envelopes(spark, folder)).where(F.col("index").isNotNull())
@@ -95,54 +114,38 @@ def topic_current_records(spark: SparkSession, folder: str) -> DataFrame:
     return latest_by_key(decoded, "index", order=POSITION_FIELDS, keep=keep)
 
 
-def lake_upsert_from_topic(
-    spark: SparkSession, folder: str, changes: str | None = None
-) -> DataFrame:
+def lake_upsert_from_topic(spark: SparkSession, folder: str, lake: str | None = None) -> DataFrame:
     """Merge the topic's newest message per index into the lake.
 
     Per index the record with the later date wins (lake records are dated by
     write time, topic records by message time); on equal dates the topic
-    wins. Objects whose winner is a topic record with different content are
-    written to ``changes`` (by default a new folder under the work root) as
-    lake objects; unchanged objects are not rewritten. Returns the merged
-    lake, one row per index.
+    wins. Where a message with other content wins, it replaces the post's
+    object in ``lake`` (see :func:`keyed_lake`). All other objects keep their
+    files, and so do removed ones: what was erased stays out. Returns one row
+    per index with its current record.
     """
-    lake = current_lake_records(lake_objects(spark, folder)).select(
-        *RAW_FIELDS, F.col("last_modified").alias("updated_at"), F.lit("lake").alias("origin"),
-        F.lit(0).alias("_prefer"),
+    objects = keyed_lake(spark, folder, lake)
+    stored = current_lake_records(objects.read(spark)).select(
+        *RAW_FIELDS, F.col("last_modified").alias("updated_at"), F.lit("lake").alias("origin")
     )
     topic = topic_current_records(spark, folder).select(
-        *RAW_FIELDS, F.col("timestamp").alias("updated_at"), F.lit("topic").alias("origin"),
-        F.lit(1).alias("_prefer"),
-    )
-    both = lake.unionByName(topic)
-    content = F.sha2(to_json_keep_nulls(*RAW_FIELDS), 256)
-    keep = [c for c in RAW_FIELDS if c != "index"] + ["origin"]
-    merged = latest_by_key(
-        both.withColumn("_content", content),
-        "index",
-        order=("updated_at", "_prefer"),
-        keep=[*keep, "_content"],
+        *RAW_FIELDS, F.col("timestamp").alias("updated_at"), F.lit("topic").alias("origin")
     )
-    stored = lake.select("index", content.alias("_stored"))
-    result = merged.select(
-        object_key(F.col("index")).alias("object_key"), *RAW_FIELDS, "updated_at", "origin", "_content"
-    )
-    target = changes or run_folder(spark, "lake_changes")
-    changed = result.join(stored, on="index", how="left").where(
-        (F.col("origin") == "topic") & ~F.col("_content").eqNullSafe(F.col("_stored"))
-    )
-    body = to_json_keep_nulls(*RAW_FIELDS)
-    write_table(
-        changed.select(
-            "object_key",
-            F.col("updated_at").alias("last_modified"),
-            F.octet_length(body).cast("bigint").alias("size_bytes"),
-            body.alias("body"),
-        ),
-        target,
+    erased = objects.rows(spark).where("removed").select("object_key")
+    post = F.struct(*RAW_FIELDS)
+    record = F.struct("updated_at", "origin", post.alias("post"))  # "topic" sorts behind "lake"
+    both = stored.unionByName(topic).groupBy("index").agg(
+        F.max(record).alias("newest"), F.max(F.when(F.col("origin") == "lake", post)).alias("stored")
     )
-    return result.drop("_content")
+    merged = both.select(
+        object_key(F.col("index")).alias("object_key"), "newest.post.*", "newest.updated_at", "newest.origin",
+        (~F.col("newest.post").eqNullSafe(F.col("stored"))).alias("changed"),
+    ).join(erased, "object_key", "left_anti")
+    report = run_folder(spark, "lake_upsert")
+    write_table(merged, report)
+    merged = spark.read.parquet(report)
+    objects.replace(as_objects(merged.where("changed"), F.col("updated_at")))
+    return merged.drop("changed")
 
 
 def lake_compaction(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:

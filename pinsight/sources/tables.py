@@ -36,3 +36,8 @@ def ingest_requests(spark: SparkSession, folder: str) -> DataFrame:
 def lake_objects(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lake objects: object key, write time, size and JSON body."""
     return read_table(spark, folder, "pin_lake")
+
+
+def erasure_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Posters' requests to have their posts erased: number, time and poster name."""
+    return read_table(spark, folder, "pin_erasures")

@@ -13,7 +13,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-PIN_TABLES = ("pin_source", "pin_requests", "pin_topic", "pin_lake")
+PIN_TABLES = ("pin_source", "pin_requests", "pin_topic", "pin_lake", "pin_published", "pin_erasures")
 
 
 def data_dir() -> str:

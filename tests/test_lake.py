@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pinsight.plans import lake
 from pinsight.plans.lake_sql import LAKE_SQL
+from pinsight.schema import LAKE_OBJECT
+from pinsight.sinks.keyed import KeyedTable
 from pinsight.sources.tables import lake_objects
 from tests.conftest import assert_same_rows, table_folder
 
@@ -27,15 +29,19 @@ def test_inferred_read_covers_every_non_empty_object(spark):
     assert "category" in inferred.columns and "index" in inferred.columns
 
 
-def test_upsert_writes_only_changed_objects(spark, tmp_path):
+def test_upsert_replaces_only_changed_objects(spark, tmp_path):
     path = table_folder("odd")
-    target = str(tmp_path / "changes")
-    merged = lake.lake_upsert_from_topic(spark, path, changes=target)
-    changes = spark.read.parquet(target)
+    stored = KeyedTable(str(tmp_path / "lake"), "object_key", LAKE_OBJECT).create(lake_objects(spark, path))
+    before = {r.object_key: r for r in stored.read(spark).collect()}
+    merged = {tuple(r) for r in lake.lake_upsert_from_topic(spark, path, stored.path).collect()}
+    after = {r.object_key: r for r in stored.read(spark).collect()}
     reconcile = lake.lake_topic_reconcile(spark, path)
-    expected = reconcile.where(F.col("status").isin("topic_only", "topic_newer")).count()
-    assert changes.count() == expected
-    assert merged.where(F.col("origin") == "topic").count() >= expected
+    expected = reconcile.where(F.col("status").isin("topic_only", "topic_newer"))
+    assert {k for k in after if after[k] != before.get(k)} == {f"pin_{r[0]}.json" for r in expected.select("index").collect()}
+    assert set(before) <= set(after)
+    files = sorted(stored.rows(spark).inputFiles())
+    assert {tuple(r) for r in lake.lake_upsert_from_topic(spark, path, stored.path).collect()} == merged
+    assert sorted(stored.rows(spark).inputFiles()) == files
 
 
 def test_daily_job_previews_untagged_rows_and_schema(spark, capsys):
