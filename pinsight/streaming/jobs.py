@@ -48,6 +48,7 @@ from pinsight.streaming.pipelines import (
     window_followers,
     window_followers_query,
 )
+from pinsight.streaming.progress import ProgressTable
 from pinsight.streaming.redelivery import pass_once
 from pinsight.streaming.replay import land_for_replay, replay_stream
 
@@ -105,6 +106,8 @@ def _run_with_restart(start: Callable[[BatchWriter], object], writer: BatchWrite
     except StreamingQueryException as failure:
         if PLANNED_STOP not in str(failure):
             raise
+    else:
+        raise RuntimeError(f"the query ended before micro-batch {stop_after}, where it was to stop")
     _await(start(writer))
 
 
@@ -305,40 +308,23 @@ def stream_windows_restart(
     return _read_batches(spark, table, WINDOW_COLUMNS)
 
 
+def late_rows_dropped(envelopes: DataFrame, run: str) -> DataFrame:
+    """Run the window job on distinct messages; returns what each micro-batch read and dropped as too late."""
+    stats = window_followers(cleaned_stream(envelopes, deduplicate=False, fields=FOLLOWER_FIELDS))
+    with ProgressTable(envelopes.sparkSession, f"{run}/progress", run) as progress:
+        _await(start_batches(stats, append_batches(f"{run}/window_stats"), f"{run}/checkpoint", name=run))
+    return progress.read()
+
+
 def stream_late_rows_dropped(spark: SparkSession, folder: str, cap: int = 50) -> DataFrame:
     """Per micro-batch of a capped replay, the rows the window job drops as too late.
 
-    Counts come from the stateful operators' progress metrics; one row per
-    micro-batch: batch id, input rows, rows dropped by the watermark and the
-    watermark in force.
+    Counts come from the stateful operators' progress figures, which are
+    written to a table while the query runs; one row per micro-batch: batch
+    id, input rows, rows dropped by the watermark and the watermark in force.
     """
     run = run_folder(spark, "late_rows")
-    table = f"{run}/window_stats"
-    replay = _capped_replay(spark, folder, cap, run)
-    stats = window_followers(cleaned_stream(replay, deduplicate=False, fields=FOLLOWER_FIELDS))
-    key = "spark.sql.streaming.numRecentProgressUpdates"
-    previous = spark.conf.get(key, None)
-    spark.conf.set(key, str(1 << 30))
-    try:
-        query = start_batches(stats, append_batches(table), f"{run}/checkpoint")
-        _await(query)
-        progress = query.recentProgress
-    finally:
-        if previous is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, previous)
-    rows = [
-        (
-            int(p.batchId),
-            int(p.numInputRows),
-            int(sum(op.numRowsDroppedByWatermark for op in p.stateOperators)),
-            p.eventTime.get("watermark"),
-        )
-        for p in progress
-    ]
-    schema = "batch_id BIGINT, input_rows BIGINT, late_rows_dropped BIGINT, watermark STRING"
-    return spark.createDataFrame(rows, schema).withColumn("watermark", F.to_timestamp("watermark"))
+    return late_rows_dropped(_capped_replay(spark, folder, cap, run), run)
 
 
 # ------------------------------------------------------------ re-deliveries
@@ -380,9 +366,8 @@ def stream_rate_limited_replay(spark: SparkSession, folder: str, cap: int = 50)
     run = run_folder(spark, "replay")
     table = f"{run}/envelopes"
     envelopes = _capped_replay(spark, folder, cap, run, ordered=False)
-    query = start_batches(envelopes, append_batches(table), f"{run}/checkpoint")
-    _await(query)
-    largest = max((p.numInputRows for p in query.recentProgress), default=0)
+    _await(start_batches(envelopes, append_batches(table), f"{run}/checkpoint"))
+    largest = spark.read.parquet(table).groupBy(BATCH_COLUMN).count().agg(F.max("count")).first()[0] or 0
     if largest > cap:
         raise RuntimeError(f"a micro-batch held {largest} messages, more than {cap}")
     return _read_batches(spark, table, ENVELOPE.fieldNames())

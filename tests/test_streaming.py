@@ -12,6 +12,7 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pinsight.sinks.tables import append_batches
 from pinsight.sources.topic import envelope_file_stream
@@ -54,13 +55,6 @@ def test_console_mode_prints_every_trigger(spark, capsys):
     assert "Batch: 0" in out and "category|count|" in out
 
 
-def test_late_rows_are_counted(spark):
-    progress = jobs.stream_late_rows_dropped(spark, table_folder("sf0.001")).collect()
-    assert len(progress) >= 2
-    assert all(r.late_rows_dropped >= 0 for r in progress)
-    assert sum(r.input_rows for r in progress) > 0
-
-
 def _envelope(category, hh, mm, ss, followers, offset):
     # Made-up post for the watermark script; only the fields the window job reads matter.
     ts = dt.datetime(2024, 1, 1, hh, mm, ss, tzinfo=dt.timezone.utc)
@@ -89,7 +83,9 @@ WATERMARK_SCRIPT = [
 ]
 
 
-def test_watermark_closes_windows_in_order(spark, tmp_path):
+@pytest.fixture
+def watermark_stream(spark, tmp_path):
+    """The script as a stream, one file and micro-batch for each step."""
     source = tmp_path / "topic"
     os.makedirs(source)
     schema = pa.schema(
@@ -112,7 +108,11 @@ def test_watermark_closes_windows_in_order(spark, tmp_path):
         path = source / f"batch-{i}.parquet"
         pq.write_table(pa.Table.from_pylist(rows, schema=schema), path)
         os.utime(path, (1_000_000 + i, 1_000_000 + i))
-    stats = window_followers(cleaned_stream(envelope_file_stream(spark, str(source), "*.parquet", 1)))
+    return envelope_file_stream(spark, str(source), "*.parquet", 1)
+
+
+def test_watermark_closes_windows_in_order(spark, tmp_path, watermark_stream):
+    stats = window_followers(cleaned_stream(watermark_stream))
     table = str(tmp_path / "out")
     start_batches(stats, append_batches(table), str(tmp_path / "checkpoint")).awaitTermination()
     got = {
@@ -127,6 +127,23 @@ def test_watermark_closes_windows_in_order(spark, tmp_path):
     }
 
 
+def test_the_one_late_row_is_counted(tmp_path, watermark_stream):
+    progress = jobs.late_rows_dropped(watermark_stream, str(tmp_path / "run")).collect()
+    dropped = {r.batch_id: (r.input_rows, r.late_rows_dropped) for r in progress}
+    assert dropped == {0: (3, 0), 1: (1, 0), 2: (2, 0), 3: (1, 0), 4: (2, 1), 5: (1, 0), 6: (0, 0)}
+
+
+def test_replay_keeps_order_and_cap(spark, tmp_path):
+    """Offsets never go back from one micro-batch to the next, and none is over the cap."""
+    replay = jobs._capped_replay(spark, table_folder("sf0.001"), 50, str(tmp_path))
+    table = str(tmp_path / "out")
+    start_batches(replay, append_batches(table), str(tmp_path / "checkpoint")).awaitTermination()
+    batches = spark.read.parquet(table).groupBy("batch_id").agg(F.min("offset"), F.max("offset"), F.count("offset"))
+    found = sorted(tuple(r) for r in batches.collect())
+    assert len(found) > 5 and all(count <= 50 for *_, count in found)
+    assert all(before[2] <= after[1] for before, after in zip(found, found[1:]))
+
+
 def test_window_restart_emits_each_closed_window_once(spark):
     path = table_folder("sf0.001")
     restarted = jobs.stream_windows_restart(spark, path, stop_after=2)
