@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pinsight.config import work_root
+from pinsight.llm.columns import bring_back, set_aside
 from pinsight.llm.graphs import connected_components
 from pinsight.llm.shingles import shingle_set
 
@@ -281,5 +282,6 @@ def one_of_each(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame
     """
     groups = near_duplicates(docs.where(F.col("doc_id").isNotNull()), words, percent)
     repeated = groups.where("component_id <> doc_id").select("doc_id").distinct()
-    first = docs.where(F.col("doc_id").isNotNull()).join(repeated, "doc_id", "left_anti")
-    return first.dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where(F.col("doc_id").isNull()))
+    rows = set_aside(docs, "doc_id")
+    first = rows.where(F.col("doc_id").isNotNull()).join(repeated, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return bring_back(first.union(rows.where(F.col("doc_id").isNull())), docs.columns)

@@ -39,8 +39,11 @@ _CHUNK = 1_000_000
 @cache
 def _folded() -> np.ndarray:
     """Symbol of every code point: its lower-case letter, or the space."""
-    every = map(chr, range(0x110000))
-    return np.fromiter((ord(c.lower()[0]) & 0xFFFF if c.isalpha() else _SPACE for c in every), "u8", 0x110000)
+    def symbol(c: str) -> int:
+        code = ord(c.lower()[0])
+        return code if code >> BITS == 0 else code & 0x7FFF | 0x8000  # never the space
+
+    return np.fromiter((symbol(c) if c.isalpha() else _SPACE for c in map(chr, range(0x110000))), "u8", 0x110000)
 
 
 def grams(text: str) -> tuple[np.ndarray, np.ndarray]:

@@ -19,6 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from pinsight.llm.columns import OTHERS, bring_back, set_aside
+
 #: Phrases that are always reported, with their labels.
 BASE_PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -68,14 +70,62 @@ LICENSES = {
     "zlib": r"zlib(?: libpng)?",
     "zpl-2.1": rf"zope public license(?:{_VERSION} 2 1)?|zpl 2 1",
 }
+#: Words that every mention of a licence has one of.
+NAME_WORDS = {
+    "afl-3.0": ("academic free", "afl"),
+    "agpl-3.0": ("affero", "agpl"),
+    "apache-1.1": ("apache",),
+    "apache-2.0": ("apache",),
+    "artistic-2.0": ("artistic",),
+    "bsd-2-clause": ("bsd",),
+    "bsd-3-clause": ("bsd",),
+    "bsd-4-clause": ("bsd",),
+    "bsl-1.0": ("boost", "bsl"),
+    "busl-1.1": ("business source", "busl"),
+    "cc0-1.0": ("cc0", "commons zero"),
+    "cc-by-3.0": ("cc by", "commons attribution"),
+    "cc-by-4.0": ("cc by", "commons attribution"),
+    "cc-by-nc-4.0": ("cc by nc", "commons attribution non"),
+    "cc-by-nc-nd-4.0": ("cc by nc nd", "commons attribution non"),
+    "cc-by-nc-sa-4.0": ("cc by nc sa", "commons attribution non"),
+    "cc-by-nd-4.0": ("cc by nd", "commons attribution no"),
+    "cc-by-sa-3.0": ("cc by sa", "commons attribution share"),
+    "cc-by-sa-4.0": ("cc by sa", "commons attribution share"),
+    "cddl-1.0": ("common development", "cddl"),
+    "cecill-2.1": ("cecill",),
+    "epl-1.0": ("eclipse", "epl"),
+    "epl-2.0": ("eclipse", "epl"),
+    "eupl-1.2": ("european union public", "eupl"),
+    "gfdl-1.3": ("free documentation", "gfdl"),
+    "gpl-2.0": ("general public", "gpl"),
+    "gpl-3.0": ("general public", "gpl"),
+    "isc": (" isc ",),
+    "lgpl-2.1": ("lesser general", "library general", "lgpl"),
+    "lgpl-3.0": ("lesser general", "lgpl"),
+    "mit": (" mit ", " expat "),
+    "mpl-1.1": ("mozilla", "mpl"),
+    "mpl-2.0": ("mozilla", "mpl"),
+    "ms-pl": ("microsoft public", "ms pl"),
+    "odbl-1.0": ("database license", "odbl"),
+    "ofl-1.1": ("open font", "ofl"),
+    "php-3.01": ("php",),
+    "psf-2.0": ("python software", "psf"),
+    "unlicense": ("unlicense",),
+    "wtfpl": ("wtfpl", "what the fuck"),
+    "zlib": ("zlib",),
+    "zpl-2.1": ("zope", "zpl"),
+}
+#: Licences whose names are words or institutions too. Where only the name would tell, "license" must follow.
+AMBIGUOUS = ("isc", "mit", "psf-2.0")
 #: Openings that point to a licence by its name alone.
 POINTERS = ("subject to", "governed by", "see", "read")
 #: How a text applies a licence: pattern around its name, priority, confidence, keywords that every match holds.
+#: ``{named}`` is the name with "license" behind it, which only ambiguous names need.
 PHRASINGS = (
     (r"spdx license identifier (?:{name})", 5, 1.0, ("spdx",)),
     (r"(?:licensed|distributed|released|published|available|covered|provided) under (?:the )?(?:terms of )?(?:the )?(?:{name})(?: license)?", 4, 0.95, ("under",)),
-    (r"(?:terms|conditions) (?:and conditions )?of (?:the )?(?:{name})(?: license)?", 3, 0.85, ("of",)),
-    *((rf"{pointer} (?:the )?(?:{{name}})(?: license)?", 3, 0.7, (pointer,)) for pointer in POINTERS),
+    (r"(?:terms|conditions) (?:and conditions )?of (?:the )?{named}", 3, 0.85, ("of",)),
+    *((rf"{pointer} (?:the )?{{named}}", 3, 0.7, (pointer,)) for pointer in POINTERS),
     (r"(?:a|an|the|our|this) (?:{name}) licensed? (?:work|project|software|code|library|file|document|page|text)", 3, 0.8, ("license",)),
     (r"(?:{name}) license", 2, 0.6, ("license",)),
     (r"license (?:is )?(?:{name})", 2, 0.7, ("license",)),
@@ -105,20 +155,27 @@ class Signature:
     priority: int
     confidence: float
     keywords: tuple[str, ...] = ()
+    names: tuple[str, ...] = ("",)
 
     @cached_property
     def compiled(self) -> re.Pattern[bytes]:
         return re.compile(f"(?<= )(?:{self.pattern})(?= )".encode())
 
     @cached_property
-    def needed(self) -> tuple[bytes, ...]:
-        return tuple(word.encode() for word in self.keywords)
+    def needed(self) -> tuple[tuple[bytes, ...], ...]:
+        """Every match holds one text of each group."""
+        return tuple(tuple(text.encode() for text in group) for group in (self.names, *[(word,) for word in self.keywords]))
+
+
+def _named(label: str) -> str:
+    """Pattern of a licence's name where nothing else tells that it is one."""
+    return f"(?:{LICENSES[label]}) license" if label in AMBIGUOUS else f"(?:{LICENSES[label]})(?: license)?"
 
 
 def signatures() -> tuple[Signature, ...]:
     """All rules, the highest priority first: each phrasing for each licence, then the notices."""
     found = [
-        Signature(label, phrasing.format(name=name), priority, confidence, keywords)
+        Signature(label, phrasing.format(name=name, named=_named(label)), priority, confidence, keywords, NAME_WORDS[label])
         for label, name in LICENSES.items()
         for phrasing, priority, confidence, keywords in PHRASINGS
     ]
@@ -129,7 +186,7 @@ def signatures() -> tuple[Signature, ...]:
 #: Any text that a rule can match holds one of these.
 GATE = re.compile(
     "licen[cs]e|spdx|copyright|permission|redistribution|public domain|proprietary|warranty| under | terms of | conditions of "
-    f"| (?:{'|'.join(POINTERS)}) (?:the )?(?:{'|'.join(LICENSES.values())}) ".encode()
+    f"| (?:{'|'.join(POINTERS)}) (?:the )?(?:{'|'.join(map(_named, LICENSES))}) ".encode()
 )
 
 
@@ -171,7 +228,7 @@ def detect(joined: bytes, rules: Sequence[Signature]) -> list[Detection]:
     found = [
         Detection(rule.label, m.start(), m.end(), rule.priority, rule.confidence)
         for rule in rules
-        if all(map(has, rule.needed))
+        if all(any(map(has, group)) for group in rule.needed)
         for m in rule.compiled.finditer(joined)
     ]
     # Whatever contains a detection comes before it; of equal places, the highest priority first.
@@ -234,4 +291,5 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
 
     found = arrow_udf(run, ", ".join(f"{name} {kind}" for name, _, kind in _FIELDS)).asNondeterministic()
     names = [f[0] for f in _FIELDS]
-    return docs.withColumn("_found", found(F.col("text"))).select(*[c for c in docs.columns if c not in names], "_found.*")
+    scanned = set_aside(docs, "text").withColumn("_found", found(F.col("text")))
+    return bring_back(scanned.select("text", OTHERS, "_found.*"), docs.columns, *names)

@@ -20,6 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pinsight.llm.columns import OTHERS, bring_back, set_aside
 from pinsight.llm.words import word_count
 
 ID_BLOCKS = 256
@@ -78,14 +79,14 @@ def mix_sources(
     empty table gives an empty result. The same rows and seed give the same
     mix, however they are partitioned.
     """
-    sized = docs.withColumns(
+    sized = set_aside(docs, "doc_id", "text", "source").withColumns(
         {
             "size": word_count(F.col("text")),
             # Sorts in code-point order, NULL last.
             "_source": F.coalesce(F.concat(F.lit("0"), F.col("source")), F.lit("1")),
             "_block": F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(ID_BLOCKS)),
         }
-    ).drop("source_size", "target", "copies", "taken")
+    )
     cell = ["_source", "size", "_block"]
     cells = sized.groupBy(*cell).agg(F.count(F.lit(1)).alias("_rows"))
     by_size = cells.groupBy("_source", "size").agg(F.sum("_rows").alias("_rows"))
@@ -113,19 +114,17 @@ def mix_sources(
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = _uniform(F.lit(seed), F.col("_source"))
     crossed = F.floor(F.col("_rank") * expected + offset) - F.floor((F.col("_rank") - 1) * expected + offset)
-    return (
+    mixed = (
         sized.join(starts, cell)
         .withColumn("_rank", rank)
         .withColumn("copies", crossed.cast("bigint"))
         .withColumn("taken", F.col("copies") * F.col("size"))
-        .select(*[c for c in sized.columns if c not in ("size", "_source", "_block")], "size", "source_size", "target", "copies", "taken")
     )
+    added = ("size", "source_size", "target", "copies", "taken")
+    return bring_back(mixed.select("doc_id", "text", "source", OTHERS, *added), docs.columns, *added)
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:
     """One row for each copy that ``mix_sources`` takes; documents with none are left out."""
-    return (
-        mixed.where(F.col("copies") > 0)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-        .drop("_copy")
-    )
+    taken = set_aside(mixed.where(F.col("copies") > 0), "copies")
+    return bring_back(taken.select("*", F.explode(F.sequence(F.lit(1), F.col("copies")))).drop("col"), mixed.columns)

@@ -31,6 +31,8 @@ END_OF_TEXT = "<|endoftext|>"
 RANK_FILE = "byte_bpe_50k.tiktoken"
 ID_BYTES = 4
 _SPACE_IN_RUN = re.compile(r"\s ")
+#: Runs of the characters that the split pattern takes for white space, too long for it to go back over.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
 class ByteTokenizer:
@@ -52,6 +54,18 @@ class ByteTokenizer:
         self.remembered = remembered
 
     def encode(self, text: str) -> bytes:
+        if len(text) < 10_000:
+            return self._encode_part(text)
+        parts, begin = [], 0
+        for run in _LONG_SPACE.finditer(text):
+            # The last character of a run belongs to what follows, if anything does; the others are one piece.
+            end = run.end() - (run.end() < len(text))
+            ids = self.bpe._encode_single_piece(text[run.start() : end])
+            parts += [self._encode_part(text[begin : run.start()]), struct.pack(f"<{len(ids)}I", *ids)]
+            begin = end
+        return b"".join([*parts, self._encode_part(text[begin:])])
+
+    def _encode_part(self, text: str) -> bytes:
         if _SPACE_IN_RUN.search(text):
             return self._packed(text)
         known = self.known

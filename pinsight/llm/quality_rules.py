@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from pinsight.llm.columns import OTHERS, bring_back, set_aside
+
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 
@@ -176,5 +178,5 @@ def judge_quality(
     rows get equal verdicts and an empty table stays empty.
     """
     names = [*(MEASURES if measures else ()), "base_failed", "kept"]
-    judged = docs.withColumn("_verdict", _verdicts(rules, base, measures, sample)(F.col("text")))
-    return judged.select(*[c for c in docs.columns if c not in names], *[f"_verdict.{n}" for n in names])
+    judged = set_aside(docs, "text").withColumn("_verdict", _verdicts(rules, base, measures, sample)(F.col("text")))
+    return bring_back(judged.select("text", OTHERS, "_verdict.*"), docs.columns, *names)

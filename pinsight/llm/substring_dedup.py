@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from pinsight.llm.columns import OTHERS, bring_back, set_aside
 from pinsight.llm.fm_index import FMIndex
 from pinsight.llm.shingles import run_hashes, word_hashes
 from pinsight.llm.words import words_of
@@ -200,7 +201,7 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     given. NULL texts stay NULL. Rows with a NULL ``doc_id`` stay as they are
     and are no source for others; neither are rows of the same id.
     """
-    marked = docs.drop("n_removed").withColumn("text_id", F.xxhash64("text", F.length("text")))
+    marked = set_aside(docs, "doc_id", "text").withColumn("text_id", F.xxhash64("text", F.length("text")))
     texts = marked.where(F.col("doc_id").isNotNull())
     found = repeated_windows(texts.select("doc_id", "text", "text_id"), window)
 
@@ -218,6 +219,6 @@ def remove_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
 
     shorten = arrow_udf(cut, "text string, n_removed bigint").asNondeterministic()
     joined = texts.join(found, ["doc_id", "text_id"], "left").withColumn("_cut", shorten("text", "windows", "copied"))
-    kept = [F.col("_cut.text").alias("text") if c == "text" else F.col(c) for c in docs.columns if c != "n_removed"]
-    others = marked.where(F.col("doc_id").isNull()).drop("text_id").withColumn("n_removed", F.lit(0).cast("bigint"))
-    return joined.select(*kept, F.col("_cut.n_removed").alias("n_removed")).union(others)
+    shortened = joined.select("doc_id", OTHERS, "_cut.text", "_cut.n_removed")
+    others = marked.where(F.col("doc_id").isNull()).select("doc_id", OTHERS, "text", F.lit(0).cast("bigint").alias("n_removed"))
+    return bring_back(shortened.union(others), docs.columns, "n_removed")
