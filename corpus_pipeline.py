@@ -2,6 +2,11 @@
 
 Each stage takes the documents that the stage before it kept and returns them
 in the same columns; the last returns the pieces of training sequences.
+The stages read ``doc_id``, ``text`` and ``source`` and hand on all other
+columns as they are, whatever their names; only ``n_chars`` follows the text. A
+NULL text is an empty one, which the first stage rejects. Repeated rows are
+copies, of which one stays. From an empty table comes an empty result.
+
 Between stages the documents are written as Parquet in the session's shared
 folder, so a lost executor costs a part of one stage only.
 """
@@ -13,11 +18,13 @@ from pyspark.sql import functions as F
 
 from pinsight.config import run_folder
 from pinsight.llm import jaccard_join, mixing, packing, quality_rules, substring_dedup
+from pinsight.llm.columns import bring_back, set_aside
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that no quality rule rejects."""
-    return quality_rules.judge_quality(docs, measures=False).where("kept").select(docs.columns)
+    judged = quality_rules.judge_quality(set_aside(docs, "text"), measures=False)
+    return bring_back(judged.where("kept"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -27,13 +34,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the passages that an earlier one has."""
-    cut = substring_dedup.remove_repeats(docs)
-    return cut.withColumn("n_chars", F.length("text").cast("bigint")).select(docs.columns)
+    cut = bring_back(substring_dedup.remove_repeats(set_aside(docs, "doc_id", "text")), docs.columns)
+    return cut.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as their source's target weight asks for."""
-    return mixing.take_copies(mixing.mix_sources(docs)).select(docs.columns)
+    mixed = mixing.mix_sources(set_aside(docs, "doc_id", "text", "source"))
+    return bring_back(mixing.take_copies(mixed), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
