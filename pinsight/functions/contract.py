@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pinsight.functions.decode import number_as_sent
 from pinsight.schema import INTEGER_FIELDS, POST_FIELDS
 
 NOT_JSON = "not_json"
@@ -62,13 +63,15 @@ def _integer_value(value: Column, kind: Column, sql_type: str) -> Column:
     )
 
 
-def _text_value(value: Column, kind: Column) -> Column:
-    """Text from a JSON string or a number's text; NULL if it does not coerce."""
-    return F.when((kind == "STRING") | _is_number(kind), F.try_variant_get(value, "$", "string"))
+def _text_value(body: Column, name: str, value: Column, kind: Column) -> Column:
+    """Text from a JSON string or a number's literal text; NULL if it does not coerce."""
+    text = F.try_variant_get(value, "$", "string")
+    exact = (kind == "STRING") | ((kind == "BIGINT") & (text != "0"))
+    return F.when(exact, text).when(_is_number(kind), number_as_sent(body, name, text))
 
 
-def verdict_columns(is_object: Column, fields: dict[str, Column]) -> dict[str, Column]:
-    """Verdict, reason codes and coerced fields from a body's object test and field values.
+def verdict_columns(body: Column, is_object: Column, fields: dict[str, Column]) -> dict[str, Column]:
+    """Verdict, reason codes and coerced fields from a body, its object test and field values.
 
     ``fields`` maps each contract field to its VARIANT value (see
     :func:`field_value`). Returns ``reasons`` (ARRAY<STRING>), ``accepted``
@@ -83,7 +86,7 @@ def verdict_columns(is_object: Column, fields: dict[str, Column]) -> dict[str, C
             sql_type = "bigint" if name == "index" else "int"
             values[name] = _integer_value(value, kind, sql_type)
         else:
-            values[name] = _text_value(value, kind)
+            values[name] = _text_value(body, name, value, kind)
         missing[name] = value.isNull() | F.is_variant_null(value)
 
     field_codes = [
@@ -109,5 +112,5 @@ def validate_body(body: Column) -> dict[str, Column]:
     """
     parsed = parse_body(body)
     return verdict_columns(
-        is_json_object(body, parsed), {name: field_value(parsed, name) for name in POST_FIELDS}
+        body, is_json_object(body, parsed), {name: field_value(parsed, name) for name in POST_FIELDS}
     )

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 
-from pinsight.schema import PAYLOAD_SCHEMA, POST_FIELDS
+from pinsight.schema import PAYLOAD_SCHEMA, POST_FIELDS, TEXT_FIELDS
 
 # An integer written as text: optional sign, ASCII digits, nothing else.
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
@@ -27,6 +27,25 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 END_MARK = "_end"
 
 
+# How JSON parsers write numbers that they have taken apart: with a fraction or exponent, or as infinite. -0 becomes 0.
+NOT_INTEGER = r"^(?:-?[0-9]+(?:\.[0-9]+(?:E-?[0-9]+)?|E-?[0-9]+)|\"?-?Infinity\"?)\z"
+# Sorts behind all of them and before texts that start with a letter.
+BEHIND_NUMBERS = ":"
+
+
+def number_as_sent(text: Column, name: str, value: Column) -> Column:
+    """The literal text of a number in field ``name`` of JSON ``text``, where ``value``, as parsed, may differ from it.
+
+    Only values that look like such numbers are looked up, so ordinary texts
+    cost nothing. A key that is part of a string has escaped quotes and isn't
+    mistaken for the field. Without a number there, ``value`` stays.
+    """
+    token = rf'"{name}"\s*:\s*(-?[0-9][0-9.eE+-]*)\s*[,}}]'
+    # Named once only: what stands in a plan twice is worked out in advance, for every row.
+    last = F.try_element_at(F.regexp_extract_all(text, F.lit(token), F.lit(1)), F.lit(-1))
+    return F.coalesce(last, value)
+
+
 def utf8_text(payload: Column) -> Column:
     """Binary payload as text; invalid UTF-8 byte sequences become U+FFFD."""
     return F.call_function("make_valid_utf8", payload.cast("string"))
@@ -62,12 +81,15 @@ def parse_payload(text: Column, fields: Sequence[str] = POST_FIELDS) -> Column:
     return F.get(whole, F.lit(0))
 
 
-def post_columns(prefix: str = "", fields: Sequence[str] = POST_FIELDS) -> list[Column]:
-    """Typed post fields from parser output columns named ``prefix + field``."""
+def post_columns(text: Column, fields: Sequence[str] = POST_FIELDS) -> list[Column]:
+    """Typed post fields from the parser's output columns and the ``text`` it parsed."""
     cols = []
     for name in [f for f in POST_FIELDS if f in fields]:
-        field = F.col(f"{prefix}{name}")
+        field = F.col(name)
         if name == "index":
             field = integer_text_to_long(field)
+        elif name in TEXT_FIELDS:
+            rewritten = (field < BEHIND_NUMBERS) & (field.rlike(NOT_INTEGER) | (field == "0"))
+            field = F.when(rewritten, number_as_sent(text, name, field)).otherwise(field)
         cols.append(field.alias(name))
     return cols

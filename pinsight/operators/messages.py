@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from pinsight.functions.cleaning import clean_post_columns
 from pinsight.functions.decode import parse_payload, post_columns, utf8_text
@@ -17,25 +18,29 @@ from pinsight.schema import CONTENT_FIELDS, POSITION_FIELDS, POST_FIELDS
 
 
 def decode_payloads(
-    df: DataFrame, text: Column, keep: Sequence[str], fields: Sequence[str] = POST_FIELDS
+    df: DataFrame, payload: str, keep: Sequence[str], fields: Sequence[str] = POST_FIELDS
 ) -> DataFrame:
-    """Decode JSON text into raw post fields (all eleven by default), keeping ``keep`` columns.
+    """Decode a column of JSON text, or of its UTF-8 bytes, into raw post fields (all eleven by default).
+
+    ``keep`` names further columns to return.
 
     The payload is parsed exactly once. The parsed struct is flattened through
     a generator (``inline_outer`` of a one-element array), which Catalyst
     cannot push filters or field extractions through; selecting the struct's
     fields directly would let it split the parse into one per field.
     """
-    parsed = df.select(*keep, F.array(parse_payload(text, fields)).alias("_posts"))
-    flat = parsed.select(*keep, F.inline_outer("_posts"))
-    return flat.select(*keep, *post_columns(fields=fields))
+    sent = F.col(payload)
+    text = utf8_text(sent) if isinstance(df.schema[payload].dataType, BinaryType) else sent
+    parsed = df.select(*keep, sent.alias("_sent"), F.array(parse_payload(text, fields)).alias("_posts"))
+    flat = parsed.select(*keep, "_sent", F.inline_outer("_posts"))
+    return flat.select(*keep, *post_columns(F.col("_sent").cast("string"), fields))
 
 
 def decode_messages(envelopes: DataFrame, fields: Sequence[str] = POST_FIELDS) -> DataFrame:
     """Envelopes to raw posts: post fields (all eleven by default) plus position and topic."""
     decoded = decode_payloads(
         envelopes,
-        utf8_text(F.col("value")),
+        "value",
         keep=("topic", "partition", "offset", "timestamp"),
         fields=fields,
     )

@@ -63,18 +63,33 @@ def sequence_numbers(
     return positioned.withColumn(name, seq.cast("bigint")).drop("_pid", "_local", "_base", "_first")
 
 
-def rows_at_positions(
-    df: DataFrame, key: str, order: Sequence[str], first: Column | int, count: int
-) -> DataFrame:
-    """Rows at positions ``first`` to ``first + count - 1`` of ``df`` sorted by ``order``.
+def rows_at_positions(df: DataFrame, key: str, first: int, count: int, accuracy: int = 10_000) -> DataFrame:
+    """Rows at positions ``first`` to ``first + count - 1`` of ``df`` sorted by ``key``, a unique number.
 
-    Only the key and ordering columns are sequenced; the wanted keys are
-    then joined back, so whole rows are read once and never sorted.
+    Selection instead of a sort: a quantile sketch narrows the keys to a range
+    around the wanted positions, and only that range is put in order. How many
+    keys lie below it is counted exactly. Should the sketch be off, a wider
+    range is taken. ``accuracy`` is the sketch's: it finds a rank to within
+    one part in so many.
     """
-    keys = df.select(key, *[c for c in order if c != key])
-    seqs = sequence_numbers(keys, order=order)
-    start = first if isinstance(first, Column) else F.lit(first)
-    wanted = seqs.where((F.col("seq") >= start) & (F.col("seq") < start + count)).select(key)
+    keys = df.select(key).where(F.col(key).isNotNull())
+    total = keys.count()
+    last = min(first + count, total) - 1
+    if first > last:
+        return df.limit(0)
+    margin = 1 / accuracy
+    while True:
+        shares = [max(0.0, first / total - margin), min(1.0, (last + 1) / total + margin)]
+        low, high = keys.agg(F.percentile_approx(key, shares, accuracy)).first()[0]
+        low, high = (None if shares[0] == 0 else low), (None if shares[1] == 1 else high)
+        below = 0 if low is None else keys.where(F.col(key) < low).count()
+        within = keys if low is None else keys.where(F.col(key) >= low)
+        within = within if high is None else within.where(F.col(key) <= high)
+        if below <= first and last < below + within.count():
+            break
+        margin *= 4
+    places = sequence_numbers(within, order=[key])
+    wanted = places.where(F.col("seq").between(first - below, last - below)).select(key)
     return df.join(wanted, on=key, how="left_semi")
 
 

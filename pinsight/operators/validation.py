@@ -30,12 +30,12 @@ def with_verdict(df: DataFrame, body: Column, keep: Sequence[str]) -> DataFrame:
     parsed = _barrier(df, keep, body.alias("_body"), parse_body(body).alias("_parsed"))
     fields = _barrier(
         parsed,
-        keep,
+        (*keep, "_body"),
         is_json_object(F.col("_body"), F.col("_parsed")).alias("_is_object"),
         *[field_value(F.col("_parsed"), name).alias(f"_f_{name}") for name in POST_FIELDS],
     )
     verdict = verdict_columns(
-        F.col("_is_object"), {name: F.col(f"_f_{name}") for name in POST_FIELDS}
+        F.col("_body"), F.col("_is_object"), {name: F.col(f"_f_{name}") for name in POST_FIELDS}
     )
     return fields.select(*keep, *[c.alias(name) for name, c in verdict.items()])
 

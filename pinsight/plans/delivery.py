@@ -36,7 +36,7 @@ def post_delivery_audit(spark: SparkSession, folder: str) -> DataFrame:
     seen = {
         "source": source_rows(spark, folder),
         "accepted": requests.where("accepted"),
-        "rejected": decode_payloads(rejected, F.col("body"), keep=(), fields=("index",)),
+        "rejected": decode_payloads(rejected, "body", keep=(), fields=("index",)),
         "messages": messages,
         "lake": decoded_objects(lake_objects(spark, folder)),
     }
@@ -112,7 +112,7 @@ def lake_erasure(spark: SparkSession, folder: str, lake: str | None = None) -> D
     body = F.col("body")
     is_object = is_json_object(body, parse_body(body))
     named = F.when(is_object, F.from_json(body, "poster_name string")["poster_name"])
-    seen = decode_payloads(objects.rows(spark), body, keep=("object_key", "body"), fields=("index",))
+    seen = decode_payloads(objects.rows(spark), "body", keep=("object_key", "body"), fields=("index",))
     seen = seen.select("object_key", "index", named.alias("poster_name"), keyed_index(F.substring_index("object_key", "/", -1)).alias("keyed"))
     by_name = seen.join(names, "poster_name").select("poster_name", "object_key")
     places = seen.select("object_key", F.explode(F.array_distinct(F.array_compact(F.array("index", "keyed")))).alias("index"))

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pinsight.config import run_folder
 from pinsight.functions.contract import is_json_object, parse_body
@@ -20,7 +23,7 @@ from pinsight.operators.messages import (
 from pinsight.schema import LAKE_OBJECT, POSITION_FIELDS, POST_FIELDS
 from pinsight.sinks.keyed import KeyedTable
 from pinsight.sinks.tables import write_table
-from pinsight.sources.lake import current_lake_records, read_json_lake
+from pinsight.sources.lake import current_lake_records
 from pinsight.sources.tables import lake_objects, topic_envelopes
 
 RAW_FIELDS = list(POST_FIELDS)
@@ -88,7 +91,7 @@ def find_damage(objects: DataFrame) -> DataFrame:
     decodable index, key not matching the index, size not matching the body.
     """
     decoded = decode_payloads(
-        objects, F.col("body"), keep=("object_key", "size_bytes", "body"), fields=("index",)
+        objects, "body", keep=("object_key", "size_bytes", "body"), fields=("index",)
     ).select("object_key", "size_bytes", "body", "index")
     is_object = is_json_object(F.col("body"), parse_body(F.col("body")))
     problem = (
@@ -188,16 +191,29 @@ def lake_topic_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select("index", status.alias("status"), "lake_modified", "topic_timestamp")
 
 
-def read_lake_inferred(
-    spark: SparkSession, folder: str, landing: str | None = None, sampling_ratio: float = 1.0
-) -> DataFrame:
+def inferred_schema(objects: DataFrame) -> T.StructType:
+    """Columns and types that hold the bodies of all objects, in alphabetical order.
+
+    Every body is parsed once, and their types are merged where they are read.
+    Numbers with a fraction become doubles; fields of several types, text.
+    """
+    body = F.col("body")
+    whole = is_json_object(body, parse_body(body))
+    kinds = objects.select(F.when(whole, F.try_parse_json(body)).alias("body")).where(F.col("body").isNotNull())
+    found = kinds.agg(F.schema_of_variant_agg("body")).first()[0]
+    if not found.startswith("OBJECT<"):  # there is no readable body
+        return T.StructType()
+    types = re.sub(r"DECIMAL\(\d+,\s*\d+\)|FLOAT", "DOUBLE", found.replace("OBJECT<", "STRUCT<"))
+    merged = re.sub(r"\b(?:VARIANT|VOID)\b", "STRING", types)
+    struct = T.DataType.fromDDL(merged)
+    return T.StructType(sorted(struct.fields, key=lambda field: field.name))
+
+
+def read_lake_inferred(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw lake object read as JSON with columns and types inferred from the bodies.
 
-    The stored objects are landed as JSON Lines files (one object per line,
-    as in object storage) and read back with Spark's JSON reader, which
-    infers the schema in one distributed pass; unreadable bodies land in
-    ``_corrupt_record``.
+    Unreadable bodies are in ``_corrupt_record``; empty ones are no records.
     """
-    target = landing or run_folder(spark, "lake_json")
-    lake_objects(spark, folder).select("body").write.mode("overwrite").text(target)
-    return read_json_lake(spark, target, sampling_ratio=sampling_ratio)
+    objects = lake_objects(spark, folder).where(F.col("body") != "")
+    schema = inferred_schema(objects).add("_corrupt_record", T.StringType())
+    return objects.select(F.inline(F.array(F.from_json("body", schema, {"columnNameOfCorruptRecord": "_corrupt_record"}))))

@@ -41,11 +41,7 @@ def fetch_source_row_at_offset(
     By default ``offset`` is half the row count, rounded down.
     """
     rows = source_rows(spark, folder)
-    if offset is None:
-        first = F.floor(rows.agg(F.count(F.lit(1))).scalar() / 2)
-    else:
-        first = F.lit(offset)
-    return rows_at_positions(rows, "index", ["index"], first, n)
+    return rows_at_positions(rows, "index", rows.count() // 2 if offset is None else offset, n)
 
 
 def sample_source_with_replacement(

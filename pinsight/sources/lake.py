@@ -46,7 +46,7 @@ def decoded_objects(objects: DataFrame) -> DataFrame:
     Stray keys and empty bodies yield no record.
     """
     records = objects.where(is_lake_record() & (F.col("body") != ""))
-    return decode_payloads(records, F.col("body"), keep=("object_key", "last_modified"))
+    return decode_payloads(records, "body", keep=("object_key", "last_modified"))
 
 
 def current_lake_records(objects: DataFrame) -> DataFrame:

@@ -41,3 +41,8 @@ def lake_objects(spark: SparkSession, folder: str) -> DataFrame:
 def erasure_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Posters' requests to have their posts erased: number, time and poster name."""
     return read_table(spark, folder, "pin_erasures")
+
+
+def published_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed copy of the topic that the ingest endpoint publishes to, with message headers."""
+    return read_table(spark, folder, "pin_published")

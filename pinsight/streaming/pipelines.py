@@ -109,7 +109,7 @@ def archive_records(envelopes: DataFrame, deduplicate: bool = True) -> DataFrame
     """
     text = envelopes.select(*MESSAGE_ID, "timestamp", utf8_text(F.col("value")).alias("value"))
     decoded = decode_payloads(
-        text, F.col("value"), keep=(*MESSAGE_ID, "timestamp", "value"), fields=("index",)
+        text, "value", keep=(*MESSAGE_ID, "timestamp", "value"), fields=("index",)
     )
     records = decoded.select(
         object_key(F.col("index")).alias("object_key"),

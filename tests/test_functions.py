@@ -57,7 +57,7 @@ def test_save_preamble_removed_everywhere(spark):
 
 def _decode(spark, payloads):
     df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "id int, body string")
-    return {r.id: r for r in decode_payloads(df, F.col("body"), keep=("id",)).collect()}
+    return {r.id: r for r in decode_payloads(df, "body", keep=("id",)).collect()}
 
 
 def test_decoding_is_lenient_per_field(spark):
@@ -100,7 +100,7 @@ def test_cleaning_filter_rules(spark):
         '{"title": "no title data available", "description": "No description available"}',
     ]
     df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "id int, body string")
-    cleaned = drop_empty_posts(clean_posts(decode_payloads(df, F.col("body"), keep=("id",))))
+    cleaned = drop_empty_posts(clean_posts(decode_payloads(df, "body", keep=("id",))))
     got = {r.id: r for r in cleaned.collect()}
     assert set(got) == {2, 3, 4}
     assert got[2].follower_count == 0

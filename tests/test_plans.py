@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from pinsight.functions.cleaning import NUMBER_PATTERN
 from pinsight.plans import lake, topic
 from pinsight.streaming.pipelines import cleaned_stream
 from pinsight.sources.tables import lake_objects
@@ -42,7 +43,7 @@ def test_category_counts_combine_map_side(spark):
 
 def test_empty_post_filter_reads_computed_values(spark):
     plan = plan_text(topic.clean_topic_posts(spark, table_folder("sf0.001")))
-    assert plan.count("RLIKE(") <= 2
+    assert plan.count(NUMBER_PATTERN) == 1
 
 
 def test_latest_record_is_an_aggregate_not_a_window(spark):

@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 from pinsight.functions.cleaning import parse_follower_count
 from pinsight.functions.contract import is_json_object, parse_body
 from pinsight.functions.decode import integer_text_to_long, parse_payload
+from pinsight.operators.messages import decode_payloads
+from pinsight.operators.validation import with_verdict
+from pinsight.schema import POST_FIELDS
 
 
 def test_final_newline_is_no_integer(spark):
@@ -32,3 +35,21 @@ def test_positions_use_the_configured_partitions(spark):
 
     found = sequence_numbers(spark.range(100), order=["id"])
     assert [r.seq for r in found.orderBy("id").collect()] == list(range(100))
+
+
+def test_numbers_in_text_fields_keep_their_literal_text(spark):
+    """The same number as title and follower count; ``index`` and ``downloaded`` need integers."""
+    numbers = ["1.50", "1e3", "-0", "0", "-2.5E-07", "1" * 50, "12345678901234567890", "7", "1e999"]
+    rest = ", ".join(f'"{name}": "x"' for name in POST_FIELDS if name not in ("title", "follower_count", "index", "downloaded"))
+    body = lambda n: f'{{"title":{n}, {rest}, "index": 7, "downloaded": 1, "follower_count" : {n}}}'
+    texts = spark.createDataFrame([(n, body(n)) for n in numbers], "number string, text string")
+    decoded = decode_payloads(texts, "text", keep=("number",)).collect()
+    assert [(r.title, r.follower_count, r["index"]) for r in decoded] == [(n, n, 7) for n in numbers]
+    judged = with_verdict(texts, F.col("text"), keep=("number",)).collect()
+    assert [(r.title, r.follower_count, r.accepted) for r in judged] == [(n, n, True) for n in numbers]
+
+
+def test_strings_that_look_like_numbers_stay(spark):
+    body = r'{"title": "1.0", "description": "\"title\": 1.00, ", "tag_list": "0", "follower_count": "1.5"}'
+    row = decode_payloads(spark.createDataFrame([(body,)], "text string"), "text", keep=()).first()
+    assert (row.title, row.description, row.tag_list, row.follower_count) == ("1.0", '"title": 1.00, ', "0", "1.5")
