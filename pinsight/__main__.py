@@ -13,10 +13,10 @@ import argparse
 import inspect
 
 from pinsight.config import build_session
-from pinsight.plans import audience, daily, delivery, ingest, lake, topic, upstream
+from pinsight.plans import audience, daily, delivery, history, ingest, lake, topic, tracing, upstream
 from pinsight.streaming import jobs
 
-MODULES = (topic, ingest, lake, daily, delivery, audience, upstream, jobs)
+MODULES = (topic, history, ingest, tracing, lake, daily, delivery, audience, upstream, jobs)
 
 
 def job_catalogue() -> dict:

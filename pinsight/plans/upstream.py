@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from pinsight.config import run_folder
 from pinsight.operators.ordinal import rows_at_positions, sample_with_replacement
-from pinsight.schema import POST_FIELDS
-from pinsight.sinks.topic import FileTopic, post_message_value, publish_posts
+from pinsight.schema import ENVELOPE, MESSAGE_ID, POST_FIELDS
+from pinsight.sinks.topic import FileTopic, publish_posts
 from pinsight.sources.tables import source_rows
 from pinsight.sources.upstream import key_bounds, range_predicates, read_ranges
 
@@ -95,7 +95,6 @@ def publish_source_rows(
     """
     topic = topic or FileTopic(run_folder(spark, "topic"))
     rows = publishable_source_rows(spark, folder).withColumn("published_at", F.current_timestamp())
-    publish_posts(rows, topic, order=["index"], receipt_keys=["index"], timestamp="published_at")
-    return publishable_source_rows(spark, folder).select(
-        "index", post_message_value().cast("string").alias("value")
-    )
+    receipts = publish_posts(rows, topic, order=["index"], receipt_keys=["index"], timestamp="published_at")
+    messages = spark.read.schema(ENVELOPE).parquet(topic.messages).select(*MESSAGE_ID, F.col("value").cast("string"))
+    return receipts.join(messages, list(MESSAGE_ID)).select("index", "value")
