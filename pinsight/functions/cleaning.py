@@ -31,6 +31,12 @@ def strip_save_preamble(column: Column, preamble: str = SAVE_PREAMBLE) -> Column
     return F.replace(column, F.lit(preamble), F.lit(""))
 
 
+def split_tags(column: str) -> Column:
+    """The distinct tags of a comma-separated list, sorted, without the spaces around them; NULL for NULL."""
+    tags = F.transform(F.split(column, ","), lambda tag: F.trim(tag))
+    return F.array_sort(F.array_distinct(F.filter(tags, lambda tag: tag != "")))
+
+
 def parse_follower_count(column: Column) -> Column:
     """Follower count text as a 64-bit integer, truncated toward zero.
 

@@ -20,6 +20,29 @@ SELECT tag_a, tag_b, n AS posts_together, a.posts AS posts_a, b.posts AS posts_b
   n * CAST((SELECT count(DISTINCT "index") FROM tags) AS DOUBLE) / (CAST(a.posts AS DOUBLE) * b.posts) AS lift
 FROM pairs JOIN used a ON a.tag = tag_a JOIN used b ON b.tag = tag_b"""
 
+RELATED_POSTS = f"""WITH current_posts AS ({CURRENT_POSTS_FROM_TOPIC}),
+tags AS (
+  SELECT DISTINCT "index", trim(tag, ' ') AS tag
+  FROM (SELECT "index", unnest(string_split(tag_list, ',')) AS tag FROM current_posts)
+  WHERE trim(tag, ' ') <> ''
+),
+weights AS (
+  SELECT tag, pow(ln((SELECT count(DISTINCT "index") FROM tags) / count(*)), 2) AS w FROM tags GROUP BY tag
+),
+weighed AS (SELECT * FROM tags JOIN weights USING (tag)),
+totals AS (SELECT "index", sum(w) AS total FROM weighed GROUP BY 1),
+pairs AS (
+  SELECT a."index", b."index" AS related_index, sum(a.w) AS common
+  FROM weighed a JOIN weighed b ON a.tag = b.tag AND a."index" <> b."index" GROUP BY 1, 2 HAVING sum(a.w) > 0
+),
+scored AS (
+  SELECT p."index", related_index, common / sqrt(a.total * b.total) AS similarity
+  FROM pairs p JOIN totals a ON a."index" = p."index" JOIN totals b ON b."index" = related_index
+)
+SELECT "index", CAST(row_number() OVER (PARTITION BY "index" ORDER BY round(similarity, 9) DESC, related_index) AS INTEGER) AS rank,
+  related_index, similarity
+FROM scored QUALIFY rank <= 10"""
+
 POSTER_PROFILES = f"""WITH current_posts AS ({CURRENT_POSTS_FROM_TOPIC}),
 named AS (
   SELECT * FROM current_posts

@@ -44,9 +44,11 @@ from pinsight.streaming.pipelines import (
     category_mean_followers,
     cleaned_stream,
     posts_query,
+    rising_tags,
     start_batches,
     window_followers,
     window_followers_query,
+    window_tags,
 )
 from pinsight.streaming.progress import ProgressTable
 from pinsight.streaming.redelivery import pass_once
@@ -228,6 +230,7 @@ def stream_counts_restart(
 
 # ------------------------------------------------------------------ windows
 
+TRENDING_COLUMNS = ("window_start", "window_end", "rank", "tag", "posts", "previous_posts", "rise")
 WINDOW_COLUMNS = ("category", "window_start", "window_end", "mean_follower_count", "max_follower_count")
 
 
@@ -278,6 +281,25 @@ def stream_top_category_per_window(spark: SparkSession, folder: str, k: int = 1)
     )
 
 
+def stream_trending_tags(
+    spark: SparkSession, folder: str, k: int = 10, table: str | None = None, checkpoint: str | None = None
+) -> DataFrame:
+    """Streaming job: as windows close, append the ``k`` tags whose number of posts rose most over the window before.
+
+    All tags of a window close in the same micro-batch, so they are ranked there.
+    """
+    run = run_folder(spark, "trending_tags")
+    table = table or f"{run}/trending_tags"
+    counts = window_tags(cleaned_stream(topic_table_stream(spark, folder), fields=("index", "tag_list")))
+    write = append_batches(table)
+
+    def write_rising(batch: DataFrame, batch_id: int) -> None:
+        write(rising_tags(batch, k), batch_id)
+
+    _await(start_batches(counts, write_rising, checkpoint or f"{run}/checkpoint"))
+    return _read_batches(spark, table, TRENDING_COLUMNS)
+
+
 def stream_window_followers_incremental(spark: SparkSession, folder: str, cap: int = 50) -> DataFrame:
     """The window job fed at most ``cap`` messages per micro-batch from a landed replay."""
     run = run_folder(spark, "window_incremental")

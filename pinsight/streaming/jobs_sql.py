@@ -13,6 +13,7 @@ from pinsight.plans.ingest_sql import INGEST_VALIDATE_PUBLISH
 from pinsight.plans.topic_sql import (
     CATEGORY_MEAN_FOLLOWERS,
     CATEGORY_POST_COUNTS,
+    CLEANED_MESSAGES,
     CLEAN_TOPIC_POSTS,
     CLOSED_WINDOW_FOLLOWER_STATS,
     DECODED_MESSAGES,
@@ -30,6 +31,24 @@ FROM ({CLOSED_WINDOW_FOLLOWER_STATS})
 WHERE category IS NOT NULL AND mean_follower_count IS NOT NULL
 QUALIFY rank <= 1"""
 
+TRENDING_TAGS = f"""WITH {CLEANED_MESSAGES},
+tagged AS (
+  SELECT time_bucket(INTERVAL 30 MINUTE, "timestamp") AS window_start, "index", unnest(string_split(tag_list, ',')) AS tag FROM cleaned
+),
+used AS (
+  SELECT window_start, trim(tag, ' ') AS tag, count(DISTINCT "index") AS posts FROM tagged WHERE trim(tag, ' ') <> '' GROUP BY 1, 2
+),
+compared AS (
+  SELECT u.window_start, u.window_start + INTERVAL 30 MINUTE AS window_end, u.tag, u.posts, coalesce(p.posts, 0) AS previous_posts
+  FROM used u LEFT JOIN used p ON p.tag = u.tag AND p.window_start = u.window_start - INTERVAL 30 MINUTE
+)
+SELECT window_start, window_end,
+  CAST(row_number() OVER (PARTITION BY window_start ORDER BY posts - previous_posts DESC, tag) AS INTEGER) AS rank,
+  tag, posts, previous_posts, posts - previous_posts AS rise
+FROM compared
+WHERE posts > previous_posts AND window_end <= (SELECT max("timestamp") FROM cleaned) - INTERVAL 5 MINUTE
+QUALIFY rank <= 10"""
+
 DELIVERED_MESSAGES = """SELECT topic, "partition", "offset", "timestamp",
   coalesce(max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) >= "timestamp" + INTERVAL 5 MINUTE, false) AS late,
@@ -67,6 +86,7 @@ STREAMING_SQL = {
     "stream_window_followers": CLOSED_WINDOW_FOLLOWER_STATS,
     "legacy_mean_followers_table": LEGACY_MEAN_FOLLOWERS_TABLE,
     "stream_top_category_per_window": TOP_CATEGORY_PER_CLOSED_WINDOW,
+    "stream_trending_tags": TRENDING_TAGS,
     "stream_dedup_within_watermark": DELIVERED_MESSAGES,
     "stream_rate_limited_replay": DISTINCT_ENVELOPES,
     "stream_archive_raw_messages": ARCHIVED_RAW_MESSAGES,

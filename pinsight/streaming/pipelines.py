@@ -23,10 +23,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from pinsight.functions.cleaning import split_tags
 from pinsight.functions.decode import utf8_text
 from pinsight.functions.serialize import object_key
 from pinsight.functions.stats import rounded_mean, utc_day
@@ -102,6 +104,45 @@ def window_followers(cleaned: DataFrame, window: str = WINDOW, delay: str = WATE
     )
 
 
+def window_tags(cleaned: DataFrame, window: str = WINDOW, delay: str = WATERMARK) -> DataFrame:
+    """Per tag and closed window: the posts that were sent with it, and those of the window before.
+
+    A post sent again within a window counts once. First each window's posts are
+    told apart. Then every two windows in a row are one longer window, which
+    closes with the later of them; what no open one needs is forgotten. Rows
+    without a tag stay in, as a filter here would also hide their times from the
+    watermark.
+    """
+    both = f"{int(2 * pd.Timedelta(window).total_seconds())} seconds"
+    tag = F.explode_outer(split_tags("tag_list")).alias("tag")
+    posts = (
+        cleaned.withWatermark("timestamp", delay)
+        .select("timestamp", "index", tag)
+        .groupBy(F.window("timestamp", window), "tag", F.when(F.col("tag").isNotNull(), F.col("index")).alias("index"))
+        .agg(F.count(F.lit(1)).alias("messages"))
+        .select(F.window_time("window").alias("sent"), F.col("window.end").alias("end"), "tag", "index")
+    )
+    last = F.col("end") == F.col("both.end")
+    return (
+        posts.select(F.window("sent", both, window).alias("both"), "end", "tag", "index")
+        .groupBy("both", "tag")
+        .agg(F.count(F.when(last, F.col("index"))).alias("posts"), F.count(F.when(~last, F.col("index"))).alias("previous_posts"))
+        .select((F.col("both.end") - F.expr(f"INTERVAL '{window}'")).alias("window_start"), F.col("both.end").alias("window_end"), "tag", "posts", "previous_posts")
+    )
+
+
+def rising_tags(counts: DataFrame, k: int) -> DataFrame:
+    """Of each window of :func:`window_tags`, the ``k`` tags whose posts rose most; ties go to the lower name."""
+    order = Window.partitionBy("window_start", "window_end").orderBy(F.desc("rise"), "tag")
+    return (
+        counts.withColumn("rise", F.col("posts") - F.col("previous_posts"))
+        .where((F.col("rise") > 0) & F.col("tag").isNotNull())
+        .withColumn("rank", F.row_number().over(order))
+        .where(F.col("rank") <= k)
+        .select("window_start", "window_end", "rank", "tag", "posts", "previous_posts", "rise")
+    )
+
+
 def archive_records(envelopes: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Raw messages as lake records: object key, payload text and delivery position.
 

@@ -16,10 +16,22 @@ from tests.conftest import assert_same_rows, table_folder
 def test_reports_match_sql(spark, folder):
     path = table_folder(folder)
     assert_same_rows(audience.tag_associations(spark, path), audience_sql.TAG_ASSOCIATIONS, path)
+    assert_same_rows(audience.related_posts(spark, path), audience_sql.RELATED_POSTS, path)
     assert_same_rows(audience.poster_profiles(spark, path), audience_sql.POSTER_PROFILES, path)
     assert_same_rows(daily.incremental_daily_clean(spark, path), audience_sql.INCREMENTAL_DAILY_CLEAN, path)
 
 
+def test_related_posts_of_long_tag_lists(spark):
+    # Made-up posts: two with the same 14 tags, one with two of them, and one with the common tag only.
+    many = ["common", *(f"t{i:02}" for i in range(13))]
+    rows = [(1, many), (2, many), (3, ["common", "t00", "t12"]), (4, ["common"]), (5, ["other"]), (6, [])]
+    tags = audience.weighted_tags(spark.createDataFrame(rows, "index long, tags array<string>"))
+    assert {r["index"]: len(r.tags) for r in tags.collect()} == {1: 14, 2: 14, 3: 3, 4: 1, 5: 1}
+    found = {(r["index"], r["rank"]): r.related_index for r in audience.most_similar(tags, 2, searched_tags=6).collect()}
+    assert found[1, 1] == 2 and found[2, 1] == 1 and found[4, 1] == 3
+    assert not any(index in (5, 6) for index, _ in found)
+
+
 def test_first_day_does_not_matter(spark):
     path = table_folder("odd")
     middle = daily.lake_writes(spark, path).agg(F.expr("timestamp_seconds(avg(unix_seconds(updated_at)))")).first()[0]

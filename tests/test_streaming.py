@@ -29,6 +29,7 @@ ONE_PASS = [
     "stream_window_followers",
     "legacy_mean_followers_table",
     "stream_top_category_per_window",
+    "stream_trending_tags",
     "stream_dedup_within_watermark",
     "stream_archive_raw_messages",
     "archive_topic_to_lake",
