@@ -1,6 +1,6 @@
 """Table writers for batch jobs and streaming micro-batches.
 
-File tables are Parquet folders. Streaming writers are ``foreachBatch``
+File tables are Parquet folders, and snapshots tables of the catalog. Streaming writers are ``foreachBatch``
 callbacks and are idempotent: a replayed micro-batch replaces its own
 earlier output instead of adding to it, so a restart after a failure between
 write and commit never duplicates rows.
@@ -8,6 +8,7 @@ write and commit never duplicates rows.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from datetime import datetime, timezone
 
@@ -42,11 +43,29 @@ def append_batches(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
-def replace_snapshot(path: str) -> Callable[[DataFrame, int], None]:
-    """``foreachBatch`` writer replacing the whole table with each micro-batch (complete mode)."""
+def replace_snapshot(table: str, path: str, kept: int = 2) -> Callable[[DataFrame, int], None]:
+    """``foreachBatch`` writer replacing the whole catalog table ``table`` with each micro-batch (complete mode).
+
+    Each snapshot is written to a new folder under ``path``. The catalog points
+    the table to it only when it is whole, so readers see the old rows or the
+    new ones, never a missing or half-written table. The last ``kept`` snapshots
+    stay for queries that still read them; older ones of this writer are removed.
+    """
+    written: list[str] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        spark = batch.sparkSession
+        snapshot = f"{path}/{uuid.uuid4().hex}"
+        batch.write.parquet(snapshot)
+        if spark.catalog.tableExists(table):
+            location = snapshot.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        else:
+            spark.catalog.createTable(table, snapshot, "parquet", batch.schema)
+        written.append(snapshot)
+        while len(written) > kept:
+            old = spark._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+            old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
 
     return write
 

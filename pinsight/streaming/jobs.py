@@ -5,7 +5,8 @@ through a checkpointed sink and returns the sink's content once the
 available input is consumed. By default sink and checkpoint are new folders
 under the session's work root; the main jobs also take an explicit output
 folder and checkpoint, and re-running them with the same pair continues
-where the last run stopped.
+where the last run stopped. Jobs that replace a whole table take its name in
+the catalog instead of a folder.
 """
 
 from __future__ import annotations
@@ -156,37 +157,32 @@ def stream_posts_restart(
 # ------------------------------------------------------------------- counts
 
 
-def _counts_job(
-    spark: SparkSession,
-    folder: str,
-    writer_for: Callable[[str], BatchWriter],
-    table: str | None = None,
-    checkpoint: str | None = None,
-) -> DataFrame:
-    run = run_folder(spark, "category_counts")
-    table = table or f"{run}/category_popularity"
-    envelopes = topic_table_stream(spark, folder)
-    _await(category_counts_query(envelopes, writer_for(table), checkpoint or f"{run}/checkpoint"))
-    return spark.read.parquet(table)
+def _snapshot_writer(run: str, table: str | None) -> tuple[str, BatchWriter]:
+    """The name of a catalog table, a new one if none is given, and the writer that replaces its rows."""
+    job, number = run.split("/")[-2:]
+    table = table or f"{job}_{number}"
+    return table, replace_snapshot(table, f"{run}/snapshots")
 
 
 def stream_category_counts(
     spark: SparkSession, folder: str, table: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
-    """Streaming job: running count per category, replacing the popularity table every trigger."""
-    return _counts_job(spark, folder, replace_snapshot, table, checkpoint)
+    """Streaming job: running count per category, replacing the catalog's popularity ``table`` every trigger."""
+    run = run_folder(spark, "category_popularity")
+    table, writer = _snapshot_writer(run, table)
+    _await(category_counts_query(topic_table_stream(spark, folder), writer, checkpoint or f"{run}/checkpoint"))
+    return spark.table(table)
 
 
 def stream_category_mean_followers(
     spark: SparkSession, folder: str, table: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
-    """Streaming job: running mean follower count per category, replacing its table every trigger."""
+    """Streaming job: running mean follower count per category, replacing its catalog ``table`` every trigger."""
     run = run_folder(spark, "category_mean_followers")
-    table = table or f"{run}/category_mean_followers"
+    table, writer = _snapshot_writer(run, table)
     means = category_mean_followers(cleaned_stream(topic_table_stream(spark, folder), fields=FOLLOWER_FIELDS))
-    checkpoint = checkpoint or f"{run}/checkpoint"
-    _await(start_batches(means, replace_snapshot(table), checkpoint, output_mode="complete"))
-    return spark.read.parquet(table)
+    _await(start_batches(means, writer, checkpoint or f"{run}/checkpoint", output_mode="complete"))
+    return spark.table(table)
 
 
 def stream_category_counts_console(
@@ -217,15 +213,15 @@ def stream_counts_restart(
 ) -> DataFrame:
     """Running count stopped after a micro-batch and restarted from its checkpoint."""
     run = run_folder(spark, "counts_restart")
-    table = f"{run}/category_popularity"
+    table, write_counts = _snapshot_writer(run, None)
     replay = _capped_replay(spark, folder, cap, run, ordered=False)
     counts = category_counts(cleaned_stream(replay, deduplicate=False, fields=("category",)))
 
     def start(writer: BatchWriter):
         return start_batches(counts, writer, f"{run}/checkpoint", output_mode="complete")
 
-    _run_with_restart(start, replace_snapshot(table), stop_after)
-    return spark.read.parquet(table)
+    _run_with_restart(start, write_counts, stop_after)
+    return spark.table(table)
 
 
 # ------------------------------------------------------------------ windows

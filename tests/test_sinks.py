@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from pinsight.sinks.tables import append_batches, replace_snapshot
@@ -20,12 +21,20 @@ def test_replayed_batch_replaces_its_own_output(spark, tmp_path):
     assert rows.where(F.col("batch_id") == 1).count() == 5
 
 
-def test_snapshot_keeps_only_latest(spark, tmp_path):
-    table = str(tmp_path / "s")
-    write = replace_snapshot(table)
+def test_readers_see_whole_snapshots_only(spark, tmp_path):
+    write = replace_snapshot("snapshot_test", str(tmp_path / "it's"))
     write(spark.range(3).toDF("x"), 0)
+    before = spark.table("snapshot_test")
+    failing = spark.range(2).select(F.raise_error(F.lit("made to fail for the test")).cast("bigint").alias("x"))
+    with pytest.raises(Exception, match="made to fail"):
+        write(failing, 1)
+    assert sorted(r.x for r in spark.table("snapshot_test").collect()) == [0, 1, 2]
     write(spark.range(2).toDF("x"), 1)
-    assert sorted(r.x for r in spark.read.parquet(table).collect()) == [0, 1]
+    assert sorted(r.x for r in spark.table("snapshot_test").collect()) == [0, 1]
+    assert before.count() == 3  # a query planned earlier still has its files
+    write(spark.range(0).toDF("x"), 2)
+    assert spark.table("snapshot_test").count() == 0
+    spark.sql("DROP TABLE snapshot_test")
 
 
 def test_publishing_twice_continues_offsets(spark, tmp_path):
