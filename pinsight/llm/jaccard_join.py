@@ -31,10 +31,10 @@ from pyspark.sql import functions as F
 from pinsight.config import work_root
 from pinsight.llm.columns import bring_back, set_aside
 from pinsight.llm.graphs import connected_components
-from pinsight.llm.shingles import shingle_set
+from pinsight.llm.shingles import KEY_BITS, dealt, frequent_keys, is_dealt, sampled, shingle_set, whole_key
 
-#: Kept bits of a shingle's hash. A collision within a pair of texts, the only kind that could matter, is one in 10^8 at most.
-KEY_BITS = 48
+#: What a shingle's code has room for, next to its hash.
+MOST_SETS = (1 << (63 - KEY_BITS)) - 1
 GROUPS = 32
 FAN_OUT = 16
 #: Shingles of one block of a family: a megabyte of codes.
@@ -65,27 +65,34 @@ def shingle_sizes(docs: DataFrame, words: int) -> DataFrame:
     return texts.mapInArrow(run, f"doc_id {kind}, n_shingles bigint, set_id bigint")
 
 
-def shingle_rows(docs: DataFrame, words: int) -> DataFrame:
-    """``shingle``, ``set_id`` and ``size`` for each shingle of each document."""
+def shingle_rows(docs: DataFrame, words: int, frequent: np.ndarray = np.empty(0, "i8")) -> DataFrame:
+    """``shingle``, ``set_id`` and ``size`` for each shingle of each document; ``frequent`` ones are dealt into parts.
+
+    A task tells equal sets once only. Hashes keep 48 bits: a collision within
+    a pair of texts, the only kind that could matter, is one in 10^8 at most.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def rows(sets: list[np.ndarray]) -> pa.RecordBatch:
-            sizes = np.array([len(s) for s in sets])
-            keys = np.concatenate(sets) >> np.uint64(64 - KEY_BITS)
-            ids = np.repeat(np.array([_signature(s) for s in sets], "i8"), sizes)
-            columns = [pa.array(keys.view("i8")), pa.array(ids), pa.array(np.repeat(sizes, sizes).astype("i4"))]
+        def rows(sets: dict[int, np.ndarray]) -> pa.RecordBatch:
+            sizes = np.array([len(s) for s in sets.values()])
+            keys = np.concatenate(list(sets.values())) >> np.uint64(64 - KEY_BITS)
+            ids = np.repeat(np.array(list(sets), "i8"), sizes)
+            columns = [pa.array(dealt(keys.view("i8"), ids, frequent)), pa.array(ids), pa.array(np.repeat(sizes, sizes).astype("i4"))]
             return pa.RecordBatch.from_arrays(columns, names=["shingle", "set_id", "size"])
 
+        told: set[int] = set()
         for batch in batches:
-            sets, held = [], 0
+            sets, held = {}, 0
             for text in batch.column(0):
                 shingles = shingle_set(text.as_py(), words)
-                if len(shingles):
-                    sets.append(shingles)
+                set_id = _signature(shingles)
+                if len(shingles) and set_id not in told:
+                    told.add(set_id)
+                    sets[set_id] = shingles
                     held += len(shingles)
                 if held > _ROWS:
                     yield rows(sets)
-                    sets, held = [], 0
+                    sets, held = {}, 0
             if sets:
                 yield rows(sets)
 
@@ -101,9 +108,10 @@ def candidate_sets(rows: DataFrame, percent: int) -> DataFrame:
     """
     once = rows.repartition("shingle").distinct()
     sets = F.count(F.lit(1)).over(Window.partitionBy("shingle"))
-    shared = once.withColumn("sets", sets).where("sets > 1")
+    # A part of a frequent shingle is shared for certain. Its sets needn't be counted, as any order will do.
+    shared = once.withColumn("sets", F.when(is_dealt("shingle"), F.lit(MOST_SETS)).otherwise(sets)).where("sets > 1")
     # How many sets have it, then the hash: sorts from rare to frequent and still tells shingles apart.
-    code = F.shiftleft(F.least("sets", F.lit((1 << (63 - KEY_BITS)) - 1)), KEY_BITS) + F.col("shingle")
+    code = F.shiftleft(F.least("sets", F.lit(MOST_SETS)).cast("bigint"), KEY_BITS) + whole_key("shingle")
     by_set = shared.groupBy("set_id", "size").agg(F.sort_array(F.collect_list(code)).alias("shared"))
     needed = F.floor((F.col("size") * percent + 99) / 100)
     places = (F.size("shared") - needed + 1).cast("int")  # less those that only this set has
@@ -265,7 +273,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, block_sh
     """
     work_root(docs.sparkSession)
     sizes = shingle_sizes(docs, words).checkpoint()
-    candidates = candidate_sets(shingle_rows(docs, words), percent).checkpoint()
+    frequent = frequent_keys(shingle_rows(sampled(docs), words), "shingle", "set_id")
+    candidates = candidate_sets(shingle_rows(docs, words, frequent), percent).checkpoint()
     grouped = similar_sets(candidates, percent, block_shingles)
     sets = sizes.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"))
     placed = sets.join(grouped, "set_id", "left").withColumn("group", F.coalesce("group", "set_id")).checkpoint()

@@ -30,11 +30,10 @@ from pyspark.sql.functions import arrow_udf
 
 from pinsight.llm.columns import OTHERS, bring_back, set_aside
 from pinsight.llm.fm_index import FMIndex
-from pinsight.llm.shingles import run_hashes, word_hashes
+from pinsight.llm.shingles import KEY_BITS, dealt, frequent_keys, is_dealt, run_hashes, sampled, whole_key, word_hashes
 from pinsight.llm.words import words_of
 
 ANCHOR_WORDS = 5
-KEY_BITS = 48
 #: An anchor in more documents than this is dealt window by window.
 COMMON = 1000
 SHARDS_PER_PARTITION = 16
@@ -66,30 +65,44 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), schema)], schema=schema)
 
 
-def shared_runs(texts: DataFrame, window: int) -> DataFrame:
-    """``doc_id``, ``text_id`` and ``runs``: those whose anchor a different text has too."""
+def run_rows(texts: DataFrame, window: int, frequent: np.ndarray = np.empty(0, "i8")) -> DataFrame:
+    """``doc_id``, ``text_id``, ``anchor``, ``start`` and ``count`` of each run; ``frequent`` anchors are dealt into parts.
+
+    A task skips a text that it has seen in a document with a smaller id.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first: dict[int, int] = {}
         for batch in batches:
+            ids = batch.column(1).to_numpy()
             found, held = [], 0
-            for i, text in enumerate(batch.column(2)):
-                found.append(anchored_runs(words_of(text.as_py()), window))
+            for i, (doc_id, text_id, text) in enumerate(zip(batch.column(0).to_pylist(), ids.tolist(), batch.column(2))):
+                copied = first.setdefault(text_id, doc_id) < doc_id
+                first[text_id] = min(first[text_id], doc_id)
+                found.append(anchored_runs([] if copied else words_of(text.as_py()), window))
                 held += len(found[-1][0])
                 if held > _ROWS or i == batch.num_rows - 1:
-                    at = pa.array(np.repeat(np.arange(i + 1 - len(found), i + 1), [len(f[0]) for f in found]))
-                    columns = [batch.column(0).take(at), batch.column(1).take(at), *[pa.array(np.concatenate(c)) for c in zip(*found)]]
-                    yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "text_id", "anchor", "start", "count"])
+                    at = np.repeat(np.arange(i + 1 - len(found), i + 1), [len(f[0]) for f in found])
+                    anchors, starts, counts = (np.concatenate(c) for c in zip(*found))
+                    columns = [batch.column(0).take(pa.array(at)), ids[at], dealt(anchors, ids[at], frequent), starts, counts]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["doc_id", "text_id", "anchor", "start", "count"])
                     found, held = [], 0
 
-    rows = texts.select("doc_id", "text_id", F.col("text").cast("binary")).mapInArrow(
-        run, "doc_id bigint, text_id bigint, anchor bigint, start int, count int"
-    )
+    columns = texts.select("doc_id", "text_id", F.col("text").cast("binary"))
+    return columns.mapInArrow(run, "doc_id bigint, text_id bigint, anchor bigint, start int, count int")
+
+
+def shared_runs(texts: DataFrame, window: int) -> DataFrame:
+    """``doc_id``, ``text_id`` and ``runs``: those whose anchor a different text has too."""
+    frequent = frequent_keys(run_rows(sampled(texts), window), "anchor", "text_id")
     same = Window.partitionBy("anchor")
-    counted = rows.repartition("anchor").withColumns(
+    counted = run_rows(texts, window, frequent).repartition("anchor").withColumns(
         {"first": F.min("text_id").over(same), "last": F.max("text_id").over(same), "rows": F.count(F.lit(1)).over(same)}
     )
-    shared = F.struct("anchor", "start", "count", (F.col("rows") > COMMON).alias("common"))
-    return counted.where("first < last").groupBy("doc_id", "text_id").agg(F.collect_list(shared).alias("runs"))
+    # A part of a frequent anchor is shared for certain, and common.
+    common = is_dealt("anchor") | (F.col("rows") > COMMON)
+    shared = F.struct(whole_key("anchor").alias("anchor"), "start", "count", common.alias("common"))
+    return counted.where(is_dealt("anchor") | (F.col("first") < F.col("last"))).groupBy("doc_id", "text_id").agg(F.collect_list(shared).alias("runs"))
 
 
 def run_words(texts: DataFrame, runs: DataFrame, window: int) -> DataFrame:

@@ -5,7 +5,7 @@ import random
 import numpy as np
 
 import corpus_pipeline
-from pinsight.llm import jaccard_join, substring_dedup
+from pinsight.llm import jaccard_join, shingles, substring_dedup
 from pinsight.llm.fm_index import FMIndex
 
 
@@ -40,7 +40,11 @@ def test_components_equal_brute_force(spark, monkeypatch):
                 component = {i: new if c == old else c for i, c in component.items()}
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     monkeypatch.setattr(jaccard_join, "BRIDGES", 1)
-    for block in (jaccard_join.BLOCK_SHINGLES, 300):  # the second deals families into blocks of a few sets
+    every = jaccard_join.BLOCK_SHINGLES
+    # The second deals families into blocks of a few sets, the third nearly all shared shingles into parts.
+    for block, sampled, frequent in ((every, 64, 100), (300, 64, 100), (every, 1, 3)):
+        monkeypatch.setattr(shingles, "SAMPLED", sampled)
+        monkeypatch.setattr(shingles, "FREQUENT", frequent)
         found = jaccard_join.near_duplicates(docs, block_shingles=block).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(sets[i]), component[i]) for i in sets}
 
@@ -53,8 +57,11 @@ def test_removed_words_equal_brute_force(spark, monkeypatch):
         for j in range(len(words[i]) - 12):
             first.setdefault(tuple(words[i][j : j + 13]), i)
     docs = spark.createDataFrame([(i, text, "x") for i, text in rows], "doc_id long, text string, n_removed string")
-    for common in (1000, 2):  # the second deals frequent anchors window by window
+    # The second deals frequent anchors window by window, the third also counts them in parts.
+    for common, sampled, frequent in ((1000, 64, 100), (2, 64, 100), (1000, 1, 3)):
         monkeypatch.setattr(substring_dedup, "COMMON", common)
+        monkeypatch.setattr(shingles, "SAMPLED", sampled)
+        monkeypatch.setattr(shingles, "FREQUENT", frequent)
         found = {r.doc_id: r for r in substring_dedup.remove_repeats(docs).collect()}
         for i in words:
             gone = {k for j in range(len(words[i]) - 12) if first[tuple(words[i][j : j + 13])] < i for k in range(j, j + 13)}
@@ -63,6 +70,16 @@ def test_removed_words_equal_brute_force(spark, monkeypatch):
         assert found[len(rows) - 2].text is None
 
 
+def test_frequent_keys_are_those_of_many_texts(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "FREQUENT", 3)
+    rows = spark.createDataFrame([(key, text) for key in range(1, 6) for text in range(key)] * 2, "key long, text long")
+    frequent = shingles.frequent_keys(rows, "key", "text")
+    assert frequent.tolist() == [3, 4, 5]
+    parts = shingles.dealt(np.array([2, 3, 9, 3]), np.array([7, 7, 7, -8]), frequent)
+    assert parts[0] == 2 and parts[2] == 9 and len(set(parts)) == 4
+    assert (parts & (1 << shingles.KEY_BITS) - 1).tolist() == [2, 3, 9, 3]
+
+
 def test_matching_statistics():
     rng = random.Random(3)
     runs = [[rng.choice([b"a", b"b", b"c"]) for _ in range(rng.randrange(3, 12))] for _ in range(20)]
