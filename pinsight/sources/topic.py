@@ -60,5 +60,10 @@ def envelope_file_stream(
 
 
 def topic_table_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The stored topic table ``pin_topic`` of a table folder, read as a stream."""
-    return envelope_file_stream(spark, folder, "pin_topic.parquet", max_files_per_trigger)
+    """The stored topic table ``pin_topic`` of a table folder, read as a stream.
+
+    The table is one Parquet file or a folder of them. Spark's file stream source
+    takes a plain path for a folder, so the path is given as a pattern.
+    """
+    table = f"{folder.rstrip('/')}/{{pin_topic}}.parquet"
+    return envelope_file_stream(spark, table, max_files_per_trigger=max_files_per_trigger)

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pinsight.sinks.tables import append_batches
+from pinsight.sources.tables import topic_envelopes
 from pinsight.sources.topic import envelope_file_stream
 from pinsight.streaming import jobs
 from pinsight.streaming.jobs_sql import STREAMING_SQL
@@ -35,6 +36,11 @@ ONE_PASS = [
     "archive_topic_to_lake",
     "ingest_archive_end_to_end",
 ]
+FROM_FOLDER = [
+    "legacy_mean_followers_table",
+    "stream_archive_raw_messages",
+    "archive_topic_to_lake",
+]
 CAPPED = ["stream_rate_limited_replay", "stream_posts_restart", "stream_counts_restart"]
 
 
@@ -44,6 +50,19 @@ def test_one_pass_stream_matches_sql(spark, name):
     assert_same_rows(getattr(jobs, name)(spark, path), STREAMING_SQL[name], path)
 
 
+@pytest.fixture(scope="module")
+def topic_in_files(spark, tmp_path_factory):
+    """A table folder whose topic table is a folder of several files."""
+    folder = str(tmp_path_factory.mktemp("tables"))
+    topic_envelopes(spark, table_folder("sf0.001")).repartition(3).write.parquet(f"{folder}/pin_topic.parquet")
+    return folder
+
+
+@pytest.mark.parametrize("name", FROM_FOLDER)
+def test_stream_reads_all_files_of_the_topic(spark, topic_in_files, name):
+    assert_same_rows(getattr(jobs, name)(spark, topic_in_files), STREAMING_SQL[name], table_folder("sf0.001"))
+
+
 @pytest.mark.parametrize("name", CAPPED)
 def test_capped_stream_matches_sql(spark, name):
     path = table_folder("sf0.001")
