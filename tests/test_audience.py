@@ -32,6 +32,13 @@ def test_related_posts_of_long_tag_lists(spark):
     assert not any(index in (5, 6) for index, _ in found)
 
 
+def test_more_posts_are_searched_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(audience, "SUBSETS_PER_TASK", 20)
+    rows = spark.range(100).select(F.col("id").alias("index"), F.array(F.lit("all"), F.concat(F.lit("t"), F.col("id") % 9)).alias("tags"))
+    found = audience.most_similar(audience.weighted_tags(rows), 2, searched_tags=6)
+    assert found.rdd.getNumPartitions() == 20  # 100 posts with 4 subsets each
+
+
 def test_first_day_does_not_matter(spark):
     path = table_folder("odd")
     middle = daily.lake_writes(spark, path).agg(F.expr("timestamp_seconds(avg(unix_seconds(updated_at)))")).first()[0]
